@@ -34,7 +34,8 @@ NEGATION_FACTOR = -0.5
 # map are linear, so the bound keeps both the plan and the per-token cost small.
 MAX_LEXICON_WORDS = 5000
 
-_ENTRY_TYPE = "map<string,struct<p:double,s:double,i:double>>"
+_STRUCT_TYPE = "struct<p:double,s:double,i:double>"
+_ENTRY_TYPE = f"map<string,{_STRUCT_TYPE}>"
 
 
 @dataclass(frozen=True)
@@ -73,33 +74,52 @@ def _clamp(x: Column, lo: float, hi: float) -> Column:
     return F.least(F.greatest(x, F.lit(lo)), F.lit(hi))
 
 
-def hit_scores(toks: Column, lexicon: Lexicon) -> Column:
-    """Array of ``struct(p, s)``, one per hit in token order; NULL for NULL tokens."""
+def sentiment_totals(toks: Column, lexicon: Lexicon) -> Column:
+    """``struct(p, s, n)``: summed hit scores and hit count; NULL for NULL tokens.
+
+    Each token is looked up once.  The token before and the one before that are
+    brought alongside by zipping the arrays with copies shifted by one and two,
+    so scoring stays a single linear pass over the text.
+    """
     lex = lexicon.as_column()
     entries = F.transform(toks, lambda t: F.try_element_at(lex, t))
-
-    def score(e: Column, i: Column) -> Column:
-        prev = F.get(entries, i - 1)
+    zipped = F.arrays_zip(
+        entries.alias("e"),
+        F.concat(F.array_repeat(F.lit(None).cast(_STRUCT_TYPE), 1), entries).alias("pe"),
+        F.concat(F.array_repeat(F.lit(None).cast("string"), 1), toks).alias("pt"),
+        F.concat(F.array_repeat(F.lit(None).cast("string"), 2), toks).alias("pt2"))
+
+    def score(z: Column) -> Column:
+        e, prev = z["e"], z["pe"]
         intens = prev.isNotNull() & prev["i"].isNotNull()
         factor = F.when(intens, prev["i"]).otherwise(F.lit(1.0))
-        negated = _is_negator(F.get(toks, i - 1)) | (intens & _is_negator(F.get(toks, i - 2)))
+        negated = _is_negator(z["pt"]) | (intens & _is_negator(z["pt2"]))
         p = _clamp(e["p"] * factor, -1.0, 1.0) * F.when(negated, F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
-        s = _clamp(e["s"] * factor, 0.0, 1.0)
-        return F.when(e.isNotNull() & e["i"].isNull(), F.struct(p.alias("p"), s.alias("s")))
+        sc = _clamp(e["s"] * factor, 0.0, 1.0)
+        return F.when(e.isNotNull() & e["i"].isNull(), F.struct(p.alias("p"), sc.alias("s")))
+
+    zero = F.struct(F.lit(0.0).alias("p"), F.lit(0.0).alias("s"), F.lit(0).alias("n"))
 
-    return F.filter(F.transform(entries, score), lambda x: x.isNotNull())
+    def add(acc: Column, x: Column) -> Column:
+        return F.when(x.isNull(), acc).otherwise(F.struct(
+            (acc["p"] + x["p"]).alias("p"), (acc["s"] + x["s"]).alias("s"), (acc["n"] + 1).alias("n")))
+
+    totals = F.aggregate(F.transform(zipped, score), zero, add)
+    return F.when(toks.isNotNull(), totals)
 
 
 def sentiment_struct(text: Column | str, lexicon: Lexicon) -> Column:
     """``struct(polarity, subjectivity, hits)`` of a text column."""
-    hits = hit_scores(tokens(col_of(text)), lexicon)
-    n = F.size(hits)
+    return finish_totals(sentiment_totals(tokens(col_of(text)), lexicon))
+
+
+def finish_totals(totals: Column) -> Column:
+    n = totals["n"]
 
-    def mean(field: str) -> Column:
-        total = F.aggregate(hits, F.lit(0.0), lambda acc, x: acc + x[field])
-        return F.when(n > 0, total / n).otherwise(F.lit(0.0))
+    def mean(f: str) -> Column:
+        return F.when(n > 0, totals[f] / n).otherwise(F.lit(0.0))
 
-    return F.when(hits.isNotNull(), F.struct(
+    return F.when(totals.isNotNull(), F.struct(
         mean("p").alias("polarity"), mean("s").alias("subjectivity"), n.alias("hits")))
 
 

@@ -24,7 +24,7 @@ def utc_datetime_text(s: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` read as a UTC instant; NULL otherwise."""
     m = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
     ok = s.rlike(m)
-    day = F.try_to_date(F.regexp_extract(s, m, 1), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.regexp_extract(s, m, 1), "yyyy-MM-dd")
     has_clock = F.regexp_extract(s, m, 2) != ""
     h = F.regexp_extract(s, m, 2).try_cast("int")
     mi = F.regexp_extract(s, m, 3).try_cast("int")

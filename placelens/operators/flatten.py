@@ -95,7 +95,12 @@ def flatten(responses: DataFrame, profile: str, producers=None) -> DataFrame:
     """
     if producers is None:
         producers = DIRECT_PRODUCERS if profile == "direct" else NEARBY_PRODUCERS
-    exploded = explode_reviews(responses.where(F.col("producer").isin(*producers)), keep_result=True)
+    return flatten_records(responses.where(F.col("producer").isin(*producers)), profile)
+
+
+def flatten_records(responses: DataFrame, profile: str) -> DataFrame:
+    """Review records of every successful response given, under ``profile``."""
+    exploded = explode_reviews(responses, keep_result=True)
     return exploded.select("response_id", "review_index", *_record(profile))
 
 
