@@ -63,7 +63,7 @@ def quarantine(messages: DataFrame) -> DataFrame:
             .select("partition", "offset", "timestamp", "value", "reason"))
 
 
-def encode_records(records: DataFrame, wrap_array: bool = True, keys=()) -> DataFrame:
+def encode_records(records: DataFrame, wrap_array: bool = True, keys=(), extra_fields=()) -> DataFrame:
     """JSON payloads of typed records in the ``nearby`` dialect.
 
     Lists stay JSON arrays, totals and ratings numbers, flags print as
@@ -74,6 +74,7 @@ def encode_records(records: DataFrame, wrap_array: bool = True, keys=()) -> Data
         F.struct(F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon")).alias("location")).alias("geometry"),
         *[W.flag_word(f).alias(f) for f in FLAG_COLUMNS],
         F.unix_seconds("time").alias("time"), "author_name", "author_url", "text", "rating",
+        *extra_fields,
     )
     value = F.to_json(F.array(body) if wrap_array else body)
     return records.select(*keys, value.alias("value"))

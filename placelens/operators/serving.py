@@ -42,12 +42,12 @@ def to_search_docs(decoded: DataFrame) -> DataFrame:
     return ok.withColumn("primary_type", primary_type("types")).select(*DOC_COLUMNS)
 
 
-def nest_documents(docs: DataFrame) -> DataFrame:
+def nest_documents(docs: DataFrame, keys=()) -> DataFrame:
     """Documents as the index stores them: every field under ``data``, with the
-    point at ``data.geometry.location``."""
-    fields = [F.col(c) for c in DOC_COLUMNS if c not in ("lat", "lon")]
+    point at ``data.geometry.location``; ``keys`` stay outside as provenance."""
+    fields = [F.col(c) for c in DOC_COLUMNS if c not in (*keys, "lat", "lon")]
     point = F.struct(F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon")).alias("location"))
-    return docs.select(F.struct(*fields, point.alias("geometry")).alias("data"))
+    return docs.select(*keys, F.struct(*fields, point.alias("geometry")).alias("data"))
 
 
 _INT = r"^[+-]?([0-9]+)(\.[0-9]*)?$"
