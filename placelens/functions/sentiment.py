@@ -74,7 +74,7 @@ def _clamp(x: Column, lo: float, hi: float) -> Column:
     return F.least(F.greatest(x, F.lit(lo)), F.lit(hi))
 
 
-def sentiment_totals(toks: Column, lexicon: Lexicon) -> Column:
+def sentiment_totals(toks: Column, lexicon: Lexicon, finish=None) -> Column:
     """``struct(p, s, n)``: summed hit scores and hit count; NULL for NULL tokens.
 
     Each token is looked up once.  The token before and the one before that are
@@ -104,12 +104,28 @@ def sentiment_totals(toks: Column, lexicon: Lexicon) -> Column:
         return F.when(x.isNull(), acc).otherwise(F.struct(
             (acc["p"] + x["p"]).alias("p"), (acc["s"] + x["s"]).alias("s"), (acc["n"] + 1).alias("n")))
 
-    totals = F.aggregate(F.transform(zipped, score), zero, add)
-    return F.when(toks.isNotNull(), totals)
+    hits = F.transform(zipped, score)
+    # aggregate() of a NULL array is NULL, so NULL text gives NULL scores.
+    if finish is None:
+        return F.aggregate(hits, zero, add)
+    return F.aggregate(hits, zero, add, finish)
+
+
+def polarity_score(text: Column | str, lexicon: Lexicon) -> Column:
+    """Mean polarity as a single expression, the mean taken at the end of the
+    pass; for conditions the optimizer may copy into a pushed-down filter."""
+    def mean(acc: Column) -> Column:
+        return F.when(acc["n"] > 0, acc["p"] / acc["n"]).otherwise(F.lit(0.0))
+
+    return sentiment_totals(tokens(col_of(text)), lexicon, finish=mean)
 
 
 def sentiment_struct(text: Column | str, lexicon: Lexicon) -> Column:
-    """``struct(polarity, subjectivity, hits)`` of a text column."""
+    """``struct(polarity, subjectivity, hits)`` of a text column.
+
+    Use ``add_scores`` when more than one field is needed: Spark does not share
+    work between copies of an expression that holds lambda functions.
+    """
     return finish_totals(sentiment_totals(tokens(col_of(text)), lexicon))
 
 
@@ -123,10 +139,19 @@ def finish_totals(totals: Column) -> Column:
         mean("p").alias("polarity"), mean("s").alias("subjectivity"), n.alias("hits")))
 
 
+def add_scores(df: DataFrame, lexicon: Lexicon, text_col: str = "text",
+               columns=("polarity", "subjectivity", "hits")) -> DataFrame:
+    """Adds the chosen score columns of ``text_col``, keeping every row.
+
+    The token pass runs once per row: its totals are a column of their own,
+    which the optimizer keeps as a separate projection because later
+    expressions read it several times.
+    """
+    with_totals = df.withColumn("_totals", sentiment_totals(tokens(F.col(text_col)), lexicon))
+    scores = finish_totals(F.col("_totals"))
+    return with_totals.withColumns({c: scores[c] for c in columns}).drop("_totals")
+
+
 def with_sentiment(df: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
     """Adds ``polarity`` and ``subjectivity`` of ``text_col``, keeping every row."""
-    scored = df.withColumn("_sentiment", sentiment_struct(text_col, lexicon))
-    return scored.withColumns({
-        "polarity": F.col("_sentiment.polarity"),
-        "subjectivity": F.col("_sentiment.subjectivity"),
-    }).drop("_sentiment")
+    return add_scores(df, lexicon, text_col, ("polarity", "subjectivity"))

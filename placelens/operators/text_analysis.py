@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelens.functions.sentiment import Lexicon, merge_senses, sentiment_struct
+from placelens.functions.sentiment import Lexicon, add_scores, polarity_score
 from placelens.functions.text import tokens
 from placelens.operators.ordering import top_k_by_order
 
@@ -22,9 +22,7 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
 def score_texts(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Polarity, subjectivity and hits of every distinct non-null text."""
     texts = reviews.where(F.col("text").isNotNull()).select("text").distinct()
-    s = sentiment_struct("text", lexicon)
-    return texts.select("text", s["polarity"].alias("polarity"), s["subjectivity"].alias("subjectivity"),
-                        s["hits"].alias("hits"))
+    return add_scores(texts, lexicon)
 
 
 def word_scores(lexicon: DataFrame) -> DataFrame:
@@ -42,20 +40,24 @@ def word_scores(lexicon: DataFrame) -> DataFrame:
 def coverage(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per city: distinct texts and the share the lexicon can score at all."""
     pairs = reviews.where(F.col("text").isNotNull()).select("city", "text").distinct()
-    hits = sentiment_struct("text", lexicon)["hits"]
-    return pairs.groupBy("city").agg(
-        F.count(F.lit(1)).alias("texts"), F.count_if(hits >= 1).alias("scored")).withColumn(
+    scored = add_scores(pairs, lexicon, columns=("hits",))
+    return scored.groupBy("city").agg(
+        F.count(F.lit(1)).alias("texts"), F.count_if(F.col("hits") >= 1).alias("scored")).withColumn(
         "share", F.col("scored") / F.col("texts"))
 
 
 def disagreement(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Distinct reviews whose stars and scored text disagree."""
-    scored = distinct_reviews(reviews).withColumn(
-        "polarity", sentiment_struct("text", lexicon)["polarity"])
-    kind = (F.when((F.col("rating") >= 4) & (F.col("polarity") < 0), F.lit("positive_stars"))
-            .when((F.col("rating") <= 2) & (F.col("polarity") > 0), F.lit("negative_stars")))
-    return scored.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(
-        "place_id", "author_name", "time", "rating", "polarity", "kind")
+    """Distinct reviews whose stars and scored text disagree.
+
+    The keep condition names polarity once (its sign must match the side the
+    stars are on), because the optimizer copies it below the de-duplication
+    where it is evaluated per row.
+    """
+    side = F.when(F.col("rating") >= 4, F.lit(-1.0)).when(F.col("rating") <= 2, F.lit(1.0)).otherwise(F.lit(0.0))
+    kept = distinct_reviews(reviews).where(polarity_score("text", lexicon) * side > 0)
+    scored = add_scores(kept, lexicon, columns=("polarity",))
+    kind = F.when(F.col("rating") >= 4, F.lit("positive_stars")).otherwise(F.lit("negative_stars"))
+    return scored.select("place_id", "author_name", "time", "rating", "polarity", kind.alias("kind"))
 
 
 def frequent_words(reviews: DataFrame, k: int = 10) -> DataFrame:
