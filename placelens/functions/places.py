@@ -39,7 +39,7 @@ def decode_char_refs(text: Column | str) -> Column:
                       F.conv(F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]+);$", 1), 16, 10).cast("long"))
         code = F.coalesce(dec, hexa)
         valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        numeric = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32BE"))
+        numeric = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
         return F.coalesce(named, numeric, p)
 
     return F.array_join(F.transform(pieces, decode), "")
