@@ -70,7 +70,7 @@ def frequent_words(reviews: DataFrame, k: int = 10) -> DataFrame:
 
 
 def rating_from_text(reviews: DataFrame, cutoff: str = "2023-01-01 00:00:00",
-                     num_features: int = 1 << 18) -> DataFrame:
+                     num_features: int = 1 << 14) -> DataFrame:
     """Trains on reviews written before ``cutoff`` (UTC) to tell 4-5 star reviews
     from the text alone, then scores every later review.
 
