@@ -40,21 +40,22 @@ def build_session(master: str = "local[*]", app_name: str = "placelens",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for snapshots and checkpoints.
 
-    Read from ``spark.checkpoint.dir``.  When it is unset and the session runs
-    in local mode, a private folder is created and recorded in the session so
-    later calls reuse it.  On a cluster an unset value is an error, because a
-    machine-local folder would not be visible to the executors.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set and the session runs in local mode, a private folder
+    becomes the context's checkpoint folder, so later calls reuse it.  On a
+    cluster an unset value is an error, because a machine-local folder would
+    not be visible to the executors.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder before running jobs that write")
-        root = tempfile.mkdtemp(prefix="placelens-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="placelens-"))
+        root = sc.getCheckpointDir()
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
