@@ -142,3 +142,10 @@ def stratified_sample(reviews: DataFrame, fraction: float = 0.01, seed: int = 17
     repeat when a task is retried.
     """
     return reviews.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def project(reviews: DataFrame, keep=None, drop=()) -> DataFrame:
+    """Keeps the ``keep`` columns (all by default), then drops ``drop``; dropping
+    a column that is not there does nothing."""
+    out = reviews.select(*keep) if keep else reviews
+    return out.drop(*drop)

@@ -34,13 +34,17 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one named table.
+    """Streaming read of one named table."""
+    return stream_parquet(spark, table_path(data_dir, name), max_files_per_trigger)
 
-    A table stored as a folder is watched for new files.  A table stored as a
-    single file is read through a one-file glob, because the streaming file
-    source needs a folder as its base path.
+
+def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streams a Parquet dataset with the schema of what is there now.
+
+    A folder is watched for new files.  A single file is read through a
+    one-file glob, because the streaming file source needs a folder as its
+    base path.
     """
-    path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -54,3 +58,47 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """The review lake: a whole folder of part files or a single part file."""
     return spark.read.parquet(path)
+
+
+def read_registry(spark: SparkSession, path: str, columns=("place", "place_id")) -> DataFrame:
+    """Registry rows with only the columns asked for."""
+    return spark.read.parquet(path).select(*columns)
+
+
+def place_details_schema(spark: SparkSession, sample_dir: str | None = None):
+    """Schema of a landed place-details response: status plus the nested result."""
+    from pyspark.sql import types as T
+
+    review = T.StructType([
+        T.StructField("time", T.LongType()), T.StructField("author_name", T.StringType()),
+        T.StructField("author_url", T.StringType()), T.StructField("text", T.StringType()),
+        T.StructField("rating", T.IntegerType())])
+    component = T.StructType([
+        T.StructField("long_name", T.StringType()), T.StructField("short_name", T.StringType()),
+        T.StructField("types", T.ArrayType(T.StringType()))])
+    flags = ["serves_beer", "serves_breakfast", "serves_brunch", "serves_dinner", "serves_lunch",
+             "serves_vegetarian_food", "serves_wine"]
+    result = T.StructType(
+        [T.StructField("place_id", T.StringType()), T.StructField("name", T.StringType()),
+         T.StructField("adr_address", T.StringType()),
+         T.StructField("address_components", T.ArrayType(component)),
+         T.StructField("geometry", T.StructType([T.StructField("location", T.StructType([
+             T.StructField("lat", T.DoubleType()), T.StructField("lng", T.DoubleType())]))])),
+         T.StructField("types", T.ArrayType(T.StringType())),
+         T.StructField("user_ratings_total", T.IntegerType()), T.StructField("rating", T.DoubleType())]
+        + [T.StructField(f, T.BooleanType()) for f in flags]
+        + [T.StructField("reviews", T.ArrayType(review))])
+    return T.StructType([T.StructField("status", T.StringType()), T.StructField("result", result)])
+
+
+def read_place_details(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Landed place-details responses (JSON documents with ``status`` and
+    ``result``), with an explicit schema so nothing is inferred per file."""
+    reader = spark.readStream if streaming else spark.read
+    return reader.schema(place_details_schema(spark)).json(path)
+
+
+def read_search_docs(spark: SparkSession, path: str) -> DataFrame:
+    """Documents written by the serving job: the fields under ``data``."""
+    from placelens.streaming.jobs import read_documents
+    return read_documents(spark, path)

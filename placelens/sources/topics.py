@@ -44,3 +44,45 @@ def publish(messages: DataFrame, sink: TopicSink, run_id: str) -> str | None:
         return None
     values.write.mode("append").text(target)
     return target
+
+
+MESSAGE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp")
+
+
+@dataclass(frozen=True)
+class TopicSource:
+    """Where messages come from.
+
+    ``format`` is ``parquet`` (a dump with key, value, topic, partition, offset
+    and timestamp columns, as a folder or a single file) or ``kafka`` (a live
+    topic; ``options`` carry ``kafka.bootstrap.servers`` and ``subscribe``).
+    """
+
+    path: str = ""
+    format: str = "parquet"
+    options: dict = field(default_factory=dict)
+
+
+def read_topic(spark, source: TopicSource, streaming: bool = False,
+               starting_offsets: str | None = None, max_per_trigger: int | None = None):
+    """Messages of a topic as (key, value, topic, partition, offset, timestamp).
+
+    For Kafka, ``starting_offsets`` (``earliest`` or ``latest``) applies on a
+    query's first start only; later starts resume from the checkpoint.
+    ``max_per_trigger`` bounds each micro-batch (offsets for Kafka, files for
+    a dump folder).  The Kafka format needs Spark's Kafka connector on the
+    classpath.
+    """
+    from pyspark.sql import functions as F
+
+    if source.format == "kafka":
+        reader = (spark.readStream if streaming else spark.read).format("kafka").options(**source.options)
+        if starting_offsets:
+            reader = reader.option("startingOffsets", starting_offsets)
+        if streaming and max_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
+        return reader.load().select(*[F.col(c) for c in MESSAGE_COLUMNS])
+    if not streaming:
+        return spark.read.parquet(source.path).select(*MESSAGE_COLUMNS)
+    from placelens.sources.tables import stream_parquet
+    return stream_parquet(spark, source.path, max_per_trigger).select(*MESSAGE_COLUMNS)
