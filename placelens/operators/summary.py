@@ -75,19 +75,27 @@ def match_queries_to_names(queries: DataFrame, names: DataFrame) -> DataFrame:
     """Pairs (query, name) where ``name`` contains ``query`` as a substring.
 
     A substring condition alone would be a nested loop over all pairs.  Every
-    name that contains the query also contains the query's first ``GRAM``
-    characters, so both sides meet on that gram in an equi-join and the
-    substring test then runs only on those candidates.  Queries shorter than
-    the gram use their whole text; the empty query meets every name.
+    name that contains the query also contains each of the query's grams (its
+    substrings of ``GRAM`` characters, or the whole query when shorter), so a
+    query meets names on its rarest gram -- the one held by the fewest names,
+    as an inverted index looks up its shortest posting list -- and the
+    substring test runs only on those candidates.  The empty query meets every
+    name.
     """
-    key = F.substring(F.col("query"), 1, GRAM)
-    q = queries.select("query").distinct().withColumn("gram", key)
     nm = F.col("name")
     grams = F.array_distinct(F.concat(
         F.array(F.lit("")), *[_substrings(nm, n) for n in range(1, GRAM + 1)]))
-    n = names.select("name").where(nm.isNotNull()).distinct().select(
+    posting = names.select("name").where(nm.isNotNull()).distinct().select(
         "name", F.explode(grams).alias("gram"))
-    return q.join(n, "gram").where(F.col("name").contains(F.col("query"))).select("query", "name")
+    freq = posting.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    q = F.col("query")
+    qgrams = F.when(F.length(q) == 0, F.array(F.lit(""))).when(
+        F.length(q) < GRAM, F.array(q)).otherwise(F.array_distinct(_substrings(q, GRAM)))
+    qg = queries.select("query").distinct().select("query", F.explode(qgrams).alias("gram"))
+    counted = qg.join(freq, "gram", "left").withColumn("df", F.coalesce("df", F.lit(0)))
+    rarest = first_by_order(counted, ["query"], [("df", True), ("gram", True)], ["gram", "df"])
+    return (rarest.where(F.col("df") > 0).join(posting, "gram")
+            .where(F.col("name").contains(F.col("query"))).select("query", "name"))
 
 
 def summary_report(requests: DataFrame, reviews: DataFrame) -> DataFrame:
