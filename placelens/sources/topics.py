@@ -22,7 +22,8 @@ class TopicSink:
     options: dict = field(default_factory=dict)
 
 
-def _committed(spark, path: str) -> bool:
+def committed(spark, path: str) -> bool:
+    """True when ``path`` holds output whose write job committed."""
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -40,7 +41,7 @@ def publish(messages: DataFrame, sink: TopicSink, run_id: str) -> str | None:
         values.write.format("kafka").options(**sink.options).save()
         return None
     target = f"{sink.path.rstrip('/')}/run={run_id}"
-    if _committed(messages.sparkSession, target):
+    if committed(messages.sparkSession, target):
         return None
     values.write.mode("append").text(target)
     return target

@@ -3,9 +3,10 @@
 Append-only outputs use Spark's file sinks, whose commit log gives
 exactly-once output across restarts.  Running aggregates are emitted in
 update mode as a changelog: each micro-batch writes its updated rows to a
-folder named after the batch id, so a batch that is run again after a failure
-rewrites its own folder, and the current value of a key is its row from the
-latest batch.
+folder named after the batch id, committed whole by the file commit protocol.
+A batch run again after a failure finds its folder committed and writes
+nothing, so no output is repeated or removed; the current value of a key is
+its row from the latest batch.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placelens.operators.ordering import first_by_order
+from placelens.sources.topics import committed
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -38,7 +40,9 @@ def start_changelog(agg: DataFrame, path: str, checkpoint: str, name: str,
     """Runs an aggregation in update mode, writing each batch's updated rows to
     ``path/batch=<id>``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        target = f"{path}/batch={batch_id}"
+        if not committed(batch.sparkSession, target):
+            batch.write.mode("append").parquet(target)
 
     w = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).queryName(name))
