@@ -149,3 +149,20 @@ def project(reviews: DataFrame, keep=None, drop=()) -> DataFrame:
     a column that is not there does nothing."""
     out = reviews.select(*keep) if keep else reviews
     return out.drop(*drop)
+
+
+def rating_drift(reviews: DataFrame) -> DataFrame:
+    """Per place and UTC month with rated, dated reviews: distinct reviews, mean rating,
+    and the change from the place's previous month with rated reviews.
+
+    The window runs over one place's months, so its size is bounded by the
+    calendar, not by the number of reviews.
+    """
+    distinct = (reviews.where(F.col("rating").isNotNull() & F.col("time").isNotNull())
+                .select("place_id", "author_name", "time", "rating").distinct())
+    monthly = distinct.groupBy("place_id", utc_month("time").alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("rating_mean"))
+    w = Window.partitionBy("place_id").orderBy("month")
+    return monthly.select(
+        "place_id", "month", "reviews", "rating_mean", F.lag("month").over(w).alias("prev_month"),
+        (F.col("rating_mean") - F.lag("rating_mean").over(w)).alias("rating_change"))

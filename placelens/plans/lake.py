@@ -129,3 +129,9 @@ def approx_polarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reviewers_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.approx_distinct(_lake(spark, data_dir), "place_id", "author_name", "reviewers_estimate")
+
+
+def place_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of each place's mean rating, to flag places
+    whose reviews are getting worse."""
+    return L.rating_drift(_lake(spark, data_dir))
