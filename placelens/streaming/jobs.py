@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from placelens.functions.sentiment import Lexicon, with_sentiment
 from placelens.operators import messages as M
 from placelens.operators import serving as SV
-from placelens.streaming.sinks import start_changelog, start_files
+from placelens.streaming.sinks import start_changelog, start_fan_out, start_files
 
 ENRICHED_COLUMNS = (*M.DECODED_COLUMNS, "polarity", "subjectivity")
 
@@ -48,6 +48,10 @@ class StreamRun:
         return start_changelog(agg, self.out(name), self.checkpoint(name), name,
                                self.available_now, self.interval)
 
+    def fan_out(self, df: DataFrame, outputs: dict, name: str) -> StreamingQuery:
+        return start_fan_out(df, outputs, self.root, self.checkpoint(name), name,
+                             self.available_now, self.interval)
+
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
     """Distinct messages with their parsed payload and reject reason."""
@@ -64,35 +68,54 @@ def enriched_payload(records: DataFrame) -> DataFrame:
     return M.encode_records(records, wrap_array=False, extra_fields=("polarity", "subjectivity"))
 
 
+# Sink rows are picked from one decoded batch: ``kind`` tells records from
+# malformed messages.
+def _enrich_rows(parsed: DataFrame, lexicon: Lexicon) -> DataFrame:
+    records = scored_records(parsed, lexicon).select(*ENRICHED_COLUMNS).withColumn("kind", F.lit("record"))
+    bad = parsed.where(F.col("reason").isNotNull()).select(
+        "partition", "offset", "timestamp", "value", "reason", F.lit("malformed").alias("kind"))
+    return records.unionByName(bad, allowMissingColumns=True)
+
+
 def start_enrich(messages: DataFrame, lexicon: Lexicon, run: StreamRun) -> list[StreamingQuery]:
-    """Decode and score the raw topic; append to the lake (Parquet), the
-    enriched topic (JSON lines) and the quarantine (Parquet)."""
-    parsed = parsed_messages(messages)
-    records = scored_records(parsed, lexicon).select(*ENRICHED_COLUMNS)
-    malformed = parsed.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "timestamp", "value", "reason")
-    return [
-        run.files(records, "parquet", "lake"),
-        run.files(enriched_payload(records), "text", "enriched_topic"),
-        run.files(malformed, "parquet", "quarantine"),
-    ]
+    """Decode and score the raw topic; append each batch to the lake (Parquet),
+    the enriched topic (bare JSON objects, one per line) and the quarantine
+    (Parquet, with the raw payload and reason)."""
+    rows = _enrich_rows(parsed_messages(messages), lexicon)
+
+    def records(b: DataFrame) -> DataFrame:
+        return b.where(F.col("kind") == "record").select(*ENRICHED_COLUMNS)
+
+    outputs = {
+        "lake": ("parquet", records),
+        "enriched_topic": ("text", lambda b: enriched_payload(records(b))),
+        "quarantine": ("parquet", lambda b: b.where(F.col("kind") == "malformed").select(
+            "partition", "offset", "timestamp", "value", "reason")),
+    }
+    return [run.fan_out(rows, outputs, "enrich")]
 
 
 def start_serve(messages: DataFrame, run: StreamRun) -> list[StreamingQuery]:
     """Turn the enriched topic into search documents (JSON lines, the record
     under ``data``), keeping rejected records and malformed messages aside."""
     parsed = parsed_messages(messages)
-    decoded = SV.with_reject_reason(M.decode_parsed(parsed, with_scores=True))
-    docs = SV.to_search_docs(decoded)
-    nested = SV.nest_documents(docs, keys=("partition", "offset", "item"))
-    rejects = decoded.where(F.col("reject_reason").isNotNull())
-    malformed = parsed.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "timestamp", "value", "reason")
-    return [
-        run.files(nested, "json", "documents"),
-        run.files(rejects, "parquet", "rejects"),
-        run.files(malformed, "parquet", "malformed"),
-    ]
+    decoded = (SV.with_reject_reason(M.decode_parsed(parsed, with_scores=True))
+               .withColumn("kind", F.lit("record")))
+    bad = parsed.where(F.col("reason").isNotNull()).select(
+        "partition", "offset", "timestamp", "value", "reason", F.lit("malformed").alias("kind"))
+    rows = decoded.unionByName(bad, allowMissingColumns=True)
+
+    def rec(b: DataFrame) -> DataFrame:
+        return b.where(F.col("kind") == "record").drop("kind", "timestamp", "value", "reason")
+
+    outputs = {
+        "documents": ("json", lambda b: SV.nest_documents(
+            SV.to_search_docs(rec(b)), keys=("partition", "offset", "item"))),
+        "rejects": ("parquet", lambda b: rec(b).where(F.col("reject_reason").isNotNull())),
+        "malformed": ("parquet", lambda b: b.where(F.col("kind") == "malformed").select(
+            "partition", "offset", "timestamp", "value", "reason")),
+    }
+    return [run.fan_out(rows, outputs, "serve")]
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -49,6 +49,31 @@ def start_changelog(agg: DataFrame, path: str, checkpoint: str, name: str,
     return _trigger(w, available_now, interval).start()
 
 
+def start_fan_out(df: DataFrame, outputs: dict, root: str, checkpoint: str, name: str,
+                  available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """One streaming query whose every micro-batch is written to several sinks.
+
+    ``outputs`` maps a sink name to ``(format, shape)``, where ``shape`` turns
+    the batch into that sink's rows.  The batch is read and decoded once and
+    held for the writes; each sink's rows for a batch go to
+    ``root/<sink>/batch=<id>``, skipped when already committed, so a batch run
+    again after a failure completes the sinks it missed and repeats none.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for sink, (fmt, shape) in outputs.items():
+                target = f"{root}/{sink}/batch={batch_id}"
+                if not committed(batch.sparkSession, target):
+                    shape(batch).write.mode("append").format(fmt).save(target)
+        finally:
+            batch.unpersist()
+
+    w = (df.writeStream.outputMode("append").foreachBatch(write_batch)
+         .option("checkpointLocation", checkpoint).queryName(name))
+    return _trigger(w, available_now, interval).start()
+
+
 def read_changelog(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The current value of every key: its row from the latest batch."""
     log = spark.read.parquet(path)
