@@ -40,16 +40,20 @@ class StreamRun:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
+    def query_name(self, name: str) -> str:
+        # Active query names must be unique in a session; the run folder is.
+        return f"{name}-{self.root.rstrip('/').rsplit('/', 1)[-1]}"
+
     def files(self, df: DataFrame, fmt: str, name: str) -> StreamingQuery:
-        return start_files(df, fmt, self.out(name), self.checkpoint(name), name,
+        return start_files(df, fmt, self.out(name), self.checkpoint(name), self.query_name(name),
                            self.available_now, self.interval)
 
     def changelog(self, agg: DataFrame, name: str) -> StreamingQuery:
-        return start_changelog(agg, self.out(name), self.checkpoint(name), name,
+        return start_changelog(agg, self.out(name), self.checkpoint(name), self.query_name(name),
                                self.available_now, self.interval)
 
     def fan_out(self, df: DataFrame, outputs: dict, name: str) -> StreamingQuery:
-        return start_fan_out(df, outputs, self.root, self.checkpoint(name), name,
+        return start_fan_out(df, outputs, self.root, self.checkpoint(name), self.query_name(name),
                              self.available_now, self.interval)
 
 
