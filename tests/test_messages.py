@@ -24,6 +24,7 @@ def _messages(spark, values):
 
 
 def test_payload_shapes(spark):
+    # Made-up payloads, some deliberately broken (truncated JSON, invalid bytes).
     one = b'{"place_id": "a", "rating": 4}'
     values = [b"[" + one + b"]", one, b"\xef\xbb\xbf[" + one + b"]", b"[" + one + b"," + one + b"]", b"[]",
               b"{bad", b"\xff\xfe", None, b"[1, 2]", b"null", b'[{"place_id":\n "b"}]']

@@ -58,6 +58,7 @@ def test_refresh_rows_match_python(spark, sf_mid):
 
 def test_publish_once_per_run(spark, scratch):
     sink = TopicSink(os.path.join(scratch, "topic"))
+    # Made-up messages.
     msgs = spark.createDataFrame([('[{"a": 1}]',), ('[{"a": 2}]',)], "value string")
     assert publish(msgs, sink, "r1") is not None
     assert publish(msgs, sink, "r1") is None

@@ -15,6 +15,7 @@ SMALL = Lexicon({
     "very": {"p": 0.0, "s": 0.0, "i": 1.5},
 })
 
+# Made-up review texts with their hand-computed scores under SMALL.
 CASES = [
     ("Great place", 0.875, 0.75), ("very good", 0.75, 0.75), ("not good", -0.25, 0.5),
     ("isn't good", -0.25, 0.5), ("not very good", -0.375, 0.75), ("good food, bad view", 0.0, 0.625),

@@ -15,6 +15,7 @@ from tests.compare import assert_same_rows
 
 
 def test_document_time_formats(spark):
+    # Made-up index values, including ones that must not parse.
     df = spark.createDataFrame([("2023-03-23 17:00:00",), ("1679590800000",), ("2023-03-23",), ("soon",),
                                 (None,), ("2023-02-30",), ("1679590800",), ("2023-03-23 25:00:00",)], "s string")
     got = [r[0] for r in df.select(parse_document_time("s")).collect()]
