@@ -113,3 +113,12 @@ def test_documents_nest_under_data(spark, sf_mid):
     docs = SV.nest_documents(TP.to_search_docs(spark, sf_mid))
     assert docs.columns == ["data"]
     assert "location" in docs.schema["data"].dataType["geometry"].dataType.fieldNames()
+
+
+def test_run_helpers_over_a_dump(spark, sf_mid, scratch):
+    from placelens.sources.topics import TopicSource
+    from placelens.streaming import run as R
+    out = os.path.join(scratch, "served")
+    await_all(R.serve(spark, TopicSource(f"{sf_mid}/enriched_messages.parquet"), out))
+    docs = J.read_documents(spark, os.path.join(out, "documents"))
+    assert docs.count() == TP.to_search_docs(spark, sf_mid).count()
