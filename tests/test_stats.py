@@ -73,3 +73,16 @@ def test_text_classifier_auc(spark, sf_mid):
     scored = out.select(F.col("label").cast("double").alias("label"), F.col("p_positive").alias("raw"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label").evaluate(scored)
     assert auc >= 0.80
+
+
+def test_constant_side_gives_null_correlation_and_fit(spark):
+    from placelens.operators import stats as S
+    # Made-up rows: one city with constant ratings, one with a single row.
+    rows = [("a", 4, 0.1 * i, 0.5) for i in range(5)] + [("b", 3, 0.2, 0.4)]
+    df = spark.createDataFrame(rows, "city string, rating int, polarity double, subjectivity double")
+    corr = {r["city"]: r for r in S.rating_sentiment_correlation(df).collect()}
+    assert corr["a"]["r_rating_polarity"] is None and corr["a"]["n"] == 5
+    assert corr["b"]["r_rating_polarity"] is None
+    fit = {r["city"]: r for r in S.least_squares(df).collect()}
+    assert fit["a"]["slope"] == pytest.approx(0.0) and fit["a"]["r2"] is None
+    assert fit["b"]["slope"] is None and fit["b"]["intercept"] is None
