@@ -155,3 +155,40 @@ def add_scores(df: DataFrame, lexicon: Lexicon, text_col: str = "text",
 def with_sentiment(df: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
     """Adds ``polarity`` and ``subjectivity`` of ``text_col``, keeping every row."""
     return add_scores(df, lexicon, text_col, ("polarity", "subjectivity"))
+
+
+def scores_by_join(texts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
+    """The same scores as ``add_scores``, for a lexicon of any size (batch only).
+
+    Each text's tokens are exploded with the two tokens before them, hits are
+    found by joining the merged lexicon on the token, the intensifier by
+    joining on the token before, and the per-text sums are grouped back.
+    Spark chooses broadcast or shuffle joins by the lexicon's size.  Returns
+    ``texts`` with polarity, subjectivity and hits added.
+    """
+    merged = merge_senses(lexicon.where(F.col("word").isNotNull()))
+    words = merged.where(F.col("i").isNull()).select(F.col("word").alias("t"), "p", "s")
+    boosts = merged.where(F.col("i").isNotNull()).select(F.col("word").alias("pt"), F.col("i").alias("factor"))
+    distinct = texts.select(text_col).distinct()
+    toks = tokens(F.col(text_col))
+    shifted = F.arrays_zip(
+        toks.alias("t"),
+        F.concat(F.array_repeat(F.lit(None).cast("string"), 1), toks).alias("pt"),
+        F.concat(F.array_repeat(F.lit(None).cast("string"), 2), toks).alias("pt2"))
+    exploded = distinct.where(F.col(text_col).isNotNull()).select(
+        text_col, F.explode(shifted).alias("z")).select(text_col, "z.t", "z.pt", "z.pt2").where(
+        F.col("t").isNotNull())
+    hits = exploded.join(words, "t").join(boosts, "pt", "left")
+    intens = F.col("factor").isNotNull()
+    factor = F.coalesce(F.col("factor"), F.lit(1.0))
+    negated = _is_negator(F.col("pt")) | (intens & _is_negator(F.col("pt2")))
+    p = _clamp(F.col("p") * factor, -1.0, 1.0) * F.when(negated, F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
+    s = _clamp(F.col("s") * factor, 0.0, 1.0)
+    sums = hits.groupBy(text_col).agg(F.sum(p).alias("sp"), F.sum(s).alias("ss"), F.count(F.lit(1)).alias("n"))
+    n = F.coalesce(F.col("n"), F.lit(0))
+    scored = distinct.join(sums, text_col, "left").select(
+        text_col,
+        F.when(F.col(text_col).isNotNull(), F.when(n > 0, F.col("sp") / n).otherwise(F.lit(0.0))).alias("polarity"),
+        F.when(F.col(text_col).isNotNull(), F.when(n > 0, F.col("ss") / n).otherwise(F.lit(0.0))).alias("subjectivity"),
+        F.when(F.col(text_col).isNotNull(), n.cast("int")).alias("hits"))
+    return texts.join(scored, text_col, "left") if texts.columns != [text_col] else scored
