@@ -12,8 +12,10 @@ Scoring rules:
    multiplied by -0.5.
 5. Each score is the mean over hits; no hits gives 0.0; NULL text gives NULL.
 
-Everything is one pass over each row's token array, so the same expression
-scores a batch table or a stream without shuffling or keeping state.
+``add_scores`` is one pass over each row's token array with the lexicon as a
+constant map, so the same expression scores a batch table or a stream without
+shuffling or keeping state.  ``scores_by_join`` applies the same rules with
+joins, for batch jobs whose lexicon is too large for a constant map.
 """
 
 from __future__ import annotations

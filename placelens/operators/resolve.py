@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelens.functions.places import city_from_components, format_address
+from placelens.functions.places import format_address
 from placelens.functions.text import query_text, strip_outer_space, tokens
 from placelens.operators.ordering import first_by_order
 
