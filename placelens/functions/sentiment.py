@@ -40,6 +40,10 @@ _STRUCT_TYPE = "struct<p:double,s:double,i:double>"
 _ENTRY_TYPE = f"map<string,{_STRUCT_TYPE}>"
 
 
+class LexiconTooLarge(ValueError):
+    """The lexicon exceeds the size held as a constant map; score by joins."""
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Merged lexicon: word -> (polarity, subjectivity, intensity)."""
@@ -64,7 +68,7 @@ def load_lexicon(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> Lexi
     merged = merge_senses(lexicon.where(F.col("word").isNotNull()))
     rows = merged.limit(max_words + 1).collect()
     if len(rows) > max_words:
-        raise ValueError(f"lexicon holds more than {max_words} words")
+        raise LexiconTooLarge(f"lexicon holds more than {max_words} words")
     return Lexicon({r["word"]: {"p": r["p"], "s": r["s"], "i": r["i"]} for r in rows})
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placelens.functions.sentiment import MAX_LEXICON_WORDS, Lexicon, load_lexicon
+from placelens.functions.sentiment import Lexicon, LexiconTooLarge, load_lexicon
 from placelens.operators import text_analysis as TA
 from placelens.sources.tables import read_table
 
@@ -21,8 +21,10 @@ def score_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores every distinct lake text; a lexicon above the size bound for a
     constant map is applied by joins instead."""
     table = read_table(spark, data_dir, "sentiment_lexicon")
-    words = table.select("word").distinct().limit(MAX_LEXICON_WORDS + 1).count()
-    source = lexicon(spark, data_dir) if words <= MAX_LEXICON_WORDS else table
+    try:
+        source = load_lexicon(table)
+    except LexiconTooLarge:
+        source = table
     return TA.score_texts(_lake(spark, data_dir), source)
 
 
