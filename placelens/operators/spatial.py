@@ -163,3 +163,28 @@ def clusters(places: DataFrame, radius_m: float = 1500.0) -> DataFrame:
     sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "label").select(
         F.col("id").alias("place_id"), F.col("label").alias("cluster_id"), "cluster_size")
+
+
+def sentiment_comparison(places: DataFrame, pairs: DataFrame, scores: DataFrame,
+                         place_type: str = "restaurant") -> DataFrame:
+    """Per place of ``place_type``: its mean review polarity against that of the
+    other such places nearby.
+
+    ``scores`` has one row per place with ``polarity_mean_score`` (for example
+    the scoreboard of the review lake); neighbours without a score are counted
+    but not averaged.
+    """
+    own = places.where(has_type("types", place_type)).select("place_id")
+    score = scores.select("place_id", F.col("polarity_mean_score").alias("polarity"))
+    others = (pairs.where(F.col("anchor_id") != F.col("place_id"))
+              .join(own.select(F.col("place_id").alias("anchor_id")), "anchor_id", "left_semi")
+              .join(own, "place_id", "left_semi")
+              .join(score, "place_id", "left"))
+    stats = others.groupBy("anchor_id").agg(
+        F.count(F.lit(1)).alias("neighbours"), F.avg("polarity").alias("neighbour_polarity_mean"))
+    out = (own.join(score, "place_id", "left")
+           .join(stats.withColumnRenamed("anchor_id", "place_id"), "place_id", "left"))
+    return out.select(
+        "place_id", F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
+        F.col("polarity").alias("own_polarity"), "neighbour_polarity_mean",
+        (F.col("polarity") - F.col("neighbour_polarity_mean")).alias("polarity_gap"))

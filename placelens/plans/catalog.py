@@ -87,3 +87,12 @@ def publish_nearby_reviews(spark: SparkSession, data_dir: str, sink: TopicSink |
         **{f: F.when(F.col(f) == "True", True).when(F.col(f) == "False", False) for f in FLAG_COLUMNS}})
     publish(M.encode_records(typed, wrap_array=True), sink, run_id)
     return rows
+
+
+def nearby_sentiment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant's mean review polarity (one row per reviewer, as the
+    scoreboard counts) against the restaurants within 1,500 m."""
+    from placelens.operators.summary import place_scoreboard
+    places = _places(spark, data_dir)
+    scores = place_scoreboard(read_table(spark, data_dir, "review_lake"))
+    return SP.sentiment_comparison(places, SP.nearby_places(places, RADIUS_M), scores)
