@@ -72,31 +72,23 @@ def enriched_payload(records: DataFrame) -> DataFrame:
     return M.encode_records(records, wrap_array=False, extra_fields=("polarity", "subjectivity"))
 
 
-# Sink rows are picked from one decoded batch: ``kind`` tells records from
-# malformed messages.
-def _enrich_rows(parsed: DataFrame, lexicon: Lexicon) -> DataFrame:
-    records = scored_records(parsed, lexicon).select(*ENRICHED_COLUMNS).withColumn("kind", F.lit("record"))
-    bad = parsed.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "timestamp", "value", "reason", F.lit("malformed").alias("kind"))
-    return records.unionByName(bad, allowMissingColumns=True)
-
-
 def start_enrich(messages: DataFrame, lexicon: Lexicon, run: StreamRun) -> list[StreamingQuery]:
-    """Decode and score the raw topic; append each batch to the lake (Parquet),
-    the enriched topic (bare JSON objects, one per line) and the quarantine
-    (Parquet, with the raw payload and reason)."""
-    rows = _enrich_rows(parsed_messages(messages), lexicon)
-
-    def records(b: DataFrame) -> DataFrame:
-        return b.where(F.col("kind") == "record").select(*ENRICHED_COLUMNS)
+    """Decode and score the raw topic; append to the lake (Parquet), the
+    enriched topic (bare JSON objects, one per line) and the quarantine
+    (Parquet, with the raw payload and reason).
 
-    outputs = {
-        "lake": ("parquet", records),
-        "enriched_topic": ("text", lambda b: enriched_payload(records(b))),
-        "quarantine": ("parquet", lambda b: b.where(F.col("kind") == "malformed").select(
-            "partition", "offset", "timestamp", "value", "reason")),
-    }
-    return [run.fan_out(rows, outputs, "enrich")]
+    Each sink is its own query with its own checkpoint and file-sink commit
+    log, so one sink failing or lagging never holds back or repeats another.
+    """
+    parsed = parsed_messages(messages)
+    records = scored_records(parsed, lexicon).select(*ENRICHED_COLUMNS)
+    malformed = parsed.where(F.col("reason").isNotNull()).select(
+        "partition", "offset", "timestamp", "value", "reason")
+    return [
+        run.files(records, "parquet", "lake"),
+        run.files(enriched_payload(records), "text", "enriched_topic"),
+        run.files(malformed, "parquet", "quarantine"),
+    ]
 
 
 def start_serve(messages: DataFrame, run: StreamRun) -> list[StreamingQuery]:
