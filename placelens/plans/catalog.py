@@ -77,8 +77,17 @@ def nearby_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_nearby_reviews(spark: SparkSession, data_dir: str, sink: TopicSink | None = None,
-                           run_id: str = "nearby") -> DataFrame:
-    """Publishes the nearby reviews as array-wrapped messages and returns the rows."""
+                           run_id: str | None = None) -> DataFrame:
+    """Publishes the nearby reviews as array-wrapped messages and returns the rows.
+
+    The default run id names the set of ``nearby`` requests answered (their
+    count and largest id), so a run restarted on the same requests publishes
+    nothing twice, and new requests make a new run.
+    """
+    if run_id is None:
+        ids = (read_table(spark, data_dir, "chat_requests").where(F.col("command") == "nearby")
+               .agg(F.count(F.lit(1)).alias("n"), F.max("request_id").alias("last")).first())
+        run_id = f"nearby-{ids['n']}-{ids['last']}"
     rows = nearby_review_rows(spark, data_dir)
     if sink is None:
         sink = TopicSink(f"{work_root(spark)}/topics/reviews")

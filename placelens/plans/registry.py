@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,9 +74,16 @@ def direct_dialect_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_tracked_reviews(spark: SparkSession, data_dir: str, sink: TopicSink | None = None,
-                            run_id: str = "refresh") -> DataFrame:
+                            run_id: str | None = None) -> DataFrame:
     """One refresh pass: republishes the current reviews of every tracked place
-    in the direct dialect, once per ``run_id``, and returns the rows."""
+    in the direct dialect, once per ``run_id``, and returns the rows.
+
+    The default run id is the current UTC hour, the refresh's schedule: a pass
+    restarted within its hour publishes nothing twice, and the next hour's pass
+    publishes every review again.
+    """
+    if run_id is None:
+        run_id = "refresh-" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H")
     rows = direct_dialect_rows(spark, data_dir)
     if sink is None:
         sink = TopicSink(f"{work_root(spark)}/topics/reviews")
