@@ -122,3 +122,35 @@ def test_run_helpers_over_a_dump(spark, sf_mid, scratch):
     await_all(R.serve(spark, TopicSource(f"{sf_mid}/enriched_messages.parquet"), out))
     docs = J.read_documents(spark, os.path.join(out, "documents"))
     assert docs.count() == TP.to_search_docs(spark, sf_mid).count()
+
+
+def test_stateful_streams_resume_from_checkpoint(spark, sf_mid, scratch):
+    lex = TX.lexicon(spark, sf_mid)
+    first, second, schema = _split_topic(spark, sf_mid, "review_messages")
+    src = os.path.join(scratch, "topic")
+    first.repartition(2).write.parquet(os.path.join(src, "part=1"))
+    run = J.StreamRun(os.path.join(scratch, "out"))
+
+    def start():
+        stream = _stream(spark, schema, src + "/*")
+        totals, authors = J.place_summary_updates(stream, lex)
+        return [run.changelog(totals, "totals"), run.files(authors, "parquet", "authors"),
+                run.changelog(J.unique_review_updates(stream), "reviews")]
+
+    await_all(start())
+    second.repartition(2).write.parquet(os.path.join(src, "part=2"))
+    await_all(start())
+
+    raw = read_table(spark, sf_mid, "review_messages")
+    decoded = M.decode_parsed(M.with_parsed(M.distinct_messages(raw)), extra=("timestamp",))
+    scored = add_scores(decoded, lex, columns=("polarity",)).where("place_id IS NOT NULL")
+    want = scored.groupBy("place_id").agg(F.count(F.lit(1)), F.sum("rating"), F.count("rating"))
+    got = read_changelog(spark, run.out("totals"), ["place_id"], ["records", "rating_sum", "rating_n"])
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    pairs = spark.read.parquet(run.out("authors")).select("place_id", "author_name")
+    assert pairs.count() == pairs.distinct().count() == \
+        scored.where("author_name IS NOT NULL").select("place_id", "author_name").distinct().count()
+    keyed = decoded.where("place_id IS NOT NULL AND time IS NOT NULL")
+    want = keyed.groupBy("place_id", "author_name", "time").agg(F.min("timestamp"), F.count(F.lit(1)))
+    got = read_changelog(spark, run.out("reviews"), ["place_id", "author_name", "time"], ["first_seen", "sightings"])
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
