@@ -50,11 +50,21 @@ def valid_utf8(value: Column | str) -> Column:
     return F.is_valid_utf8(col_of(value).cast("string"))
 
 
+def parse_json_payload(payload: Column | str) -> Column:
+    """Array of wire records; a bare object gives an array of one; NULL when
+    the payload is not JSON of that shape."""
+    return F.from_json(col_of(payload), WIRE_MESSAGE)
+
+
+def objects_only(parsed: Column) -> Column:
+    """The parsed array, or NULL when an element is not an object."""
+    return F.when(~F.exists(parsed, lambda r: r.isNull()), parsed)
+
+
 def parse_payload(payload: Column | str) -> Column:
     """Array of wire records, or NULL when the payload is not an object or an
     array of objects."""
-    arr = F.from_json(col_of(payload), WIRE_MESSAGE)
-    return F.when(~F.exists(arr, lambda r: r.isNull()), arr)
+    return objects_only(parse_json_payload(payload))
 
 
 def digits_to_int(s: Column) -> Column:

@@ -32,20 +32,32 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 def with_parsed(messages: DataFrame) -> DataFrame:
     """Adds ``parsed`` (array of wire records or NULL) and ``reason`` (NULL when
-    the message is accepted, else ``empty``, ``invalid_utf8`` or ``invalid_json``)."""
+    the message is accepted, else ``empty``, ``invalid_utf8`` or ``invalid_json``).
+
+    The payload is parsed once into a column of its own; the check for
+    non-object elements reads that column twice, which keeps the optimizer
+    from merging the two steps and parsing twice.
+    """
     v = F.col("value")
     ok_bytes = v.isNotNull() & W.valid_utf8(v)
-    parsed = F.when(ok_bytes, W.parse_payload(W.payload_text(v)))
+    raw = messages.withColumn("_raw", F.when(ok_bytes, W.parse_json_payload(W.payload_text(v))))
+    parsed = raw.withColumn("parsed", W.objects_only(F.col("_raw"))).drop("_raw")
     reason = (F.when(v.isNull(), F.lit("empty"))
               .when(~W.valid_utf8(v), F.lit("invalid_utf8"))
               .when(F.col("parsed").isNull(), F.lit("invalid_json")))
-    return messages.withColumn("parsed", parsed).withColumn("reason", reason)
+    return parsed.withColumn("reason", reason)
 
 
 def decode_parsed(parsed: DataFrame, with_scores: bool = False, extra=()) -> DataFrame:
-    """Typed records of accepted messages, ``item`` being the position in the payload."""
-    rows = parsed.where(F.col("parsed").isNotNull()).select(
-        *extra, "partition", "offset", F.posexplode("parsed").alias("item", "r"))
+    """Typed records of accepted messages, ``item`` being the position in the payload.
+
+    Rejected messages have a NULL ``parsed`` array.  The outer explode and a
+    filter on the generated ``item`` drop them; a filter on ``parsed`` itself
+    (also the one Spark infers for a plain explode) would be pushed below the
+    parse and repeat it.
+    """
+    rows = (parsed.select(*extra, "partition", "offset", F.posexplode_outer("parsed").alias("item", "r"))
+            .where(F.col("item").isNotNull()))
     cols = W.typed_record(F.col("r"))
     if with_scores:
         cols += [W.decimal_to_double(F.col("r")[c]).alias(c) for c in SCORE_COLUMNS]
