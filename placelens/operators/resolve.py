@@ -31,13 +31,14 @@ def place_tokens(places: DataFrame) -> DataFrame:
 
 def resolve(queries: DataFrame, places: DataFrame) -> DataFrame:
     """Per distinct ``query``: the best candidate's ``place_id`` (absent when none)."""
+    # Outer explodes with a filter on the generated token: a filter on the
+    # token arrays themselves would be pushed below and tokenize again.
     pt = place_tokens(places)
-    posting = pt.select("place_id", "name", "user_ratings_total", "ptoks", F.explode("ptoks").alias("token"))
+    posting = (pt.select("place_id", "name", "user_ratings_total", "ptoks", F.explode_outer("ptoks").alias("token"))
+               .where(F.col("token").isNotNull()))
     freq = posting.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    q = (queries.select("query").distinct()
-         .withColumn("qtoks", F.array_distinct(tokens("query")))
-         .where(F.size("qtoks") > 0))
-    qt = q.select("query", "qtoks", F.explode("qtoks").alias("token"))
+    q = queries.select("query").distinct().withColumn("qtoks", F.array_distinct(tokens("query")))
+    qt = q.select("query", "qtoks", F.explode_outer("qtoks").alias("token")).where(F.col("token").isNotNull())
     rare = first_by_order(qt.join(freq, "token", "left").withColumn("df", F.coalesce("df", F.lit(0))),
                           ["query"], [("df", True), ("token", True)], ["token", "df", "qtoks"])
     cand = (rare.where(F.col("df") > 0).join(posting, "token")
