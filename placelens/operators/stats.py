@@ -39,11 +39,13 @@ def least_squares(reviews: DataFrame, x: str = "polarity", y: str = "rating", by
 
 
 def approx_quantiles(reviews: DataFrame, value: str = "polarity", by=("city",),
-                     accuracy: int = 10000) -> DataFrame:
+                     accuracy: int = 1000) -> DataFrame:
     """Per group: exact row count with approximate median and 90th percentile.
 
     ``percentile_approx`` keeps a mergeable sketch, combined per task before the
-    shuffle; rank error is at most ``1 / accuracy`` of the group size.
+    shuffle; rank error is at most ``1 / accuracy`` of the group size (0.1% by
+    default, a tenth of the 1% a quick look needs), and the sketch's memory
+    grows with ``accuracy``, not with the group.
     """
     rows = reviews.where(F.col(value).isNotNull())
     q = F.percentile_approx(value, [0.5, 0.9], accuracy)
