@@ -114,11 +114,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
          .select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct())
     e = e.checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        if _is_star_forest(e):
             break
+        e = _small_star(_large_star(e)).checkpoint()
     else:
         raise RuntimeError("connected components did not converge")
     # After convergence every edge joins a node (v) to its component's least id (u).
@@ -129,6 +127,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return out
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every edge joins a centre (``u``) to a leaf (``v``), no node is
+    both, and no leaf has two centres.  Each star is then a whole component
+    whose centre is its least id.  One aggregation decides it."""
+    roles = e.select(F.col("u").alias("n"), F.lit(1).alias("centre"), F.lit(0).alias("leaf")).unionByName(
+        e.select(F.col("v").alias("n"), F.lit(0).alias("centre"), F.lit(1).alias("leaf")))
+    counts = roles.groupBy("n").agg(F.sum("centre").alias("c"), F.sum("leaf").alias("l"))
+    bad = counts.where((F.col("l") > 1) | ((F.col("l") >= 1) & (F.col("c") >= 1)))
+    return bad.limit(1).count() == 0
+
+
 def _both_ways(e: DataFrame) -> DataFrame:
     return e.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
         e.select(F.col("v").alias("a"), F.col("u").alias("b")))

@@ -185,3 +185,31 @@ def test_resolve_matches_python(spark, sf_mid):
         else:
             expected.append((r["request_id"], q, False, None, None, None, None, None))
     assert_same_rows([tuple(r) for r in C.resolve_places(spark, sf_mid).collect()], expected)
+
+
+def test_connected_components_random_graph(spark):
+    import random
+    rnd = random.Random(5)
+    # Made-up random graph: 400 nodes, sparse edges, many components.
+    ids = [f"v{rnd.randrange(10**6):06d}" for _ in range(400)]
+    ids = sorted(set(ids))
+    edges = [(rnd.choice(ids), rnd.choice(ids)) for _ in range(300)]
+    parent = {i: i for i in ids}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    nodes = spark.createDataFrame([(i,) for i in ids], "id string")
+    e = spark.createDataFrame(edges, "src string, dst string")
+    got = {r["id"]: r["label"] for r in SP.connected_components(nodes, e).collect()}
+    members = {}
+    for i in ids:
+        members.setdefault(find(i), []).append(i)
+    assert got == {i: min(m) for m in members.values() for i in m}
