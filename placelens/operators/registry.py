@@ -86,18 +86,44 @@ def tracked_reviews(current: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def apply_writes(log: DataFrame, writes: DataFrame) -> DataFrame:
-    """The registry after ``writes`` (place, place_id, written in order of
-    ``write_order``) are applied after every row of ``log``.
+    """The registry after ``writes`` are applied after every row of ``log``.
 
-    Each name keeps its last write; ``source`` tells whether that write came
+    ``log`` has (seq, place, place_id[, written_at]); ``writes`` has (place,
+    place_id, write_order[, written_at]) where ``write_order`` orders the new
+    writes.  Each name keeps its last write; ``source`` tells whether it came
     from the log or from the new writes.  Ordering is a per-name aggregation,
-    so no global numbering of writes is needed.
+    so no global numbering of writes is needed.  Returns place, place_id,
+    source, the log's ``seq`` (NULL for new writes), ``written_at`` and the
+    winning ``write_order``.
     """
+    def when_of(df: DataFrame):
+        return F.col("written_at") if "written_at" in df.columns else F.lit(None).cast("timestamp")
+
     old = log.select("place", "place_id", F.lit(0).alias("phase"),
                      F.struct(F.col("seq").cast("long").alias("a"), F.lit(None).cast("long").alias("b")).alias("o"),
-                     F.lit("log").alias("source"))
+                     F.lit("log").alias("source"), when_of(log).alias("written_at"))
     new = writes.select("place", "place_id", F.lit(1).alias("phase"), F.col("write_order").alias("o"),
-                        F.lit("chat").alias("source"))
+                        F.lit("chat").alias("source"), when_of(writes).alias("written_at"))
     both = old.unionByName(new)
-    last = both.groupBy("place").agg(F.max(F.struct("phase", "o", "place_id", "source")).alias("w"))
-    return last.select("place", F.col("w.place_id").alias("place_id"), F.col("w.source").alias("source"))
+    last = both.groupBy("place").agg(
+        F.max(F.struct("phase", "o", "place_id", "source", "written_at")).alias("w"))
+    return last.select(
+        "place", F.col("w.place_id").alias("place_id"), F.col("w.source").alias("source"),
+        F.when(F.col("w.phase") == 0, F.col("w.o.a")).alias("seq"),
+        F.col("w.written_at").alias("written_at"), F.col("w.o").alias("write_order"))
+
+
+def registry_snapshot(applied: DataFrame, log: DataFrame) -> DataFrame:
+    """Registry rows ready to serve as the next write log: log-sourced names
+    keep their ``seq``; new writes get fresh numbers after the log's largest,
+    in write order.
+
+    Fresh numbers come from a distributed sort and
+    ``monotonically_increasing_id``: unique and increasing in sort order, not
+    contiguous, and never gathered into one task.
+    """
+    top = log.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("top")).first()["top"]
+    kept = applied.where(F.col("seq").isNotNull())
+    fresh = (applied.where(F.col("seq").isNull()).orderBy("write_order")
+             .withColumn("seq", F.lit(top + 1) + F.monotonically_increasing_id()))
+    return kept.unionByName(fresh).select("seq", "place", "place_id", "written_at", "source")

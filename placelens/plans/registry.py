@@ -97,14 +97,19 @@ def refresh_tracked_reviews(spark: SparkSession, data_dir: str, sink: TopicSink
 
 def add_tracked_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolves each ``add`` request, applies the resolved ones after the log,
-    writes the new registry as a new snapshot, and returns it."""
+    writes the new registry as a new snapshot, and returns it.
+
+    The snapshot holds seq, place, place_id, written_at and source, so it can
+    be read back as the write log of the next run; applying the same requests
+    to it again changes no name's place id.
+    """
     log = read_table(spark, data_dir, "tracked_places")
     resolved = R.resolve_requests(read_table(spark, data_dir, "chat_requests"),
                                   read_table(spark, data_dir, "places"), ("add",))
     writes = resolved.where("place_exists").select(
-        F.col("query").alias("place"), "place_id",
+        F.col("query").alias("place"), "place_id", F.col("sent_at").alias("written_at"),
         F.struct(F.unix_micros("sent_at").alias("a"), F.col("request_id").alias("b")).alias("write_order"))
-    current = RG.apply_writes(log, writes)
+    snapshot = RG.registry_snapshot(RG.apply_writes(log, writes), log)
     target = run_folder(spark, "registry_snapshots")
-    current.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    snapshot.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).select("place", "place_id", "source")

@@ -129,3 +129,19 @@ def test_upsert_and_compaction_write_new_snapshots(spark, sf_mid):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     snap = LK.lake_distinct_compaction(spark, sf_mid)
     assert snap.count() == snap.distinct().count()
+
+
+def test_add_places_twice_on_its_own_snapshot(spark, sf_mid):
+    from placelens.operators import registry as RG
+    from placelens.operators import resolve as R
+    log = read_table(spark, sf_mid, "tracked_places")
+    resolved = R.resolve_requests(read_table(spark, sf_mid, "chat_requests"),
+                                  read_table(spark, sf_mid, "places"), ("add",))
+    writes = resolved.where("place_exists").select(
+        F.col("query").alias("place"), "place_id", F.col("sent_at").alias("written_at"),
+        F.struct(F.unix_micros("sent_at").alias("a"), F.col("request_id").alias("b")).alias("write_order"))
+    snap = RG.registry_snapshot(RG.apply_writes(log, writes), log).cache()
+    assert snap.select("seq").distinct().count() == snap.count()
+    first = {(r["place"], r["place_id"]) for r in snap.collect()}
+    again = {(r["place"], r["place_id"]) for r in RG.apply_writes(snap, writes).collect()}
+    assert again == first
