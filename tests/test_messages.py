@@ -108,7 +108,10 @@ def test_encode_then_decode_round_trips(spark, sf_mid):
                      [tuple(r) for r in want.collect()], places=12)
 
 
-def test_duplicate_report_matches_python(spark, sf_mid):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_duplicate_report_matches_python(spark, scale):
+    from tests.conftest import data_root
+    sf_mid = f"{data_root()}/{scale}"
     rows = []
     for t in ("review_messages", "enriched_messages"):
         rows += [tuple(r) for r in read_table(spark, sf_mid, t).select(

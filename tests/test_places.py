@@ -63,7 +63,10 @@ def test_flatten_matches_python(spark, scale):
     assert RS.union_feeds(spark, data_dir).count() == len(direct) + len(nearby)
 
 
-def test_place_cities_match_python(spark, sf_mid):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_place_cities_match_python(spark, scale):
+    from tests.conftest import data_root
+    sf_mid = f"{data_root()}/{scale}"
     raw = read_table(spark, sf_mid, "places").collect()
     expected = [(r["place_id"], pyref.city_direct(r["address_components"]), pyref.city_nearby(r["adr_address"]),
                  " ".join(c["short_name"] for c in r["address_components"] if c["short_name"] is not None),
@@ -162,7 +165,10 @@ def test_connected_components_on_a_long_chain(spark):
     assert all(labels[f"n{i:04d}"] == ("n0000" if i < 100 else "n0100") for i in range(n))
 
 
-def test_resolve_matches_python(spark, sf_mid):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_resolve_matches_python(spark, scale):
+    from tests.conftest import data_root
+    sf_mid = f"{data_root()}/{scale}"
     places = read_table(spark, sf_mid, "places").collect()
     reqs = read_table(spark, sf_mid, "chat_requests").where(F.col("command").isin("add", "nearby")).collect()
     info = []

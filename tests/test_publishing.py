@@ -3,6 +3,8 @@ publishing once per run."""
 
 from __future__ import annotations
 
+import pytest
+
 import json
 import os
 
@@ -18,7 +20,10 @@ from placelens.sources.topics import TopicSink, publish
 from tests import pyref
 
 
-def test_add_tracked_places_matches_python(spark, sf_mid):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_add_tracked_places_matches_python(spark, scale):
+    from tests.conftest import data_root
+    sf_mid = f"{data_root()}/{scale}"
     log = sorted((tuple(r) for r in read_table(spark, sf_mid, "tracked_places").select("seq", "place", "place_id")
                   .collect()))
     resolved = {r["request_id"]: r for r in C.resolve_places(spark, sf_mid).collect()}

@@ -32,7 +32,10 @@ def test_hand_computed_cases(spark):
     assert got[None] == (None, None)
 
 
-def test_scores_match_python_scorer(spark, sf_mid):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scores_match_python_scorer(spark, scale):
+    from tests.conftest import data_root
+    sf_mid = f"{data_root()}/{scale}"
     lex_rows = read_table(spark, sf_mid, "sentiment_lexicon").select(
         "word", "polarity", "subjectivity", "intensity").collect()
     lex = pyref.merged_lexicon([tuple(r) for r in lex_rows])
@@ -52,7 +55,10 @@ def test_lexicon_is_size_checked(spark):
         load_lexicon(df, max_words=10)
 
 
-def test_coverage_and_disagreement_match_python(spark, sf_mid):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_coverage_and_disagreement_match_python(spark, scale):
+    from tests.conftest import data_root
+    sf_mid = f"{data_root()}/{scale}"
     lex_rows = read_table(spark, sf_mid, "sentiment_lexicon").select(
         "word", "polarity", "subjectivity", "intensity").collect()
     lex = pyref.merged_lexicon([tuple(r) for r in lex_rows])
@@ -79,7 +85,10 @@ def test_coverage_and_disagreement_match_python(spark, sf_mid):
     assert {(r["place_id"], r["author_name"], r["time"], r["rating"], r["kind"]) for r in got} == expected
 
 
-def test_frequent_words_match_python(spark, sf_mid):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_frequent_words_match_python(spark, scale):
+    from tests.conftest import data_root
+    sf_mid = f"{data_root()}/{scale}"
     lake = read_table(spark, sf_mid, "review_lake").select(
         "place_id", "author_name", "time", "rating", "text").collect()
     counts = {}

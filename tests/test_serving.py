@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 import re
 
@@ -66,7 +68,10 @@ def _time(s):
     return None
 
 
-def test_conform_matches_python(spark, sf_mid):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_conform_matches_python(spark, scale):
+    from tests.conftest import data_root
+    sf_mid = f"{data_root()}/{scale}"
     expected = []
     for r in read_table(spark, sf_mid, "search_docs").collect():
         d = r["data"]
@@ -80,7 +85,10 @@ def test_conform_matches_python(spark, sf_mid):
     assert_same_rows([tuple(r) for r in TP.conform_search_docs(spark, sf_mid).collect()], expected)
 
 
-def test_split_law_and_reason_order(spark, sf_mid):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_split_law_and_reason_order(spark, scale):
+    from tests.conftest import data_root
+    sf_mid = f"{data_root()}/{scale}"
     decoded = TP.decode_enriched_messages(spark, sf_mid)
     split = TP.split_servable(spark, sf_mid)
     assert split.count() == decoded.count()
