@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from placelens.functions.sentiment import add_scores
@@ -49,14 +51,20 @@ def test_enrich_stream_restart_equals_batch(spark, sf_mid, scratch):
     assert quarantined.count() == TP.quarantine_malformed_messages(spark, sf_mid).count()
 
 
-def test_serve_stream_equals_batch(spark, sf_mid):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_serve_stream_equals_batch(spark, scale):
+    from tests.conftest import data_root
+    sf_mid = f"{data_root()}/{scale}"
     got = ST.serve_enriched_stream(spark, sf_mid)
     want = TP.to_search_docs(spark, sf_mid)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.select(*got.columns).collect()],
                      places=12)
 
 
-def test_stream_aggregates_equal_batch(spark, sf_mid):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_aggregates_equal_batch(spark, scale):
+    from tests.conftest import data_root
+    sf_mid = f"{data_root()}/{scale}"
     lex = TX.lexicon(spark, sf_mid)
     raw = read_table(spark, sf_mid, "review_messages")
     decoded = M.decode_parsed(M.with_parsed(M.distinct_messages(raw)), extra=("timestamp",))
@@ -80,7 +88,10 @@ def test_stream_aggregates_equal_batch(spark, sf_mid):
                      [tuple(r) for r in want.collect()])
 
 
-def test_reject_counts_equal_batch(spark, sf_mid):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reject_counts_equal_batch(spark, scale):
+    from tests.conftest import data_root
+    sf_mid = f"{data_root()}/{scale}"
     split = TP.split_servable(spark, sf_mid).where("reject_reason IS NOT NULL")
     want = {r[0]: r[1] for r in split.groupBy("reject_reason").count().collect()}
     bad = M.quarantine(read_table(spark, sf_mid, "enriched_messages")).count()
