@@ -25,6 +25,8 @@ def _places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog place: its city under both producer rules, its printed address and primary
+    category, to compare how the two producers would label the same place."""
     return _places(spark, data_dir).select(
         "place_id", P.city_from_components("address_components").alias("city_direct"),
         P.city_from_address_html("adr_address").alias("city_nearby"),
@@ -33,27 +35,38 @@ def place_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_place_type(spark: SparkSession, data_dir: str, category: str = "restaurant") -> DataFrame:
+    """Catalog places whose categories include ``category`` exactly (restaurants by default)."""
     return _places(spark, data_dir).where(P.has_type("types", category)).select("place_id", "name")
 
 
 def nearby_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (place, restaurant) pair within 1,500 m, with the great-circle distance; the
+    radius join behind the nearby command."""
     return SP.nearby_places(_places(spark, data_dir), RADIUS_M)
 
 
 def top_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest restaurants within 1,500 m of each place, ranked: one result page per
+    anchor."""
     return SP.top_nearby(nearby_places(spark, data_dir), PAGE_SIZE)
 
 
 def nearby_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant: how many other restaurants lie within 1,500 m and how its catalog rating
+    compares with theirs."""
     places = _places(spark, data_dir)
     return SP.competition(places, SP.nearby_places(places, RADIUS_M))
 
 
 def nearby_place_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbourhoods: connected components of places linked within 1,500 m, each labelled by
+    its least place id."""
     return SP.clusters(_places(spark, data_dir), RADIUS_M)
 
 
 def resolve_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each add or nearby chat request resolved to one catalog place (or marked as not found),
+    with the place's address and coordinates."""
     resolved = R.resolve_requests(read_table(spark, data_dir, "chat_requests"), _places(spark, data_dir))
     return resolved.select("request_id", "query", "place_exists", "place_id", "name", "address", "lat", "lng")
 

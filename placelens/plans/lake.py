@@ -42,35 +42,45 @@ def unanswered_requests_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship's measures for every place at once, each reviewer counted once per place."""
     return SM.place_scoreboard(_lake(spark, data_dir)).select(
         "place_id", "reviewers", "reviews_count", "rating_mean_score", "polarity_mean_score")
 
 
 def dedup_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One review per author across the whole lake, chosen by a fixed order so the choice
+    repeats from run to run."""
     return SM.dedup_by_author(_lake(spark, data_dir)).select(
         "author_name", "place_id", "time", "rating", "polarity", "text")
 
 
 def filter_name_contains(spark: SparkSession, data_dir: str, query: str = " Olive Tree ") -> DataFrame:
+    """Lake rows whose place name contains the stripped query, as the flagship sees them before
+    counting each reviewer once."""
     return SM.name_contains(_lake(spark, data_dir), query).select(
         "place_id", "name", "author_name", "time", "rating", "polarity")
 
 
 def filter_city(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """Lake rows of one city, compared exactly."""
     return L.filter_city(_lake(spark, data_dir), city).select(
         "place_id", "name", "author_name", "time", "rating")
 
 
 def newest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five newest distinct reviews of each place, ranked."""
     return L.newest_reviews(_lake(spark, data_dir), 5)
 
 
 def preview_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 30 lake rows by place, time and author, for a quick look at the data."""
     return L.preview(_lake(spark, data_dir).select(
         "place_id", "time", "author_name", "name", "rating", "text"), 30)
 
 
 def lake_review_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per place: how many lake rows, distinct reviews and exact copies the append-only lake
+    holds."""
     return L.review_repeats(_lake(spark, data_dir))
 
 
@@ -91,43 +101,61 @@ def compact_lake(lake: DataFrame, target: str) -> None:
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per place: the distribution of star ratings over distinct reviews."""
     return L.rating_histogram(_lake(spark, data_dir))
 
 
 def monthly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per place and UTC month of review time: distinct reviews, mean rating and mean stored
+    polarity."""
     return L.monthly_sentiment_trend(_lake(spark, data_dir))
 
 
 def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer: places and distinct reviews written, the time span, and the mean rating."""
     return L.author_activity(_lake(spark, data_dir))
 
 
 def city_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviews and mean rating by city and primary category, with city subtotals and a
+    grand total."""
     return L.city_type_rollup(_lake(spark, data_dir))
 
 
 def amenity_rating_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating by amenity flag and value, to see whether serving beer, brunch or wine goes
+    with better ratings."""
     return L.amenity_rating_effect(_lake(spark, data_dir))
 
 
 def stratified_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 1% Bernoulli sample of lake rows, the same probability in every place, for quick
+    exploration."""
     return L.stratified_sample(_lake(spark, data_dir)).select(
         "place_id", "author_name", "time", "rating", "text")
 
 
 def rating_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: how strongly star ratings follow the stored polarity and subjectivity of the
+    text."""
     return S.rating_sentiment_correlation(_lake(spark, data_dir))
 
 
 def rating_on_sentiment_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: the least-squares line predicting rating from stored polarity, with its r
+    squared."""
     return S.least_squares(_lake(spark, data_dir))
 
 
 def approx_polarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: approximate median and 90th percentile of stored polarity, with the exact row
+    count."""
     return S.approx_quantiles(_lake(spark, data_dir))
 
 
 def approx_reviewers_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per place: a HyperLogLog estimate of distinct reviewers, cheap enough for the whole
+    lake."""
     return S.approx_distinct(_lake(spark, data_dir), "place_id", "author_name", "reviewers_estimate")
 
 

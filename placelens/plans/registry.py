@@ -22,23 +22,29 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current registry: the last write for each exact typed name in the write log."""
     return _current(spark, data_dir).select("place", "place_id", "seq")
 
 
 def list_tracked_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list of tracked names shown to chat users: every current name, sorted, in one
+    string."""
     return RG.list_places(_current(spark, data_dir))
 
 
 def shared_place_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place ids tracked under more than one current name, with those names."""
     return RG.shared_place_ids(_current(spark, data_dir))
 
 
 def registry_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current names whose place is missing from the catalog or was never fetched successfully."""
     return RG.orphans(_current(spark, data_dir), read_table(spark, data_dir, "places"),
                       read_table(spark, data_dir, "place_responses"))
 
 
 def refresh_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tracked place id: fetches, successful fetches, and the latest status and times."""
     return RG.refresh_health(_current(spark, data_dir), read_table(spark, data_dir, "place_responses"))
 
 
@@ -47,6 +53,7 @@ def _tracked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracked_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews of each current name's place, from its latest successful details response."""
     return _tracked(spark, data_dir).select(
         "place", "place_id", "response_id", "review_index", "author_name",
         F.timestamp_seconds("epoch_time").alias("time"), "rating", "text")

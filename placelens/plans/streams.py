@@ -23,6 +23,8 @@ def _run(spark: SparkSession, name: str) -> J.StreamRun:
 
 
 def enrich_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the raw topic through decoding and scoring into the lake, the enriched topic and
+    the quarantine; returns the lake rows written."""
     run = _run(spark, "enrich_review_stream")
     src = read_table_stream(spark, data_dir, "review_messages")
     await_all(J.start_enrich(src, lexicon(spark, data_dir), run))
@@ -30,12 +32,16 @@ def enrich_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the enriched topic into search documents, with rejects and malformed messages
+    kept aside; returns the documents written."""
     run = _run(spark, "serve_enriched_stream")
     await_all(J.start_serve(read_table_stream(spark, data_dir, "enriched_messages"), run))
     return J.read_documents(spark, run.out("documents"))
 
 
 def stream_place_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A running per-place summary of the raw topic: records, distinct authors, mean rating and
+    mean scored polarity."""
     run = _run(spark, "stream_place_summary")
     totals, authors = J.place_summary_updates(read_table_stream(spark, data_dir, "review_messages"),
                                               lexicon(spark, data_dir))
@@ -50,6 +56,8 @@ def stream_place_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_unique_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming de-duplication of republished reviews: each review once, with its first
+    sighting, sightings and first rating."""
     run = _run(spark, "stream_unique_reviews")
     await_all([run.changelog(J.unique_review_updates(read_table_stream(spark, data_dir, "review_messages")),
                              "reviews")])
@@ -60,6 +68,8 @@ def stream_unique_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly arrival counts on the raw topic: messages, decoded records and malformed
+    messages."""
     run = _run(spark, "stream_arrivals_hourly")
     await_all([run.changelog(J.arrivals_updates(read_table_stream(spark, data_dir, "review_messages")),
                              "hours")])
@@ -68,6 +78,8 @@ def stream_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts of enriched records that cannot be served, by reason, plus malformed
+    messages."""
     run = _run(spark, "stream_reject_counts")
     await_all([run.changelog(J.reject_count_updates(read_table_stream(spark, data_dir, "enriched_messages")),
                              "reasons")])
@@ -75,6 +87,8 @@ def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_reviews_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming estimate of distinct reviews per place, keeping a fixed-size sketch per place
+    instead of every review."""
     run = _run(spark, "approx_distinct_reviews_stream")
     await_all([run.changelog(J.distinct_review_estimates(read_table_stream(spark, data_dir, "review_messages")),
                              "estimates")])

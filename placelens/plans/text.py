@@ -10,6 +10,7 @@ from placelens.sources.tables import read_table
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+    """The merged sentiment lexicon of ``data_dir``, size-checked, for scoring."""
     return load_lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
 
 
@@ -29,20 +30,27 @@ def score_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lexicon word with its senses merged: scores, intensity and whether it is an
+    intensifier."""
     return TA.word_scores(read_table(spark, data_dir, "sentiment_lexicon"))
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: the share of distinct review texts the lexicon can score at all."""
     return TA.coverage(_lake(spark, data_dir), lexicon(spark, data_dir))
 
 
 def sentiment_rating_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviews whose stars and scored text disagree."""
     return TA.disagreement(_lake(spark, data_dir), lexicon(spark, data_dir))
 
 
 def frequent_words_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per star rating: the ten words found in most distinct reviews."""
     return TA.frequent_words(_lake(spark, data_dir), 10)
 
 
 def rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A classifier of positive (4-5 star) reviews from text alone, trained on reviews before
+    2023 and applied to 2023 reviews."""
     return TA.rating_from_text(_lake(spark, data_dir))
