@@ -191,8 +191,12 @@ def reject_count_updates(messages: DataFrame) -> DataFrame:
 
 
 def distinct_review_estimates(messages: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Running HyperLogLog++ estimate of distinct (author, time) per place; the
-    state is a fixed-size sketch per place, not the identities."""
-    records = M.decode_parsed(parsed_messages(messages)).where(F.col("place_id").isNotNull())
+    """Running HyperLogLog++ estimate of distinct (author, time) per place.
+
+    The only state is a fixed-size sketch per place.  Exact copies of a message
+    carry the same reviews and a sketch ignores repeats, so copies are not
+    collapsed first; that would keep a state key for every message.
+    """
+    records = M.decode_parsed(M.with_parsed(messages)).where(F.col("place_id").isNotNull())
     return records.groupBy("place_id").agg(
         F.approx_count_distinct(F.struct("author_name", "time"), rsd).alias("reviews_estimate"))
