@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from placelens.functions.text import query_text
 from placelens.operators.ordering import first_by_order
 
+# Names are matched to queries on grams of this many characters.
+GRAM = 3
+
+
 def author_order(with_place: bool = True) -> list:
     """The reviewer's row that counts: newest first, then place id, then higher
     rating, higher polarity, and text; NULLs last in each.  Within one place
@@ -68,9 +72,6 @@ def _substrings(s: Column, n: int) -> Column:
     return F.transform(starts, lambda i: F.substring(s, i, n))
 
 
-GRAM = 3
-
-
 def match_queries_to_names(queries: DataFrame, names: DataFrame) -> DataFrame:
     """Pairs (query, name) where ``name`` contains ``query`` as a substring.
 

@@ -68,6 +68,7 @@ def score(text, lex):
 
 # --- topic messages -------------------------------------------------------
 
+
 def _digits_int(v, bits=32):
     if isinstance(v, bool):
         return None
@@ -151,7 +152,8 @@ def decode_record(r: dict, with_scores=False):
         "time": None if t is None else dt.datetime.fromtimestamp(t, UTC).replace(tzinfo=None),
         "author_name": _text(r.get("author_name")), "author_url": _text(r.get("author_url")),
         "text": _text(r.get("text")),
-        "rating": rating if isinstance(rating, int) and not isinstance(rating, bool) and -2**31 <= rating < 2**31 else None,
+        "rating": (rating if isinstance(rating, int) and not isinstance(rating, bool)
+                   and -2**31 <= rating < 2**31 else None),
     }
     if with_scores:
         out["polarity"] = _num(r.get("polarity"))

@@ -45,7 +45,8 @@ def test_flatten_matches_python(spark, scale):
             base = (res["place_id"], res["name"], None if res["types"] is None else list(res["types"]),
                     res["user_ratings_total"], res["geometry"]["location"]["lat"] if res["geometry"] else None,
                     res["geometry"]["location"]["lng"] if res["geometry"] else None)
-            when = None if rv["time"] is None else dt.datetime.fromtimestamp(rv["time"], dt.timezone.utc).replace(tzinfo=None)
+            when = (None if rv["time"] is None
+                    else dt.datetime.fromtimestamp(rv["time"], dt.timezone.utc).replace(tzinfo=None))
             tail = (when, rv["author_name"], rv["author_url"])
             if r["producer"] in ("direct", "refresh"):
                 text = "None" if rv["text"] is None else rv["text"].replace("\n", "")
@@ -85,8 +86,9 @@ def test_radius_join_cases(spark):
     cases = [((0.0, 0.0), (0.0, 0.0), True), ((0.0, 0.0), (0.0134, 0.0), True), ((0.0, 0.0), (0.0135, 0.0), False),
              ((60.0, 0.0), (60.0, 0.026), True), ((0.0, 179.995), (0.0, -179.995), True),
              ((89.995, 0.0), (89.995, 180.0), True)]
-    anchors = spark.createDataFrame([(f"a{i}", a[0], a[1]) for i, (a, _, _) in enumerate(cases)], "id string, lat double, lng double")
-    targets = spark.createDataFrame([(f"t{i}", t[0], t[1]) for i, (_, t, _) in enumerate(cases)], "id string, lat double, lng double")
+    schema = "id string, lat double, lng double"
+    anchors = spark.createDataFrame([(f"a{i}", a[0], a[1]) for i, (a, _, _) in enumerate(cases)], schema)
+    targets = spark.createDataFrame([(f"t{i}", t[0], t[1]) for i, (_, t, _) in enumerate(cases)], schema)
     got = {(r["anchor_id"][1:], r["place_id"][1:]) for r in SP.radius_pairs(anchors, targets, 1500.0).collect()}
     for i, (a, t, kept) in enumerate(cases):
         assert ((str(i), str(i)) in got) == kept, (a, t)

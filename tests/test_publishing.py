@@ -78,7 +78,8 @@ def test_published_refresh_messages_decode_back(spark, sf_mid, scratch):
     assert values.count() == rows.count()
     msgs = values.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
                          F.lit("reviews").alias("topic"), F.lit(0).alias("partition"),
-                         F.monotonically_increasing_id().alias("offset"), F.lit(None).cast("timestamp").alias("timestamp"))
+                         F.monotonically_increasing_id().alias("offset"),
+                         F.lit(None).cast("timestamp").alias("timestamp"))
     decoded = M.decode_messages(msgs)
     assert decoded.count() == rows.count()
     a = sorted((r["place_id"], r["author_name"], r["time"]) for r in rows.collect())
