@@ -134,14 +134,37 @@ def amenity_rating_effect(reviews: DataFrame) -> DataFrame:
         "flag", "value", "rows", (F.col("rating_sum") / F.col("rows")).alias("rating_mean"))
 
 
-def stratified_sample(reviews: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each row kept independently with probability ``fraction``.
-
-    The same probability in every place is a per-row Bernoulli draw, so no
-    per-place bookkeeping is needed; the seed and the input split make the draw
-    repeat when a task is retried.
+def stratified_sample(reviews: DataFrame, fraction: float = 0.01, seed: int = 17,
+                      key: str = "place_id", sigmas: float = 4.0) -> DataFrame:
+    """A ``fraction`` sample drawn within each ``key`` group.
+
+    Every row gets a uniform draw and is kept when the draw is below
+    ``fraction``: an independent Bernoulli trial with the same probability in
+    every group.  A group whose kept count then lies outside
+    ``fraction * n +- (sigmas * sqrt(fraction * (1 - fraction) * n) + 1)`` -- a
+    rare event -- is trimmed or topped up to the nearest bound with its smallest
+    draws, so every group and the whole sample stay within those bounds.
+
+    The draws repeat when a task is retried (seeded per input split).  Only the
+    corrected groups are ranked, and only over their rows with the smallest
+    draws, so no task holds a whole large group.
     """
-    return reviews.sample(withReplacement=False, fraction=fraction, seed=seed)
+    drawn = reviews.withColumn("_draw", F.rand(seed))
+    n = F.col("n")
+    spread = F.lit(sigmas) * F.sqrt(F.lit(fraction * (1 - fraction)) * n) + F.lit(1.0)
+    low = F.greatest(F.ceil(F.lit(fraction) * n - spread), F.lit(0))
+    high = F.floor(F.lit(fraction) * n + spread)
+    counts = drawn.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
+                                    F.count_if(F.col("_draw") < fraction).alias("k"))
+    fix = counts.select(key, F.when(F.col("k") > high, high).when(F.col("k") < low, low).alias("target")).where(
+        F.col("target").isNotNull())
+    kept = drawn.where(F.col("_draw") < fraction).join(fix, key, "left_anti")
+    window = Window.partitionBy(key).orderBy("_draw")
+    pool = min(1.0, 3 * fraction + 0.01)
+    topped = (drawn.where(F.col("_draw") < pool).join(fix, key)
+              .withColumn("_rank", F.row_number().over(window))
+              .where(F.col("_rank") <= F.col("target")).drop("_rank", "target"))
+    return kept.unionByName(topped).drop("_draw")
 
 
 def project(reviews: DataFrame, keep=None, drop=()) -> DataFrame:

@@ -63,6 +63,13 @@ def test_sample_is_a_sub_multiset_within_bounds(spark, sf_mid):
     assert all(counts.get(k, 0) >= v for k, v in taken.items())
     n, k = sum(counts.values()), sum(taken.values())
     assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+    per_place, kept = {}, {}
+    for key, v in counts.items():
+        per_place[key[0]] = per_place.get(key[0], 0) + v
+    for key, v in taken.items():
+        kept[key[0]] = kept.get(key[0], 0) + v
+    for p, n in per_place.items():
+        assert abs(kept.get(p, 0) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
 
 
 @pytest.mark.slow
@@ -86,3 +93,19 @@ def test_constant_side_gives_null_correlation_and_fit(spark):
     fit = {r["city"]: r for r in S.least_squares(df).collect()}
     assert fit["a"]["slope"] == pytest.approx(0.0) and fit["a"]["r2"] is None
     assert fit["b"]["slope"] is None and fit["b"]["intercept"] is None
+
+
+def test_sample_bounds_hold_in_every_place(spark):
+    from placelens.operators.lake import stratified_sample
+    # Made-up groups: many small places and one large one.
+    rows = [(f"p{i % 300}", i) for i in range(30000)] + [("big", i) for i in range(20000)]
+    df = spark.createDataFrame(rows, "place_id string, x long")
+    for seed in (1, 2, 3):
+        got = {r[0]: r[1] for r in stratified_sample(df, seed=seed).groupBy("place_id").count().collect()}
+        sizes = {}
+        for p, _ in rows:
+            sizes[p] = sizes.get(p, 0) + 1
+        for p, n in sizes.items():
+            assert abs(got.get(p, 0) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1, (p, n, got.get(p, 0))
+        total = sum(got.values())
+        assert abs(total - 0.01 * len(rows)) <= 4 * math.sqrt(0.0099 * len(rows)) + 1
