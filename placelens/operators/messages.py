@@ -121,28 +121,38 @@ def _previous_timestamp(records: DataFrame) -> DataFrame:
 
 def duplicate_report(*dumps: DataFrame) -> DataFrame:
     """Per topic partition: rows, distinct records, extra copies, re-sent payloads,
-    first and last broker time, and records that arrived out of offset order."""
-    cols = ["topic", "partition", "offset", "timestamp", "value"]
-    rows = dumps[0].select(*cols)
+    first and last broker time, and records that arrived out of offset order.
+
+    Payloads are compared by their SHA-256 digest, taken before any shuffle, so
+    no step moves whole payloads across the network.  A record is re-sent
+    unless its offset is the least among records with the same payload in its
+    topic; that least offset comes from one row per (payload, partition), so
+    the count needs no join.
+    """
+    cols = ["topic", "partition", "offset", "timestamp"]
+    rows = dumps[0].select(*cols, F.sha2("value", 256).alias("digest"))
     for d in dumps[1:]:
-        rows = rows.unionByName(d.select(*cols))
+        rows = rows.unionByName(d.select(*cols, F.sha2("value", 256).alias("digest")))
     part = ["topic", "partition"]
     row_stats = rows.groupBy(*part).agg(
         F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"))
     records = distinct_messages(rows)
-    first_offset = (records.where(F.col("value").isNotNull())
-                    .groupBy("topic", "value").agg(F.min("offset").alias("first_offset")))
-    resent = (records.where(F.col("value").isNotNull())
-              .join(first_offset, ["topic", "value"])
-              .where(F.col("offset") > F.col("first_offset"))
-              .groupBy(*part).agg(F.count(F.lit(1)).alias("resent")))
+    per_partition = (records.where(F.col("digest").isNotNull())
+                     .groupBy("topic", "digest", "partition")
+                     .agg(F.count(F.lit(1)).alias("n"), F.min("offset").alias("first")))
+    per_payload = per_partition.groupBy("topic", "digest").agg(
+        F.collect_list(F.struct("partition", "n", "first")).alias("parts"))
+    least = F.array_min(F.transform("parts", lambda p: p["first"]))
+    resent = (per_payload.select("topic", F.explode("parts").alias("p"), least.alias("least"))
+              .select("topic", F.col("p.partition").alias("partition"),
+                      (F.col("p.n") - F.when(F.col("p.first") == F.col("least"), 1).otherwise(0)).alias("resent"))
+              .groupBy(*part).agg(F.sum("resent").alias("resent")))
     ordered = _previous_timestamp(records.select(*part, "offset", "timestamp"))
     record_stats = ordered.groupBy(*part).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("timestamp") < F.col("prev_ts")).alias("out_of_order"))
-    out = (row_stats.join(record_stats, part).join(resent, part, "left")
-           .select(*part, "rows", "records", (F.col("rows") - F.col("records")).alias("copies"),
-                   F.coalesce("resent", F.lit(0)).alias("resent"),
-                   "first_ts", "last_ts", "out_of_order"))
-    return out
+    return (row_stats.join(record_stats, part).join(resent, part, "left")
+            .select(*part, "rows", "records", (F.col("rows") - F.col("records")).alias("copies"),
+                    F.coalesce("resent", F.lit(0)).cast("long").alias("resent"),
+                    "first_ts", "last_ts", "out_of_order"))
