@@ -59,9 +59,14 @@ class StreamRun:
                              self.available_now, self.interval)
 
 
-def parsed_messages(messages: DataFrame) -> DataFrame:
-    """Distinct messages with their parsed payload and reject reason."""
-    return M.with_parsed(M.distinct_messages(messages))
+def parsed_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Distinct messages with their parsed payload and reject reason.
+
+    ``dedupe=False`` skips collapsing exact copies, and with it the state of
+    one key per message: right for a live Kafka topic, which holds one record
+    per (partition, offset); copies occur only in dumps.
+    """
+    return M.with_parsed(M.distinct_messages(messages) if dedupe else messages)
 
 
 def scored_records(parsed: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -74,7 +79,8 @@ def enriched_payload(records: DataFrame) -> DataFrame:
     return M.encode_records(records, wrap_array=False, extra_fields=("polarity", "subjectivity"))
 
 
-def start_enrich(messages: DataFrame, lexicon: Lexicon, run: StreamRun) -> list[StreamingQuery]:
+def start_enrich(messages: DataFrame, lexicon: Lexicon, run: StreamRun,
+                 dedupe: bool = True) -> list[StreamingQuery]:
     """Decode and score the raw topic; append to the lake (Parquet), the
     enriched topic (bare JSON objects, one per line) and the quarantine
     (Parquet, with the raw payload and reason).
@@ -82,7 +88,7 @@ def start_enrich(messages: DataFrame, lexicon: Lexicon, run: StreamRun) -> list[
     Each sink is its own query with its own checkpoint and file-sink commit
     log, so one sink failing or lagging never holds back or repeats another.
     """
-    parsed = parsed_messages(messages)
+    parsed = parsed_messages(messages, dedupe)
     records = scored_records(parsed, lexicon).select(*ENRICHED_COLUMNS)
     malformed = parsed.where(F.col("reason").isNotNull()).select(
         "partition", "offset", "timestamp", "value", "reason")
@@ -93,10 +99,10 @@ def start_enrich(messages: DataFrame, lexicon: Lexicon, run: StreamRun) -> list[
     ]
 
 
-def start_serve(messages: DataFrame, run: StreamRun) -> list[StreamingQuery]:
+def start_serve(messages: DataFrame, run: StreamRun, dedupe: bool = True) -> list[StreamingQuery]:
     """Turn the enriched topic into search documents (JSON lines, the record
     under ``data``), keeping rejected records and malformed messages aside."""
-    parsed = parsed_messages(messages)
+    parsed = parsed_messages(messages, dedupe)
     decoded = (SV.with_reject_reason(M.decode_parsed(parsed, with_scores=True))
                .withColumn("kind", F.lit("record")))
     bad = parsed.where(F.col("reason").isNotNull()).select(

@@ -32,7 +32,7 @@ def enrich(spark: SparkSession, source: TopicSource, lexicon_path: str, out_root
     quarantine.  ``interval=None`` processes what is there now and stops."""
     lexicon = load_lexicon(spark.read.parquet(lexicon_path))
     messages = read_topic(spark, source, streaming=True, max_per_trigger=max_per_trigger)
-    return J.start_enrich(messages, lexicon, _run(out_root, interval))
+    return J.start_enrich(messages, lexicon, _run(out_root, interval), dedupe=_has_copies(source))
 
 
 def serve(spark: SparkSession, source: TopicSource, out_root: str, interval: str | None = None,
@@ -41,4 +41,10 @@ def serve(spark: SparkSession, source: TopicSource, out_root: str, interval: str
     on first start, in bounded micro-batches."""
     messages = read_topic(spark, source, streaming=True, starting_offsets="earliest"
                           if source.format == "kafka" else None, max_per_trigger=max_per_trigger)
-    return J.start_serve(messages, _run(out_root, interval))
+    return J.start_serve(messages, _run(out_root, interval), dedupe=_has_copies(source))
+
+
+def _has_copies(source: TopicSource) -> bool:
+    # A live Kafka topic holds one record per (partition, offset); only dumps
+    # can hold exact copies, which cost a state key per message to collapse.
+    return source.format != "kafka"
