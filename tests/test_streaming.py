@@ -165,3 +165,13 @@ def test_stateful_streams_resume_from_checkpoint(spark, sf_mid, scratch):
     want = keyed.groupBy("place_id", "author_name", "time").agg(F.min("timestamp"), F.count(F.lit(1)))
     got = read_changelog(spark, run.out("reviews"), ["place_id", "author_name", "time"], ["first_seen", "sightings"])
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_enrich_helper_over_a_dump(spark, sf_mid, scratch):
+    from placelens.sources.topics import TopicSource
+    from placelens.streaming import run as R
+    out = os.path.join(scratch, "enriched")
+    await_all(R.enrich(spark, TopicSource(f"{sf_mid}/review_messages.parquet"),
+                       f"{sf_mid}/sentiment_lexicon.parquet", out))
+    assert spark.read.parquet(os.path.join(out, "lake")).count() == TP.decode_review_messages(spark, sf_mid).count()
+    assert R._has_copies(TopicSource(format="kafka")) is False
