@@ -86,17 +86,43 @@ def start_enrich(messages: DataFrame, lexicon: Lexicon, run: StreamRun,
     (Parquet, with the raw payload and reason).
 
     Each sink is its own query with its own checkpoint and file-sink commit
-    log, so one sink failing or lagging never holds back or repeats another.
+    log.  The enriched topic is fed from the lake's committed files, so every
+    text is decoded and scored once and the topic holds exactly the lake's
+    rows; it starts once the lake has its first commit.
     """
     parsed = parsed_messages(messages, dedupe)
     records = scored_records(parsed, lexicon).select(*ENRICHED_COLUMNS)
     malformed = parsed.where(F.col("reason").isNotNull()).select(
         "partition", "offset", "timestamp", "value", "reason")
-    return [
-        run.files(records, "parquet", "lake"),
-        run.files(enriched_payload(records), "text", "enriched_topic"),
-        run.files(malformed, "parquet", "quarantine"),
-    ]
+    lake = run.files(records, "parquet", "lake")
+    quarantine = run.files(malformed, "parquet", "quarantine")
+    spark = messages.sparkSession
+    _await_first_commit(spark, lake, run.out("lake"), run.available_now)
+    committed = spark.readStream.schema(records.schema).parquet(run.out("lake"))
+    topic = run.files(enriched_payload(committed), "text", "enriched_topic")
+    return [lake, quarantine, topic]
+
+
+def _await_first_commit(spark: SparkSession, query: StreamingQuery, path: str, until_done: bool) -> None:
+    """Waits until the file sink at ``path`` has committed a batch (or, for a
+    run that stops by itself, until it has stopped), and makes sure the sink's
+    folder exists even when the run had nothing to write."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    if until_done:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+    else:
+        log = jvm.org.apache.hadoop.fs.Path(f"{path}/_spark_metadata/0")
+        fs = log.getFileSystem(conf)
+        while not fs.exists(log):
+            if query.awaitTermination(5):
+                if query.exception() is not None:
+                    raise query.exception()
+                break
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(conf).mkdirs(folder)
 
 
 def start_serve(messages: DataFrame, run: StreamRun, dedupe: bool = True) -> list[StreamingQuery]:

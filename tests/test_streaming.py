@@ -175,3 +175,22 @@ def test_enrich_helper_over_a_dump(spark, sf_mid, scratch):
                        f"{sf_mid}/sentiment_lexicon.parquet", out))
     assert spark.read.parquet(os.path.join(out, "lake")).count() == TP.decode_review_messages(spark, sf_mid).count()
     assert R._has_copies(TopicSource(format="kafka")) is False
+
+
+def test_enrich_in_continuous_mode(spark, sf_mid, scratch):
+    lex = TX.lexicon(spark, sf_mid)
+    run = J.StreamRun(os.path.join(scratch, "live"), available_now=False, interval="1 second")
+    src = read_table(spark, sf_mid, "review_messages")
+    folder = os.path.join(scratch, "topic")
+    src.write.parquet(folder)
+    queries = J.start_enrich(_stream(spark, src.schema, folder), lex, run)
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        queries[2].processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    lake = spark.read.parquet(run.out("lake"))
+    assert lake.count() == TP.decode_review_messages(spark, sf_mid).count()
+    assert spark.read.text(run.out("enriched_topic")).count() == lake.count()
