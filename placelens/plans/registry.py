@@ -12,6 +12,7 @@ from placelens.functions import text as TX
 from placelens.functions.wire import FLAG_COLUMNS
 from placelens.operators import registry as RG
 from placelens.operators import resolve as R
+from placelens.operators.summary import place_scoreboard
 from placelens.session import run_folder, work_root
 from placelens.sources.tables import read_table
 from placelens.sources.topics import TopicSink, publish
@@ -120,3 +121,14 @@ def add_tracked_places(spark: SparkSession, data_dir: str) -> DataFrame:
     target = run_folder(spark, "registry_snapshots")
     snapshot.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target).select("place", "place_id", "source")
+
+
+def tracked_place_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current registry name with its place's scoreboard: reviewers, rated
+    reviews, mean rating and mean polarity, each reviewer counted once; names
+    whose place has no lake rows get 0 and NULLs."""
+    board = place_scoreboard(read_table(spark, data_dir, "review_lake"))
+    return _current(spark, data_dir).join(board, "place_id", "left").select(
+        "place", "place_id", F.coalesce("reviewers", F.lit(0)).alias("reviewers"),
+        F.coalesce("reviews_count", F.lit(0)).alias("reviews_count"),
+        "rating_mean_score", "polarity_mean_score")
