@@ -66,7 +66,7 @@ def read_registry(spark: SparkSession, path: str, columns=("place", "place_id"))
     return spark.read.parquet(path).select(*columns)
 
 
-def place_details_schema(spark: SparkSession, sample_dir: str | None = None):
+def place_details_schema() -> T.StructType:
     """Schema of a landed place-details response: status plus the nested result."""
     review = T.StructType([
         T.StructField("time", T.LongType()), T.StructField("author_name", T.StringType()),
@@ -94,7 +94,7 @@ def read_place_details(spark: SparkSession, path: str, streaming: bool = False)
     """Landed place-details responses (JSON documents with ``status`` and
     ``result``), with an explicit schema so nothing is inferred per file."""
     reader = spark.readStream if streaming else spark.read
-    return reader.schema(place_details_schema(spark)).json(path)
+    return reader.schema(place_details_schema()).json(path)
 
 
 def read_search_docs(spark: SparkSession, path: str) -> DataFrame:
