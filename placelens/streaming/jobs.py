@@ -1,9 +1,11 @@
 """Streaming jobs over the raw and enriched review topics.
 
-Every job reads its topic as a stream, collapses exact copies of a message
-(the same topic, partition and offset) with a stateful de-duplication, and
-decodes with the same expressions as the batch jobs, so the final result of a
-stream over a whole table equals the batch result over it.  No job uses a
+Every job reads its topic as a stream and decodes with the same expressions
+as the batch jobs, so the final result of a stream over a whole table equals
+the batch result over it.  Exact copies of a message (the same topic,
+partition and offset), which occur in topic dumps, are collapsed with a
+stateful de-duplication wherever they would change a count; a live Kafka
+topic has none, and the distinct-review estimate is not changed by them.  No job uses a
 watermark on review or broker time: old reviews and late messages are always
 counted.  Each query keeps its own checkpoint, so a restart resumes where it
 stopped, without losing or repeating output.
@@ -19,8 +21,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from placelens.functions.sentiment import Lexicon, with_sentiment
-from placelens.operators import messages as M
 from placelens.functions.wire import FLAG_COLUMNS
+from placelens.operators import messages as M
 from placelens.operators import serving as SV
 from placelens.streaming.sinks import start_changelog, start_fan_out, start_files
 
