@@ -56,8 +56,10 @@ class TopicSource:
     """Where messages come from.
 
     ``format`` is ``parquet`` (a dump with key, value, topic, partition, offset
-    and timestamp columns, as a folder or a single file) or ``kafka`` (a live
-    topic; ``options`` carry ``kafka.bootstrap.servers`` and ``subscribe``).
+    and timestamp columns, as a folder or a single file), ``text`` (a folder of
+    JSON lines as ``publish`` writes them, one message per line; ``options``
+    may name the ``topic``) or ``kafka`` (a live topic; ``options`` carry
+    ``kafka.bootstrap.servers`` and ``subscribe``).
     """
 
     path: str = ""
@@ -82,6 +84,17 @@ def read_topic(spark, source: TopicSource, streaming: bool = False,
         if streaming and max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
         return reader.load().select(*[F.col(c) for c in MESSAGE_COLUMNS])
+    if source.format == "text":
+        reader = spark.readStream if streaming else spark.read
+        if streaming and max_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_per_trigger)
+        lines = reader.format("text").option("recursiveFileLookup", "true").load(source.path)
+        # A line has no partition or offset; its arrival time is its file's.
+        return lines.select(
+            F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+            F.lit(source.options.get("topic", "reviews")).alias("topic"),
+            F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+            F.col("_metadata.file_modification_time").alias("timestamp"))
     if not streaming:
         return spark.read.parquet(source.path).select(*MESSAGE_COLUMNS)
     from placelens.sources.tables import stream_parquet

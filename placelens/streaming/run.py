@@ -45,6 +45,7 @@ def serve(spark: SparkSession, source: TopicSource, out_root: str, interval: str
 
 
 def _has_copies(source: TopicSource) -> bool:
-    # A live Kafka topic holds one record per (partition, offset); only dumps
-    # can hold exact copies, which cost a state key per message to collapse.
-    return source.format != "kafka"
+    # A live Kafka topic holds one record per (partition, offset), and a folder
+    # of JSON lines has no such key (every line is its own message); only
+    # Parquet dumps can hold exact copies, which cost a state key each.
+    return source.format == "parquet"

@@ -194,3 +194,16 @@ def test_enrich_in_continuous_mode(spark, sf_mid, scratch):
     lake = spark.read.parquet(run.out("lake"))
     assert lake.count() == TP.decode_review_messages(spark, sf_mid).count()
     assert spark.read.text(run.out("enriched_topic")).count() == lake.count()
+
+
+def test_published_topic_feeds_enrichment(spark, sf_mid, scratch):
+    from placelens.plans import registry as RP
+    from placelens.sources.topics import TopicSink, TopicSource
+    from placelens.streaming import run as R
+    topic = os.path.join(scratch, "reviews")
+    rows = RP.refresh_tracked_reviews(spark, sf_mid, sink=TopicSink(topic), run_id="h1").count()
+    out = os.path.join(scratch, "enriched")
+    await_all(R.enrich(spark, TopicSource(topic, format="text"), f"{sf_mid}/sentiment_lexicon.parquet", out))
+    lake = spark.read.parquet(os.path.join(out, "lake"))
+    assert lake.count() == rows
+    assert spark.read.text(os.path.join(out, "enriched_topic")).count() == rows
