@@ -207,3 +207,16 @@ def test_published_topic_feeds_enrichment(spark, sf_mid, scratch):
     lake = spark.read.parquet(os.path.join(out, "lake"))
     assert lake.count() == rows
     assert spark.read.text(os.path.join(out, "enriched_topic")).count() == rows
+
+
+def test_enriched_topic_feeds_serving(spark, sf_mid, scratch):
+    from placelens.sources.topics import TopicSource
+    from placelens.streaming import run as R
+    enriched = os.path.join(scratch, "enriched")
+    await_all(R.enrich(spark, TopicSource(f"{sf_mid}/review_messages.parquet"),
+                       f"{sf_mid}/sentiment_lexicon.parquet", enriched))
+    served = os.path.join(scratch, "served")
+    await_all(R.serve(spark, TopicSource(os.path.join(enriched, "enriched_topic"), format="text"), served))
+    lake = spark.read.parquet(os.path.join(enriched, "lake"))
+    servable = lake.where(" AND ".join(f"{c} IS NOT NULL" for c in SV.REQUIRED_FIELDS))
+    assert J.read_documents(spark, os.path.join(served, "documents")).count() == servable.count()
