@@ -182,9 +182,14 @@ def _doc_types():
 _DOC_TYPES = _doc_types()
 
 
-def place_summary_updates(messages: DataFrame, lexicon: Lexicon) -> tuple[DataFrame, DataFrame]:
-    """Running per-place totals, and the distinct (place, author) pairs."""
-    records = scored_records(parsed_messages(messages), lexicon).where(F.col("place_id").isNotNull())
+def place_summary_updates(messages: DataFrame, lexicon: Lexicon,
+                          dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Running per-place totals, and the distinct (place, author) pairs.
+
+    As for every builder here, pass ``dedupe=False`` for a source whose
+    messages carry no (partition, offset), such as a folder of JSON lines.
+    """
+    records = scored_records(parsed_messages(messages, dedupe), lexicon).where(F.col("place_id").isNotNull())
     totals = records.groupBy("place_id").agg(
         F.count(F.lit(1)).alias("records"), F.sum("rating").alias("rating_sum"),
         F.count("rating").alias("rating_n"), F.sum("polarity").alias("polarity_sum"),
@@ -194,18 +199,18 @@ def place_summary_updates(messages: DataFrame, lexicon: Lexicon) -> tuple[DataFr
     return totals, authors
 
 
-def unique_review_updates(messages: DataFrame) -> DataFrame:
+def unique_review_updates(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Running first sighting, sightings and first rating of each review identity."""
-    records = M.decode_parsed(parsed_messages(messages), extra=("timestamp",))
+    records = M.decode_parsed(parsed_messages(messages, dedupe), extra=("timestamp",))
     keyed = records.where(F.col("place_id").isNotNull() & F.col("time").isNotNull())
     return keyed.groupBy("place_id", "author_name", "time").agg(
         F.min("timestamp").alias("first_seen"), F.count(F.lit(1)).alias("sightings"),
         F.min(F.struct("timestamp", "partition", "offset", "item", "rating")).alias("first"))
 
 
-def arrivals_updates(messages: DataFrame) -> DataFrame:
+def arrivals_updates(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Running hourly counts of messages, decoded records and malformed messages."""
-    parsed = parsed_messages(messages)
+    parsed = parsed_messages(messages, dedupe)
     per_message = parsed.select(
         "timestamp", F.coalesce(F.size("parsed"), F.lit(0)).alias("records"),
         F.col("reason").isNotNull().alias("malformed"))
@@ -214,9 +219,9 @@ def arrivals_updates(messages: DataFrame) -> DataFrame:
         F.count_if("malformed").alias("malformed"))
 
 
-def reject_count_updates(messages: DataFrame) -> DataFrame:
+def reject_count_updates(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Running counts of rejected enriched records by reason, plus malformed messages."""
-    parsed = parsed_messages(messages)
+    parsed = parsed_messages(messages, dedupe)
     decoded = SV.with_reject_reason(M.decode_parsed(parsed, with_scores=True))
     reasons = decoded.where(F.col("reject_reason").isNotNull()).select(F.col("reject_reason").alias("reason"))
     bad = parsed.where(F.col("reason").isNotNull()).select(F.lit("malformed").alias("reason"))
