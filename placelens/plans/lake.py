@@ -95,9 +95,13 @@ def compact_lake(lake: DataFrame, target: str) -> None:
     """Writes the distinct rows of ``lake`` to the new folder ``target``.
 
     The snapshot goes to a folder of its own, never over the one being read;
-    the file commit makes it appear whole or not at all.
+    the file commit makes it appear whole or not at all.  Rows are sorted by
+    place and time inside each file, so Parquet row-group statistics let later
+    per-place or time-range reads skip most of the snapshot; the distinct step
+    stays hash-partitioned on whole rows, which spreads a hot place's rows over
+    many tasks (range partitioning by place would put them in one).
     """
-    lake.distinct().write.mode("errorifexists").parquet(target)
+    lake.distinct().sortWithinPartitions("place_id", "time").write.mode("errorifexists").parquet(target)
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
