@@ -29,3 +29,10 @@ def test_flagship_pushes_filter_and_prunes_columns(spark, sf_small):
     assert "PushedFilters: [IsNotNull(name), StringContains(name,Olive Tree)]" in plan
     scan = next(line for line in plan.split("\n") if "FileScan parquet" in line)
     assert "geometry" not in scan and "author_url" not in scan
+
+
+def test_payload_parsed_once(spark, sf_small):
+    from placelens.plans import topics as TP
+    for job in (TP.decode_review_messages, TP.decode_enriched_messages, TP.to_search_docs):
+        plan = _plan(job(spark, sf_small))
+        assert plan.count("from_json(ArrayType(StructType(StructField(city") == 1, job.__name__
