@@ -212,7 +212,7 @@ def arrivals_updates(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Running hourly counts of messages, decoded records and malformed messages."""
     parsed = parsed_messages(messages, dedupe)
     per_message = parsed.select(
-        "timestamp", F.coalesce(F.size("parsed"), F.lit(0)).alias("records"),
+        "timestamp", F.when(F.col("parsed").isNull(), F.lit(0)).otherwise(F.size("parsed")).alias("records"),
         F.col("reason").isNotNull().alias("malformed"))
     return per_message.groupBy(F.window("timestamp", "1 hour")).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("records").alias("records"),

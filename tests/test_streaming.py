@@ -83,7 +83,7 @@ def test_stream_aggregates_equal_batch(spark, scale):
 
     parsed = M.with_parsed(M.distinct_messages(raw))
     want = parsed.groupBy(F.window("timestamp", "1 hour")["start"]).agg(
-        F.count(F.lit(1)), F.sum(F.coalesce(F.size("parsed"), F.lit(0))), F.count_if(F.col("reason").isNotNull()))
+        F.count(F.lit(1)), F.sum(F.when(F.col("parsed").isNull(), 0).otherwise(F.size("parsed"))), F.count_if(F.col("reason").isNotNull()))
     assert_same_rows([tuple(r) for r in ST.stream_arrivals_hourly(spark, sf_mid).collect()],
                      [tuple(r) for r in want.collect()])
 
