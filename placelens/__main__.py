@@ -21,6 +21,7 @@ PLAN_MODULES = ("lake", "responses", "catalog", "registry", "topics", "text", "s
 
 
 def jobs() -> dict:
+    """Every job of the plan modules, by name."""
     found = {}
     for m in PLAN_MODULES:
         module = importlib.import_module(f"placelens.plans.{m}")
@@ -34,6 +35,7 @@ def jobs() -> dict:
 
 
 def main(argv=None) -> int:
+    """Runs the command line; returns the exit status."""
     parser = argparse.ArgumentParser(prog="placelens", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

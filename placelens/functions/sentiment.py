@@ -136,6 +136,8 @@ def sentiment_struct(text: Column | str, lexicon: Lexicon) -> Column:
 
 
 def finish_totals(totals: Column) -> Column:
+    """``struct(polarity, subjectivity, hits)`` from summed totals: means over hits, 0.0
+    without hits, NULL for NULL text."""
     n = totals["n"]
 
     def mean(f: str) -> Column:

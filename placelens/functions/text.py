@@ -14,6 +14,7 @@ _BLANK = r"(?U)^\s*$"
 
 
 def col_of(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

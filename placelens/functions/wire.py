@@ -47,6 +47,7 @@ def payload_text(value: Column | str) -> Column:
 
 
 def valid_utf8(value: Column | str) -> Column:
+    """True when the message bytes are valid UTF-8."""
     return F.is_valid_utf8(col_of(value).cast("string"))
 
 
@@ -68,10 +69,12 @@ def parse_payload(payload: Column | str) -> Column:
 
 
 def digits_to_int(s: Column) -> Column:
+    """A digit string as an int; NULL for anything else or on overflow."""
     return F.when(s.rlike(_DIGITS), s.try_cast("int"))
 
 
 def decimal_to_double(s: Column) -> Column:
+    """A decimal number (exponent allowed) as a double; NULL for anything else."""
     return F.when(s.rlike(_DECIMAL), s.try_cast("double"))
 
 
@@ -81,6 +84,7 @@ def wire_types(s: Column) -> Column:
 
 
 def wire_flag(s: Column) -> Column:
+    """``True``/``true`` as true, ``False``/``false`` as false, anything else NULL."""
     return (F.when(s.isin("True", "true"), F.lit(True))
             .when(s.isin("False", "false"), F.lit(False)))
 
@@ -104,6 +108,7 @@ def typed_record(r: Column) -> list[Column]:
 
 
 def digits_to_long(s: Column) -> Column:
+    """A digit string as a long; NULL for anything else or on overflow."""
     return F.when(s.rlike(_DIGITS), s.try_cast("long"))
 
 

@@ -105,10 +105,12 @@ def flatten_records(responses: DataFrame, profile: str) -> DataFrame:
 
 
 def flatten_direct(responses: DataFrame) -> DataFrame:
+    """Records of direct and refresh responses under the direct rules."""
     return flatten(responses, "direct")
 
 
 def flatten_nearby(responses: DataFrame) -> DataFrame:
+    """Records of nearby responses under the nearby rules."""
     return flatten(responses, "nearby")
 
 

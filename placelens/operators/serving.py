@@ -26,6 +26,7 @@ DOC_COLUMNS = (
 
 
 def reject_reason() -> Column:
+    """The first required field that is NULL, in checking order; NULL when all are present."""
     reason = F.lit(None).cast("string")
     for f in reversed(REQUIRED_FIELDS):
         reason = F.when(F.col(f).isNull(), F.lit(f)).otherwise(reason)
@@ -33,6 +34,7 @@ def reject_reason() -> Column:
 
 
 def with_reject_reason(decoded: DataFrame) -> DataFrame:
+    """Adds ``reject_reason`` to decoded enriched records."""
     return decoded.withColumn("reject_reason", reject_reason())
 
 
@@ -63,6 +65,7 @@ def index_int(s: Column) -> Column:
 
 
 def index_float(s: Column) -> Column:
+    """A decimal number (exponent allowed) as a double; NULL otherwise."""
     return F.when(s.rlike(_FLOAT), s.try_cast("double"))
 
 

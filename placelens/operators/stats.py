@@ -16,6 +16,8 @@ def pearson(x: str, y: str) -> Column:
 
 
 def rating_sentiment_correlation(reviews: DataFrame, by=("city",)) -> DataFrame:
+    """Per group: rows with rating and polarity, and the Pearson correlation of rating with
+    polarity and with subjectivity."""
     rated = reviews.where(F.col("rating").isNotNull())
     return rated.groupBy(*by).agg(
         F.count_if(F.col("polarity").isNotNull()).alias("n"),

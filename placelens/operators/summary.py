@@ -43,6 +43,7 @@ def dedup_by_author(reviews: DataFrame, payload=("place_id", "time", "rating", "
 
 
 def summary_measures() -> list[Column]:
+    """Mean rating, mean polarity and the count of rated rows."""
     return [
         F.avg("rating").alias("rating_mean_score"),
         F.avg("polarity").alias("polarity_mean_score"),

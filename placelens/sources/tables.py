@@ -18,6 +18,7 @@ TABLES = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
