@@ -14,7 +14,9 @@ def _plan(df) -> str:
 JOBS = [lake.place_summary, lake.summary_report, lake.place_scoreboard, lake.author_activity,
         text.score_review_text, text.sentiment_rating_disagreement, catalog.nearby_places,
         catalog.resolve_places, catalog.top_nearby, topics.decode_review_messages,
-        topics.duplicate_message_report, responses.new_reviews_per_fetch, registry.tracked_reviews]
+        topics.duplicate_message_report, responses.new_reviews_per_fetch, registry.tracked_reviews,
+        registry.tracked_place_scores, catalog.nearby_sentiment_comparison, lake.place_rating_drift,
+        catalog.nearby_review_rows]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
