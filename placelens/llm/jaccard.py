@@ -6,9 +6,10 @@ what links connect.  Documents with equal sets are one node from the start.
 
 Candidates meet in tiles: sets of like size that agree in one of ``BANDS``
 bands of MinHashes.  A linked pair meets in none with a probability under
-1e-10.  Within a tile each set is first compared with one leader, which joins
-the many copies of one text without comparing them all.  Sets of a tile that
-are still apart are then compared with each other.  Before any exact
+1e-10.  Within a tile each set is first compared with one leader, then with the
+most typical set, which joins the many copies of one text without comparing
+them all.  Sets of a tile that are still apart are then compared with each
+other.  Before any exact
 comparison, hashed bitmaps bound the overlap from above: each bit in which two
 bitmaps differ stands for at least one run that only one set has.
 
@@ -130,6 +131,37 @@ def _matrix(maps: pa.Array) -> np.ndarray:
     return data.reshape(len(maps), _BITMAP_WORDS)
 
 
+def _centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set of a tile with the tile's most typical one, if they are in different
+    groups so far and may link.
+
+    The typical set is the one whose bitmap differs least from the bits that most
+    of the tile's sets have.  Copies that were edited in different places are
+    often alike to the text they stem from only, and this finds it.
+    """
+    for batch in whole_groups(batches):
+        band, sets, n, group = (batch.column(k).to_numpy() for k in ("band", "set", "n", "group"))
+        size = np.floor(np.log(n) / np.log(100 / SIMILAR)).astype(np.int64)
+        order = np.lexsort((sets, size, band))
+        band, sets, n, group, size = band[order], sets[order], n[order], group[order], size[order]
+        maps = _matrix(batch.column("bitmap"))[order]
+        new = np.ones(len(band), bool)
+        new[1:] = (band[1:] != band[:-1]) | (size[1:] != size[:-1])
+        first = np.flatnonzero(new)
+        tile = np.cumsum(new) - 1
+        count = np.diff(np.append(first, len(band)))
+        usual = np.empty((len(first), _BITMAP_WORDS), np.uint64)
+        for k in range(_BITMAP_WORDS):
+            bits = np.unpackbits(np.ascontiguousarray(maps[:, k]).view(np.uint8).reshape(-1, 8), axis=1)
+            most = 2 * np.add.reduceat(bits, first, axis=0, dtype=np.int64) > count[:, None]
+            usual[:, k] = np.packbits(most, axis=1).view(np.uint64)[:, 0]
+        far = np.bitwise_count(maps ^ usual[tile]).sum(axis=1, dtype=np.int64)
+        centre = np.lexsort((far, tile))[first][tile]
+        a = np.flatnonzero(group != group[centre])
+        a = a[_close(n[a], n[centre[a]], maps[a], maps[centre[a]])]
+        yield pa.record_batch({"a": sets[a], "b": sets[centre[a]]})
+
+
 def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of a tile's sets that are in different groups so far and may link."""
     for batch in whole_groups(batches):
@@ -233,15 +265,20 @@ def _labelled(docs: DataFrame, key: str, text: str) -> DataFrame:
     stars = tiles.where("set != leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct()
     links = stored("stars", _verified(stars, members))
     nodes = tiles.select(F.col("set").alias("id")).distinct()
-    groups = stored("groups", connected_components(nodes, links))
-    # Tiles whose sets are all in one group are done.
-    placed = tiles.join(groups.select(F.col("id").alias("set"), F.col("label").alias("group")), "set")
-    split = placed.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h").select("band")
     maps = sketch.where("bitmap is not null").select("set", "bitmap").dropDuplicates(["set"])
-    apart = (placed.join(split, "band", "left_semi").join(maps, "set").select("band", "set", "n", "group", "bitmap")
-             .repartition("band").sortWithinPartitions("band").mapInArrow(_apart, "a long, b long").distinct())
-    more = stored("others", _verified(apart, members))
-    both = connected_components(nodes, links.unionByName(more))
+
+    def unsettled(groups: DataFrame) -> DataFrame:
+        """The rows of tiles whose sets are in several groups so far."""
+        placed = tiles.join(groups.select(F.col("id").alias("set"), F.col("label").alias("group")), "set")
+        split = placed.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h")
+        return (placed.join(split.select("band"), "band", "left_semi").join(maps, "set")
+                .select("band", "set", "n", "group", "bitmap").repartition("band").sortWithinPartitions("band"))
+
+    for name, candidates in (("centres", _centres), ("others", _apart)):
+        groups = stored(f"groups_{name}", connected_components(nodes, links))
+        pairs = unsettled(groups).mapInArrow(candidates, "a long, b long").distinct()
+        links = links.unionByName(stored(name, _verified(pairs, members)))
+    both = connected_components(nodes, links)
     return sketch.join(both.select(F.col("id").alias("set"), "label"), "set", "left").select(
         "key", "mark", "n", F.coalesce("label", "set").alias("group"))
 
