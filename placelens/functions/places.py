@@ -10,7 +10,10 @@ from placelens.functions.text import col_of
 # The five named character references decoded in address HTML, with their text.
 NAMED_ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'"}
 
-_LOCALITY = r'<span class="locality">(.*?)</span>'
+# A span whose class is exactly "locality", whatever its other attributes, with spans inside it.
+_TEXT = r"(?:[^<]|<(?!/?span\b)[^>]*>)"
+_LOCALITY = (r"""<span\b(?=[^>]*\sclass\s*=\s*(?:"locality"|'locality'|locality[\s>]))[^>]*>"""
+             rf"((?:{_TEXT}|<span\b[^>]*>{_TEXT}*+</span>)*+)</span>")
 _TAG = r"<[^>]*>"
 _HTML_PIECES = r"&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[a-zA-Z0-9#]*;?|[^&]+"
 
@@ -46,7 +49,7 @@ def decode_char_refs(text: Column | str) -> Column:
 
 
 def city_from_address_html(html: Column | str) -> Column:
-    """Text of the first ``<span class="locality">`` with inner tags removed and
+    """Text of the first ``span`` of class ``locality`` with inner tags removed and
     character references decoded; ``Unknown`` when absent."""
     h = col_of(html)
     found = h.rlike(_LOCALITY)

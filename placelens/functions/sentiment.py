@@ -21,6 +21,7 @@ joins, for batch jobs whose lexicon is too large for a constant map.
 from __future__ import annotations
 
 import json
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,27 +33,29 @@ from placelens.functions.text import col_of, tokens
 NEGATORS = ("not", "no", "never")
 NEGATION_FACTOR = -0.5
 
-# The lexicon is held in every task as a map literal.  Lookups in a literal
-# map are linear, so the bound keeps both the plan and the per-token cost small.
-MAX_LEXICON_WORDS = 5000
+# The lexicon is held in every task as many small constant maps.  A lookup in one
+# is linear, so words are spread over them by hash.
+_MAPS = 4096
 
 _STRUCT_TYPE = "struct<p:double,s:double,i:double>"
 _ENTRY_TYPE = f"map<string,{_STRUCT_TYPE}>"
 
 
-class LexiconTooLarge(ValueError):
-    """The lexicon exceeds the size held as a constant map; score by joins."""
-
-
 @dataclass(frozen=True)
 class Lexicon:
     """Merged lexicon: word -> (polarity, subjectivity, intensity)."""
 
     entries: dict
 
-    def as_column(self) -> Column:
-        # from_json of a literal is folded to a constant map when the plan is optimised.
-        return F.from_json(F.lit(json.dumps(self.entries, sort_keys=True)), _ENTRY_TYPE)
+    def lookup(self, toks: Column) -> Column:
+        """The entry of each token, NULL for words that the lexicon lacks."""
+        maps: list[dict] = [{} for _ in range(_MAPS)]
+        for word, entry in sorted(self.entries.items()):
+            maps[zlib.crc32(word.encode()) % _MAPS][word] = entry
+        # from_json of a literal is folded to a constant when the plan is optimised.
+        held = F.from_json(F.lit(json.dumps(maps)), f"array<{_ENTRY_TYPE}>")
+        part = lambda t: F.pmod(F.crc32(t.cast("binary")), F.lit(_MAPS)).cast("int")
+        return F.transform(toks, lambda t: F.try_element_at(F.get(held, part(t)), t))
 
 
 def merge_senses(lexicon: DataFrame) -> DataFrame:
@@ -63,13 +66,10 @@ def merge_senses(lexicon: DataFrame) -> DataFrame:
         F.avg("intensity").alias("i"), F.count(F.lit(1)).alias("senses"))
 
 
-def load_lexicon(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> Lexicon:
-    """Merges senses and brings the lexicon to the driver, after checking its size."""
+def load_lexicon(lexicon: DataFrame) -> Lexicon:
+    """Merges senses and brings the lexicon, a word list, to the driver."""
     merged = merge_senses(lexicon.where(F.col("word").isNotNull()))
-    rows = merged.limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        raise LexiconTooLarge(f"lexicon holds more than {max_words} words")
-    return Lexicon({r["word"]: {"p": r["p"], "s": r["s"], "i": r["i"]} for r in rows})
+    return Lexicon({r["word"]: {"p": r["p"], "s": r["s"], "i": r["i"]} for r in merged.collect()})
 
 
 def _is_negator(tok: Column) -> Column:
@@ -87,8 +87,7 @@ def sentiment_totals(toks: Column, lexicon: Lexicon, finish=None) -> Column:
     brought alongside by zipping the arrays with copies shifted by one and two,
     so scoring stays a single linear pass over the text.
     """
-    lex = lexicon.as_column()
-    entries = F.transform(toks, lambda t: F.try_element_at(lex, t))
+    entries = lexicon.lookup(toks)
     zipped = F.arrays_zip(
         entries.alias("e"),
         F.concat(F.array_repeat(F.lit(None).cast(_STRUCT_TYPE), 1), entries).alias("pe"),
@@ -163,40 +162,3 @@ def add_scores(df: DataFrame, lexicon: Lexicon, text_col: str = "text",
 def with_sentiment(df: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
     """Adds ``polarity`` and ``subjectivity`` of ``text_col``, keeping every row."""
     return add_scores(df, lexicon, text_col, ("polarity", "subjectivity"))
-
-
-def scores_by_join(texts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
-    """The same scores as ``add_scores``, for a lexicon of any size (batch only).
-
-    Each text's tokens are exploded with the two tokens before them, hits are
-    found by joining the merged lexicon on the token, the intensifier by
-    joining on the token before, and the per-text sums are grouped back.
-    Spark chooses broadcast or shuffle joins by the lexicon's size.  Returns
-    ``texts`` with polarity, subjectivity and hits added.
-    """
-    merged = merge_senses(lexicon.where(F.col("word").isNotNull()))
-    words = merged.where(F.col("i").isNull()).select(F.col("word").alias("t"), "p", "s")
-    boosts = merged.where(F.col("i").isNotNull()).select(F.col("word").alias("pt"), F.col("i").alias("factor"))
-    distinct = texts.select(text_col).distinct()
-    toks = tokens(F.col(text_col))
-    shifted = F.arrays_zip(
-        toks.alias("t"),
-        F.concat(F.array_repeat(F.lit(None).cast("string"), 1), toks).alias("pt"),
-        F.concat(F.array_repeat(F.lit(None).cast("string"), 2), toks).alias("pt2"))
-    exploded = distinct.where(F.col(text_col).isNotNull()).select(
-        text_col, F.explode(shifted).alias("z")).select(text_col, "z.t", "z.pt", "z.pt2").where(
-        F.col("t").isNotNull())
-    hits = exploded.join(words, "t").join(boosts, "pt", "left")
-    intens = F.col("factor").isNotNull()
-    factor = F.coalesce(F.col("factor"), F.lit(1.0))
-    negated = _is_negator(F.col("pt")) | (intens & _is_negator(F.col("pt2")))
-    p = _clamp(F.col("p") * factor, -1.0, 1.0) * F.when(negated, F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
-    s = _clamp(F.col("s") * factor, 0.0, 1.0)
-    sums = hits.groupBy(text_col).agg(F.sum(p).alias("sp"), F.sum(s).alias("ss"), F.count(F.lit(1)).alias("n"))
-    n = F.coalesce(F.col("n"), F.lit(0))
-    scored = distinct.join(sums, text_col, "left").select(
-        text_col,
-        F.when(F.col(text_col).isNotNull(), F.when(n > 0, F.col("sp") / n).otherwise(F.lit(0.0))).alias("polarity"),
-        F.when(F.col(text_col).isNotNull(), F.when(n > 0, F.col("ss") / n).otherwise(F.lit(0.0))).alias("subjectivity"),
-        F.when(F.col(text_col).isNotNull(), n.cast("int")).alias("hits"))
-    return texts.join(scored, text_col, "left") if texts.columns != [text_col] else scored

@@ -41,3 +41,12 @@ def parse_document_time(value: Column | str) -> Column:
     s = col_of(value)
     millis = F.when(s.rlike(r"^[0-9]{1,15}$"), F.timestamp_millis(s.try_cast("long")))
     return F.coalesce(utc_datetime_text(s), millis)
+
+
+#: Seconds from 1970 that a timestamp can hold, either way.
+_MOST_SECONDS = 9_223_372_036_854
+
+
+def seconds_to_timestamp(seconds: Column) -> Column:
+    """Epoch seconds as a timestamp; NULL where a timestamp can't hold them."""
+    return F.when(seconds.between(-_MOST_SECONDS, _MOST_SECONDS), F.timestamp_seconds(seconds))

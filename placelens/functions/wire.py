@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placelens.functions.text import col_of
+from placelens.functions.time import seconds_to_timestamp
 
 FLAG_COLUMNS = (
     "serves_beer", "serves_breakfast", "serves_brunch", "serves_dinner",
@@ -53,8 +54,13 @@ def valid_utf8(value: Column | str) -> Column:
 
 def parse_json_payload(payload: Column | str) -> Column:
     """Array of wire records; a bare object gives an array of one; NULL when
-    the payload is not JSON of that shape."""
-    return F.from_json(col_of(payload), WIRE_MESSAGE)
+    the payload is not JSON of that shape.
+
+    The reader stops after the first value, so text behind it is looked for
+    separately: a message ends with a bracket.
+    """
+    p = col_of(payload)
+    return F.from_json(F.when(p.rlike(r"[\]}]\s*$"), p), WIRE_MESSAGE, {"allowSingleQuotes": "false"})
 
 
 def objects_only(parsed: Column) -> Column:
@@ -100,7 +106,7 @@ def typed_record(r: Column) -> list[Column]:
     ]
     cols += [wire_flag(r[f]).alias(f) for f in FLAG_COLUMNS]
     cols += [
-        F.timestamp_seconds(digits_to_long(r["time"])).alias("time"),
+        seconds_to_timestamp(digits_to_long(r["time"])).alias("time"),
         r["author_name"].alias("author_name"), r["author_url"].alias("author_url"),
         r["text"].alias("text"), r["rating"].alias("rating"),
     ]

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placelens.functions.time import seconds_to_timestamp
 from placelens.functions import places as P
 from placelens.functions import text as TX
 from placelens.functions.wire import FLAG_COLUMNS
@@ -83,7 +84,7 @@ def _record(profile: str) -> list:
         city.alias("city"), F.col("place_id"), F.col("name"),
         r["types"].alias("types"), r["user_ratings_total"].alias("user_ratings_total"),
         loc["lat"].alias("lat"), loc["lng"].alias("lon"), *flags,
-        F.timestamp_seconds(F.col("time")).alias("time"),
+        seconds_to_timestamp(F.col("time")).alias("time"),
         F.col("author_name"), F.col("author_url"), text.alias("text"), F.col("rating"),
     ]
 

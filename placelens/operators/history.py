@@ -59,7 +59,7 @@ def publication_lag(responses: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("new_reviews"), F.max("lag_hours").alias("max_lag_hours"))
     median = lower_median(lags, "producer", "lag_hours", bucket_width=1.0).withColumnRenamed(
         "lag_hours", "median_lag_hours")
-    return stats.join(median, "producer").select(
+    return stats.join(median, "producer", "left").select(
         "producer", "new_reviews", "median_lag_hours", "max_lag_hours")
 
 

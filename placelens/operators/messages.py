@@ -26,8 +26,13 @@ SCORE_COLUMNS = ("polarity", "subjectivity")
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message; exact copies collapse."""
-    return messages.dropDuplicates(list(MESSAGE_KEY))
+    """One row per message; exact copies collapse.
+
+    Messages without an offset, such as lines of a text folder, have no key to
+    be copies by; each stays.
+    """
+    own = F.when(F.col("offset").isNull(), F.uuid())
+    return messages.withColumn("_own", own).dropDuplicates([*MESSAGE_KEY, "_own"]).drop("_own")
 
 
 def with_parsed(messages: DataFrame) -> DataFrame:

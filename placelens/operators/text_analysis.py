@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelens.functions.sentiment import Lexicon, add_scores, polarity_score, scores_by_join
+from placelens.functions.sentiment import Lexicon, add_scores, polarity_score
 from placelens.functions.text import tokens
 from placelens.operators.ordering import top_k_by_order
 
@@ -19,16 +19,9 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
             .select(*REVIEW_KEY).distinct())
 
 
-def score_texts(reviews: DataFrame, lexicon: Lexicon | DataFrame) -> DataFrame:
-    """Polarity, subjectivity and hits of every distinct non-null text.
-
-    ``lexicon`` is a loaded ``Lexicon`` (scored in one pass per text) or the
-    lexicon table itself, scored by joins for lexicons of any size.
-    """
-    texts = reviews.where(F.col("text").isNotNull()).select("text").distinct()
-    if isinstance(lexicon, Lexicon):
-        return add_scores(texts, lexicon)
-    return scores_by_join(texts, lexicon)
+def score_texts(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Polarity, subjectivity and hits of every distinct non-null text."""
+    return add_scores(reviews.where(F.col("text").isNotNull()).select("text").distinct(), lexicon)
 
 
 def word_scores(lexicon: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from placelens.operators import messages as M
 from placelens.operators import resolve as R
 from placelens.operators import spatial as SP
 from placelens.operators.summary import place_scoreboard
-from placelens.session import work_root
+from placelens.session import run_folder, work_root
 from placelens.sources.tables import read_table
 from placelens.sources.topics import TopicSink, publish
 
@@ -94,15 +96,13 @@ def publish_nearby_reviews(spark: SparkSession, data_dir: str, sink: TopicSink |
                            run_id: str | None = None) -> DataFrame:
     """Publishes the nearby reviews as array-wrapped messages and returns the rows.
 
-    The default run id names the set of ``nearby`` requests answered (their
-    count and largest id), so a run restarted on the same requests publishes
-    nothing twice, and new requests make a new run.
+    Every call is a run of its own.  To restart a stopped one without
+    publishing twice, pass the same ``run_id`` again.
     """
-    if run_id is None:
-        ids = (read_table(spark, data_dir, "chat_requests").where(F.col("command") == "nearby")
-               .agg(F.count(F.lit(1)).alias("n"), F.max("request_id").alias("last")).first())
-        run_id = f"nearby-{ids['n']}-{ids['last']}"
-    rows = nearby_review_rows(spark, data_dir)
+    run_id = run_id or f"nearby-{uuid.uuid4().hex}"
+    at = run_folder(spark, "nearby_reviews")
+    nearby_review_rows(spark, data_dir).write.parquet(at)
+    rows = spark.read.parquet(at)
     if sink is None:
         sink = TopicSink(f"{work_root(spark)}/topics/reviews")
     typed = rows.withColumns({

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.functions import places as P
 from placelens.functions import text as TX
+from placelens.functions.time import seconds_to_timestamp
 from placelens.functions.wire import FLAG_COLUMNS
 from placelens.operators import registry as RG
 from placelens.operators import resolve as R
@@ -57,7 +58,7 @@ def tracked_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews of each current name's place, from its latest successful details response."""
     return _tracked(spark, data_dir).select(
         "place", "place_id", "response_id", "review_index", "author_name",
-        F.timestamp_seconds("epoch_time").alias("time"), "rating", "text")
+        seconds_to_timestamp(F.col("epoch_time")).alias("time"), "rating", "text")
 
 
 def _printed_list(types) -> F.Column:
@@ -84,15 +85,15 @@ def direct_dialect_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_tracked_reviews(spark: SparkSession, data_dir: str, sink: TopicSink | None = None,
                             run_id: str | None = None) -> DataFrame:
     """One refresh pass: republishes the current reviews of every tracked place
-    in the direct dialect, once per ``run_id``, and returns the rows.
+    in the direct dialect and returns the rows.
 
-    The default run id is the current UTC hour, the refresh's schedule: a pass
-    restarted within its hour publishes nothing twice, and the next hour's pass
-    publishes every review again.
+    Every call is a run of its own.  To restart a stopped one without
+    publishing twice, pass the same ``run_id`` again.
     """
-    if run_id is None:
-        run_id = "refresh-" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H")
-    rows = direct_dialect_rows(spark, data_dir)
+    run_id = run_id or f"refresh-{uuid.uuid4().hex}"
+    at = run_folder(spark, "refreshed_reviews")
+    direct_dialect_rows(spark, data_dir).write.parquet(at)
+    rows = spark.read.parquet(at)
     if sink is None:
         sink = TopicSink(f"{work_root(spark)}/topics/reviews")
     body = F.struct(
@@ -120,6 +121,8 @@ def add_tracked_places(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = RG.registry_snapshot(RG.apply_writes(log, writes), log)
     target = run_folder(spark, "registry_snapshots")
     snapshot.write.mode("errorifexists").parquet(target)
+    # Requests that found no place, for another try.
+    resolved.where("not place_exists").write.parquet(run_folder(spark, "unresolved_places"))
     return spark.read.parquet(target).select("place", "place_id", "source")
 
 

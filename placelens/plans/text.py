@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placelens.functions.sentiment import Lexicon, LexiconTooLarge, load_lexicon
+from placelens.functions.sentiment import Lexicon, load_lexicon
 from placelens.operators import text_analysis as TA
 from placelens.sources.tables import read_table
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    """The merged sentiment lexicon of ``data_dir``, size-checked, for scoring."""
+    """The merged sentiment lexicon of ``data_dir``, for scoring."""
     return load_lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
 
 
@@ -19,14 +19,8 @@ def _lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores every distinct lake text; a lexicon above the size bound for a
-    constant map is applied by joins instead."""
-    table = read_table(spark, data_dir, "sentiment_lexicon")
-    try:
-        source = load_lexicon(table)
-    except LexiconTooLarge:
-        source = table
-    return TA.score_texts(_lake(spark, data_dir), source)
+    """Scores every distinct lake text."""
+    return TA.score_texts(_lake(spark, data_dir), lexicon(spark, data_dir))
 
 
 def lexicon_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:

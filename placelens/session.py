@@ -17,12 +17,14 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "placelens",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, no UI."""
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE, no UI.
+
+    The number of shuffle partitions stays as configured unless given.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -30,6 +32,8 @@ def build_session(master: str = "local[*]", app_name: str = "placelens",
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -88,12 +88,14 @@ def place_details_schema() -> T.StructType:
          T.StructField("user_ratings_total", T.IntegerType()), T.StructField("rating", T.DoubleType())]
         + [T.StructField(f, T.BooleanType()) for f in flags]
         + [T.StructField("reviews", T.ArrayType(review))])
-    return T.StructType([T.StructField("status", T.StringType()), T.StructField("result", result)])
+    return T.StructType([
+        T.StructField("response_id", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("producer", T.StringType()), T.StructField("status", T.StringType()), T.StructField("result", result)])
 
 
 def read_place_details(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Landed place-details responses (JSON documents with ``status`` and
-    ``result``), with an explicit schema so nothing is inferred per file."""
+    """Landed place-details responses (JSON documents with ``status``,
+    ``result`` and what the fetch added: ``response_id``, ``fetched_at`` and ``producer``), with an explicit schema so nothing is inferred per file."""
     reader = spark.readStream if streaming else spark.read
     return reader.schema(place_details_schema()).json(path)
 

@@ -8,6 +8,7 @@ and a run that finds its folder already committed publishes nothing again.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -35,7 +36,9 @@ def publish(messages: DataFrame, sink: TopicSink, run_id: str) -> str | None:
     """Publishes the ``value`` column of ``messages`` once for ``run_id``.
 
     Returns the folder written, or None when the run had already published
-    (folder topics) or the sink is Kafka.
+    (folder topics) or the sink is Kafka.  A folder appears in one step, once
+    all its files are written: readers see a run whole or not at all, and one
+    that stopped half way leaves nothing to repeat.
     """
     values = messages.select("value")
     if sink.format == "kafka":
@@ -44,7 +47,13 @@ def publish(messages: DataFrame, sink: TopicSink, run_id: str) -> str | None:
     target = f"{sink.path.rstrip('/')}/run={run_id}"
     if committed(messages.sparkSession, target):
         return None
-    values.write.mode("append").text(target)
+    staged = f"{sink.path.rstrip('/')}/_staged-{uuid.uuid4().hex}"
+    values.write.text(staged)
+    jvm = messages.sparkSession.sparkContext._jvm
+    source, final = jvm.org.apache.hadoop.fs.Path(staged), jvm.org.apache.hadoop.fs.Path(target)
+    fs = source.getFileSystem(messages.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(final) or not fs.rename(source, final):
+        raise RuntimeError(f"cannot publish to {target}: the folder is in the way")
     return target
 
 

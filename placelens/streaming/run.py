@@ -36,9 +36,9 @@ def enrich(spark: SparkSession, source: TopicSource, lexicon_path: str, out_root
 
 
 def serve(spark: SparkSession, source: TopicSource, out_root: str, interval: str | None = None,
-          max_per_trigger: int | None = 100) -> list[StreamingQuery]:
+          max_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Turn the enriched topic into search documents, from the earliest offset
-    on first start, in bounded micro-batches."""
+    on first start.  ``max_per_trigger`` bounds each micro-batch."""
     messages = read_topic(spark, source, streaming=True, starting_offsets="earliest"
                           if source.format == "kafka" else None, max_per_trigger=max_per_trigger)
     return J.start_serve(messages, _run(out_root, interval), dedupe=_has_copies(source))

@@ -48,11 +48,12 @@ def test_scores_match_python_scorer(spark, scale):
         assert r["subjectivity"] == pytest.approx(s, abs=1e-12)
 
 
-def test_lexicon_is_size_checked(spark):
-    df = spark.createDataFrame([(f"w{i}", 0.1, 0.1, None) for i in range(20)],
-                               "word string, polarity double, subjectivity double, intensity double")
-    with pytest.raises(ValueError):
-        load_lexicon(df, max_words=10)
+def test_large_lexicon_scores_like_its_words(spark):
+    words = [(f"word{i}", float(i % 3 - 1), 0.5, None) for i in range(50_000)]  # made up
+    lex = load_lexicon(spark.createDataFrame(words, "word string, polarity double, subjectivity double, intensity double"))
+    texts = spark.createDataFrame([("word2 word49999 other",), ("none",)], "text string")
+    got = {r["text"]: (r["polarity"], r["hits"]) for r in add_scores(texts, lex).collect()}
+    assert got == {"word2 word49999 other": (0.5, 2), "none": (0.0, 0)}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -101,22 +102,3 @@ def test_frequent_words_match_python(spark, scale):
         expected += [(rating, i + 1, t, -c) for i, (c, t) in enumerate(ranked)]
     got = [tuple(r) for r in T.frequent_words_by_rating(spark, sf_mid).collect()]
     assert sorted(got) == sorted(expected)
-
-
-def test_join_scorer_equals_map_scorer(spark, sf_mid):
-    from placelens.functions.sentiment import scores_by_join
-    from placelens.operators.text_analysis import score_texts
-    lake = read_table(spark, sf_mid, "review_lake")
-    table = read_table(spark, sf_mid, "sentiment_lexicon")
-    by_map = [tuple(r) for r in score_texts(lake, load_lexicon(table)).collect()]
-    by_join = [tuple(r) for r in score_texts(lake, table).collect()]
-    from tests.compare import assert_same_rows
-    assert_same_rows(by_join, by_map, places=12)
-    cases = spark.createDataFrame([(t,) for t, _, _ in CASES] + [(None,)], "text string")
-    small = spark.createDataFrame(
-        [("good", 0.5, 0.5, None), ("great", 0.875, 0.75, None), ("bad", -0.5, 0.75, None),
-         ("terrible", -1.0, 1.0, None), ("very", 0.0, 0.0, 1.5)],
-        "word string, polarity double, subjectivity double, intensity double")
-    got = {r["text"]: (r["polarity"], r["subjectivity"]) for r in scores_by_join(cases, small).collect()}
-    for t, p, s in CASES:
-        assert got[t] == pytest.approx((p, s)), t

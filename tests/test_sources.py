@@ -15,11 +15,8 @@ def test_landed_json_responses_flatten_like_the_table(spark, sf_mid, scratch):
     landed = os.path.join(scratch, "landed")
     table.select("response_id", "producer", "fetched_at", "status", "result").write.json(landed)
     back = read_place_details(spark, landed)
-    ids = table.select("response_id", "producer", "fetched_at")
-    rebuilt = spark.read.json(landed, schema="response_id long, producer string, fetched_at timestamp").join(
-        ids, ["response_id", "producer", "fetched_at"])
-    assert rebuilt.count() == table.count()
-    assert FL.successful(back).count() == FL.successful(table).count()
+    for flatten in (FL.flatten_direct, FL.flatten_nearby):
+        assert flatten(back).exceptAll(flatten(table)).count() == flatten(table).exceptAll(flatten(back)).count() == 0
 
 
 def test_topic_dump_as_batch_and_stream(spark, sf_mid):
