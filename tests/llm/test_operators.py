@@ -192,8 +192,13 @@ def test_many_copies_with_different_edits_form_one_group(spark):
     assert Counter(tuple(r) for r in got.collect()) == brute_components(rows)
 
 
+def runs_of(text):
+    words = split(text)
+    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
 def jaccard_of(a, b):
-    x, y = ({tuple(split(t)[i:i + 5]) for i in range(max(1, len(split(t)) - 4))} if split(t) else set() for t in (a, b))
+    x, y = runs_of(a), runs_of(b)
     return len(x & y) / len(x | y) if x | y else 1.0
 
 
