@@ -22,6 +22,9 @@ from placelens.session import work_root
 
 EARTH_RADIUS_M = 6371008.8
 
+#: Anchors of one cube that a task compares with their surroundings.
+ANCHORS_PER_SLICE = 512
+
 
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance in metres between two points given in degrees."""
@@ -57,13 +60,24 @@ def radius_pairs(anchors: DataFrame, targets: DataFrame, radius_m: float = 1500.
     """All (anchor_id, place_id, distance_m) with distance at most ``radius_m``.
 
     Both inputs are (id, lat, lng).  Targets are copied to neighbouring cubes.
+    The anchors of a crowded cube are dealt over slices, each of which meets all
+    of the cube's targets, so that no task builds all pairs of a city centre.
     """
     a = anchors.select(F.col("id").alias("anchor_id"), F.col("lat").alias("alat"), F.col("lng").alias("alng"),
                        _cube(F.col("lat"), F.col("lng"), radius_m).alias("cube"))
     t = targets.select(F.col("id").alias("place_id"), "lat", "lng",
                        F.explode(_around(_cube(F.col("lat"), F.col("lng"), radius_m))).alias("cube"))
     d = haversine_m(F.col("alat"), F.col("alng"), F.col("lat"), F.col("lng"))
-    return (a.join(t, "cube").withColumn("distance_m", d).where(F.col("distance_m") <= radius_m)
+    slices = F.ceil(F.count(F.lit(1)) / ANCHORS_PER_SLICE).cast("int")
+    crowded = a.groupBy("cube").agg(slices.alias("slices")).where("slices > 1")
+    a = a.join(crowded, "cube", "left").withColumn(
+        "slice", F.pmod(F.xxhash64("anchor_id"), F.coalesce("slices", F.lit(1))).cast("int")).drop("slices")
+    t = t.join(crowded, "cube", "left").withColumn(
+        "slice", F.explode(F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1))).drop("slices")
+    # A fixed number of partitions: adaptive execution would merge slices, which are
+    # small in bytes however many pairs they make.
+    a = a.repartition(int(a.sparkSession.conf.get("spark.sql.shuffle.partitions")), "cube", "slice")
+    return (a.join(t, ["cube", "slice"]).withColumn("distance_m", d).where(F.col("distance_m") <= radius_m)
             .select("anchor_id", "place_id", "distance_m"))
 
 

@@ -24,7 +24,8 @@ from placelens.functions.sentiment import Lexicon, with_sentiment
 from placelens.functions.wire import FLAG_COLUMNS
 from placelens.operators import messages as M
 from placelens.operators import serving as SV
-from placelens.streaming.sinks import start_changelog, start_fan_out, start_files
+from placelens.sources.topics import TopicSink
+from placelens.streaming.sinks import Output, start_changelog, start_fan_out, start_files, start_topic
 
 ENRICHED_COLUMNS = (*M.DECODED_COLUMNS, "polarity", "subjectivity")
 
@@ -52,6 +53,9 @@ class StreamRun:
         return start_files(df, fmt, self.out(name), self.checkpoint(name), self.query_name(name),
                            self.available_now, self.interval)
 
+    def topic(self, df: DataFrame, sink: TopicSink, name: str) -> StreamingQuery:
+        return start_topic(df, sink, self.checkpoint(name), self.query_name(name), self.available_now, self.interval)
+
     def changelog(self, agg: DataFrame, name: str) -> StreamingQuery:
         return start_changelog(agg, self.out(name), self.checkpoint(name), self.query_name(name),
                                self.available_now, self.interval)
@@ -82,10 +86,11 @@ def enriched_payload(records: DataFrame) -> DataFrame:
 
 
 def start_enrich(messages: DataFrame, lexicon: Lexicon, run: StreamRun,
-                 dedupe: bool = True) -> list[StreamingQuery]:
+                 dedupe: bool = True, topic: TopicSink | None = None) -> list[StreamingQuery]:
     """Decode and score the raw topic; append to the lake (Parquet), the
-    enriched topic (bare JSON objects, one per line) and the quarantine
-    (Parquet, with the raw payload and reason).
+    enriched topic (bare JSON objects, one per message) and the quarantine
+    (Parquet, with the raw payload and reason).  The enriched topic is a text
+    folder beside the lake unless ``topic`` names another, such as a Kafka topic.
 
     Each sink is its own query with its own checkpoint and file-sink commit
     log.  The enriched topic is fed from the lake's committed files, so every
@@ -101,8 +106,8 @@ def start_enrich(messages: DataFrame, lexicon: Lexicon, run: StreamRun,
     spark = messages.sparkSession
     _await_first_commit(spark, lake, run.out("lake"), run.available_now)
     committed = spark.readStream.schema(records.schema).parquet(run.out("lake"))
-    topic = run.files(enriched_payload(committed), "text", "enriched_topic")
-    return [lake, quarantine, topic]
+    sink = topic or TopicSink(run.out("enriched_topic"))
+    return [lake, quarantine, run.topic(enriched_payload(committed), sink, "enriched_topic")]
 
 
 def _await_first_commit(spark: SparkSession, query: StreamingQuery, path: str, until_done: bool) -> None:
@@ -116,9 +121,10 @@ def _await_first_commit(spark: SparkSession, query: StreamingQuery, path: str, u
         if query.exception() is not None:
             raise query.exception()
     else:
-        log = jvm.org.apache.hadoop.fs.Path(f"{path}/_spark_metadata/0")
+        # Any entry will do: long runs merge the first ones and delete them.
+        log = jvm.org.apache.hadoop.fs.Path(f"{path}/_spark_metadata/[0-9]*")
         fs = log.getFileSystem(conf)
-        while not fs.exists(log):
+        while not fs.globStatus(log):
             if query.awaitTermination(5):
                 if query.exception() is not None:
                     raise query.exception()
@@ -127,9 +133,15 @@ def _await_first_commit(spark: SparkSession, query: StreamingQuery, path: str, u
     folder.getFileSystem(conf).mkdirs(folder)
 
 
-def start_serve(messages: DataFrame, run: StreamRun, dedupe: bool = True) -> list[StreamingQuery]:
+def start_serve(messages: DataFrame, run: StreamRun, dedupe: bool = True, index_format: str | None = None,
+                index_options: dict | None = None) -> list[StreamingQuery]:
     """Turn the enriched topic into search documents (JSON lines, the record
-    under ``data``), keeping rejected records and malformed messages aside."""
+    under ``data``), keeping rejected records and malformed messages aside.
+
+    With ``index_format`` the documents also go to a search index through that
+    connector.  Their column ``id`` is the same when a batch is sent again;
+    equal records of a topic without offsets share one.
+    """
     parsed = parsed_messages(messages, dedupe)
     decoded = (SV.with_reject_reason(M.decode_parsed(parsed, with_scores=True))
                .withColumn("kind", F.lit("record")))
@@ -140,13 +152,19 @@ def start_serve(messages: DataFrame, run: StreamRun, dedupe: bool = True) -> lis
     def rec(b: DataFrame) -> DataFrame:
         return b.where(F.col("kind") == "record").drop("kind", "timestamp", "value", "reason")
 
+    def documents(b: DataFrame) -> DataFrame:
+        return SV.nest_documents(SV.to_search_docs(rec(b)), keys=("partition", "offset", "item"))
+
     outputs = {
-        "documents": ("json", lambda b: SV.nest_documents(
-            SV.to_search_docs(rec(b)), keys=("partition", "offset", "item"))),
-        "rejects": ("parquet", lambda b: rec(b).where(F.col("reject_reason").isNotNull())),
-        "malformed": ("parquet", lambda b: b.where(F.col("kind") == "malformed").select(
+        "documents": Output("json", documents),
+        "rejects": Output("parquet", lambda b: rec(b).where(F.col("reject_reason").isNotNull())),
+        "malformed": Output("parquet", lambda b: b.where(F.col("kind") == "malformed").select(
             "partition", "offset", "timestamp", "value", "reason")),
     }
+    if index_format:
+        document_id = F.sha2(F.to_json(F.struct("partition", "offset", "item", "data")), 256)
+        outputs["index"] = Output(index_format, lambda b: documents(b).select(document_id.alias("id"), "data"),
+                                  index_options or {})
     return [run.fan_out(rows, outputs, "serve")]
 
 

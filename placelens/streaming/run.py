@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from placelens.functions.sentiment import load_lexicon
-from placelens.sources.topics import TopicSource, read_topic
+from placelens.sources.topics import TopicSink, TopicSource, read_topic
 from placelens.streaming import jobs as J
 
 
@@ -27,21 +27,23 @@ def _run(out_root: str, interval: str | None) -> J.StreamRun:
 
 
 def enrich(spark: SparkSession, source: TopicSource, lexicon_path: str, out_root: str,
-           interval: str | None = None, max_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Decode and score the raw topic into the lake, the enriched topic and the
-    quarantine.  ``interval=None`` processes what is there now and stops."""
+           interval: str | None = None, max_per_trigger: int | None = None,
+           topic: TopicSink | None = None) -> list[StreamingQuery]:
+    """Decode and score the raw topic into the lake, the enriched topic (by
+    default a folder under ``out_root``) and the quarantine.  ``interval=None`` processes what is there now and stops."""
     lexicon = load_lexicon(spark.read.parquet(lexicon_path))
     messages = read_topic(spark, source, streaming=True, max_per_trigger=max_per_trigger)
-    return J.start_enrich(messages, lexicon, _run(out_root, interval), dedupe=_has_copies(source))
+    return J.start_enrich(messages, lexicon, _run(out_root, interval), dedupe=_has_copies(source), topic=topic)
 
 
 def serve(spark: SparkSession, source: TopicSource, out_root: str, interval: str | None = None,
-          max_per_trigger: int | None = None) -> list[StreamingQuery]:
+          max_per_trigger: int | None = None, index_format: str | None = None,
+          index_options: dict | None = None) -> list[StreamingQuery]:
     """Turn the enriched topic into search documents, from the earliest offset
-    on first start.  ``max_per_trigger`` bounds each micro-batch."""
+    on first start, and send them to a search index if ``index_format`` names its connector.  ``max_per_trigger`` bounds each micro-batch."""
     messages = read_topic(spark, source, streaming=True, starting_offsets="earliest"
                           if source.format == "kafka" else None, max_per_trigger=max_per_trigger)
-    return J.start_serve(messages, _run(out_root, interval), dedupe=_has_copies(source))
+    return J.start_serve(messages, _run(out_root, interval), _has_copies(source), index_format, index_options)
 
 
 def _has_copies(source: TopicSource) -> bool:

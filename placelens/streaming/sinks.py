@@ -11,13 +11,14 @@ its row from the latest batch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from placelens.operators.ordering import first_by_order
-from placelens.sources.topics import committed
+from placelens.sources.topics import TopicSink, committed
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -34,6 +35,17 @@ def start_files(df: DataFrame, fmt: str, path: str, checkpoint: str, name: str,
     return _trigger(w, available_now, interval).start()
 
 
+def start_topic(df: DataFrame, sink: TopicSink, checkpoint: str, name: str,
+                available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Appends the ``value`` column of a stream to a topic: a text folder, or a
+    connector such as ``kafka``, which may receive a stopped batch again."""
+    if sink.format == "text":
+        return start_files(df, "text", sink.path, checkpoint, name, available_now, interval)
+    w = (df.writeStream.format(sink.format).options(**sink.options).outputMode("append")
+         .option("checkpointLocation", checkpoint).queryName(name))
+    return _trigger(w, available_now, interval).start()
+
+
 def start_changelog(agg: DataFrame, path: str, checkpoint: str, name: str,
                     available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Runs an aggregation in update mode, writing each batch's updated rows to
@@ -48,23 +60,38 @@ def start_changelog(agg: DataFrame, path: str, checkpoint: str, name: str,
     return _trigger(w, available_now, interval).start()
 
 
-def start_fan_out(df: DataFrame, outputs: dict, root: str, checkpoint: str, name: str,
+@dataclass(frozen=True)
+class Output:
+    """One sink of a fan-out: ``shape`` turns a micro-batch into its rows.
+
+    Without ``options`` the rows go to a folder of ``format`` files.  With them
+    they go through a connector that keeps its own store, such as a search
+    index; it should write by document id, as a batch run again is sent again.
+    """
+
+    format: str
+    shape: Callable[[DataFrame], DataFrame]
+    options: dict | None = None
+
+
+def start_fan_out(df: DataFrame, outputs: dict[str, Output], root: str, checkpoint: str, name: str,
                   available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """One streaming query whose every micro-batch is written to several sinks.
 
-    ``outputs`` maps a sink name to ``(format, shape)``, where ``shape`` turns
-    the batch into that sink's rows.  The batch is read and decoded once and
-    held for the writes; each sink's rows for a batch go to
+    The batch is read and decoded once and held for the writes; each folder
+    sink's rows for a batch go to
     ``root/<sink>/batch=<id>``, skipped when already committed, so a batch run
     again after a failure completes the sinks it missed and repeats none.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for sink, (fmt, shape) in outputs.items():
+            for sink, out in outputs.items():
                 target = f"{root}/{sink}/batch={batch_id}"
-                if not committed(batch.sparkSession, target):
-                    shape(batch).write.mode("append").format(fmt).save(target)
+                if out.options is not None:
+                    out.shape(batch).write.mode("append").format(out.format).options(**out.options).save()
+                elif not committed(batch.sparkSession, target):
+                    out.shape(batch).write.mode("append").format(out.format).save(target)
         finally:
             batch.unpersist()
 

@@ -125,6 +125,21 @@ def test_grid_join_dense_random_points(spark):
     assert got == want
 
 
+def test_crowded_cube_is_spread_over_tasks(spark):
+    n = 1500
+    # Places within about 300 m of each other, made up for the test.
+    df = spark.range(n).select(F.concat(F.lit("p"), "id").alias("id"), (F.lit(10.001) + F.col("id") % 40 * 5e-5).alias("lat"),
+                               (F.lit(20.001) + F.floor(F.col("id") / 40) * 5e-5).alias("lng"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = SP.radius_pairs(df, df, 1500.0).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(r["count"] for r in tasks) == n * n
+    assert len(tasks) > 1
+
+
 def test_top_nearby_and_competition(spark, sf_mid):
     pairs = [tuple(r) for r in C.nearby_places(spark, sf_mid).collect()]
     by_anchor = {}

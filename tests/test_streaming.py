@@ -15,6 +15,7 @@ from placelens.plans import streams as ST
 from placelens.plans import text as TX
 from placelens.plans import topics as TP
 from placelens.sources.tables import read_table
+from placelens.sources.topics import TopicSink
 from placelens.streaming import jobs as J
 from placelens.streaming.sinks import await_all, read_changelog
 from tests.compare import assert_same_rows
@@ -220,3 +221,34 @@ def test_enriched_topic_feeds_serving(spark, sf_mid, scratch):
     lake = spark.read.parquet(os.path.join(enriched, "lake"))
     servable = lake.where(" AND ".join(f"{c} IS NOT NULL" for c in SV.REQUIRED_FIELDS))
     assert J.read_documents(spark, os.path.join(served, "documents")).count() == servable.count()
+
+
+def test_enriched_topic_waits_for_any_log_entry(spark, scratch):
+    """A long run merges the sink log's first entries and deletes them."""
+    class Running:
+        def awaitTermination(self, seconds=None):
+            raise AssertionError("waits although the lake has a commit")
+
+    log = os.path.join(scratch, "lake", "_spark_metadata")
+    os.makedirs(log)
+    open(os.path.join(log, "19.compact"), "w").close()
+    J._await_first_commit(spark, Running(), os.path.join(scratch, "lake"), until_done=False)
+
+
+def test_outputs_through_connectors(spark, sf_small, scratch):
+    """File formats with a path option stand in for a live topic and an index."""
+    raw = read_table(spark, sf_small, "review_messages")
+    enriched = read_table(spark, sf_small, "enriched_messages")
+    raw.write.parquet(os.path.join(scratch, "raw"))
+    enriched.write.parquet(os.path.join(scratch, "enriched"))
+    sink, index = os.path.join(scratch, "live"), os.path.join(scratch, "index")
+    run = J.StreamRun(os.path.join(scratch, "a"))
+    await_all(J.start_enrich(_stream(spark, raw.schema, os.path.join(scratch, "raw")), TX.lexicon(spark, sf_small), run,
+                             topic=TopicSink("", "json", {"path": sink})))
+    assert spark.read.json(sink).count() == spark.read.parquet(run.out("lake")).count() > 0
+    run = J.StreamRun(os.path.join(scratch, "b"))
+    await_all(J.start_serve(_stream(spark, enriched.schema, os.path.join(scratch, "enriched")), run,
+                            index_format="parquet", index_options={"path": index}))
+    documents = spark.read.parquet(index)
+    assert documents.select("id").distinct().count() == documents.count() > 0
+    assert documents.count() == J.read_documents(spark, run.out("documents")).count()
