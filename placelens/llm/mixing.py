@@ -129,15 +129,19 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
 
 
 def _closer(taken: DataFrame) -> DataFrame:
-    """Changes one document of each source by one copy if that brings it nearer its target."""
+    """Changes one document of each source by one copy if that brings it nearer its target.
+
+    Both broadcast sides have one row per source, as the table of targets that the
+    driver holds; joined by a shuffle, a large source would be one task.
+    """
     gap = taken.groupBy("s").agg((F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("gap"))
     can = F.when(F.col("gap") > 0, F.col("copies") < MOST).otherwise(F.col("copies") > 0)
-    choice = (taken.join(gap, "s").where(can & (F.col("size") > 0) & (F.col("size") < 2 * F.abs("gap")))
+    choice = (taken.join(F.broadcast(gap), "s").where(can & (F.col("size") > 0) & (F.col("size") < 2 * F.abs("gap")))
               .groupBy("s").agg(F.min(F.struct(F.abs(F.abs("gap") - F.col("size")).alias("left"), "key", "mark",
                                                F.signum("gap").cast("int").alias("by"))).alias("c"))
               .select(F.col("s").alias("s2"), F.col("c.key").alias("k2"), F.col("c.mark").alias("m2"), "c.by"))
     same = (F.col("s") == F.col("s2")) & F.col("key").eqNullSafe(F.col("k2")) & (F.col("mark") == F.col("m2"))
-    return taken.join(choice, same, "left").withColumn(
+    return taken.join(F.broadcast(choice), same, "left").withColumn(
         "copies", F.greatest(F.lit(0), F.least(F.lit(MOST), F.col("copies") + F.coalesce("by", F.lit(0))))).drop("s2", "k2", "m2", "by")
 
 
