@@ -17,7 +17,7 @@ import importlib
 import inspect
 import sys
 
-PLAN_MODULES = ("lake", "responses", "catalog", "registry", "topics", "text", "streams")
+PLAN_MODULES = ("lake", "responses", "catalog", "registry", "topics", "text", "streams", "upkeep", "onboarding")
 
 
 def jobs() -> dict:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from placelens.functions.places import primary_type
 from placelens.functions.time import parse_document_time
 from placelens.functions.wire import FLAG_COLUMNS
+from placelens.operators.ordering import first_by_order
 
 # Checked in this order; the first NULL one is the reject reason.
 REQUIRED_FIELDS = ("lat", "lon", "rating", "polarity", "subjectivity", "types", "user_ratings_total")
@@ -44,10 +45,26 @@ def to_search_docs(decoded: DataFrame) -> DataFrame:
     return ok.withColumn("primary_type", primary_type("types")).select(*DOC_COLUMNS)
 
 
+def latest_documents(decoded: DataFrame) -> DataFrame:
+    """One document per review (place, author and time, NULLs equal): its latest
+    record by broker time, then by place in the topic.
+
+    ``decoded`` carries the broker ``timestamp``.  ``doc_id`` is a digest of the
+    review's identity alone, so loading an index again overwrites.
+    """
+    identity = ["place_id", "author_name", "time"]
+    docs = decoded.where(reject_reason().isNull()).withColumn("primary_type", primary_type("types"))
+    order = [(F.unix_micros("timestamp"), False), ("partition", False), ("offset", False), ("item", False)]
+    columns = [c for c in DOC_COLUMNS if c not in ("partition", "offset", "item")]
+    last = first_by_order(docs, identity, order, [c for c in columns if c not in identity])
+    named = F.to_json(F.struct("place_id", "author_name", F.unix_micros("time").alias("time")))
+    return last.select(F.sha2(named, 256).alias("doc_id"), *columns)
+
+
 def nest_documents(docs: DataFrame, keys=()) -> DataFrame:
     """Documents as the index stores them: every field under ``data``, with the
     point at ``data.geometry.location``; ``keys`` stay outside as provenance."""
-    fields = [F.col(c) for c in DOC_COLUMNS if c not in (*keys, "lat", "lon")]
+    fields = [F.col(c) for c in DOC_COLUMNS if c in docs.columns and c not in (*keys, "lat", "lon")]
     point = F.struct(F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon")).alias("location"))
     return docs.select(*keys, F.struct(*fields, point.alias("geometry")).alias("data"))
 

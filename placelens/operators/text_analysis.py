@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from placelens.functions.sentiment import Lexicon, add_scores, polarity_score
 from placelens.functions.text import tokens
 from placelens.operators.ordering import top_k_by_order
+from placelens.session import run_folder
 
 REVIEW_KEY = ("place_id", "author_name", "time", "rating", "text")
 
@@ -68,6 +69,26 @@ def frequent_words(reviews: DataFrame, k: int = 10) -> DataFrame:
     return top.select("rating", F.col("rank").cast("int").alias("rank"), "token", "reviews")
 
 
+def keywords(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """Per place, the ``k`` tokens with the highest score: the place's reviews that
+    hold the token, times the logarithm of how rare the token is among places.
+
+    A review sent again counts once.  Tokens of every place are left out.
+    """
+    spark, at = reviews.sparkSession, run_folder(reviews.sparkSession, "place_tokens")
+    rows = (reviews.where(F.col("text").isNotNull() & (F.col("text") != "NA"))
+            .select("place_id", "author_name", "time", "text").distinct())
+    (rows.select("place_id", F.explode(F.array_distinct(tokens("text"))).alias("token"))
+     .groupBy("place_id", "token").agg(F.count(F.lit(1)).alias("reviews")).write.parquet(at))
+    held = spark.read.parquet(at)
+    places = held.select("place_id").distinct().count()
+    rarity = (held.groupBy("token").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") < places)
+              .select("token", F.ln(F.lit(float(places)) / F.col("d")).alias("rarity")))
+    scored = held.join(rarity, "token").withColumn("score", F.col("reviews") * F.col("rarity"))
+    top = top_k_by_order(scored, ["place_id"], [F.desc(F.round("score", 6)), F.asc("token")], k)
+    return top.select("place_id", F.col("rank").cast("int").alias("rank"), "token", "reviews", "score")
+
+
 def rating_from_text(reviews: DataFrame, cutoff: str = "2023-01-01 00:00:00",
                      num_features: int = 1 << 14) -> DataFrame:
     """Trains on reviews written before ``cutoff`` (UTC) to tell 4-5 star reviews

@@ -14,6 +14,7 @@ from placelens.operators import history as H
 from placelens.operators import messages as M
 from placelens.operators import resolve as R
 from placelens.operators import spatial as SP
+from placelens.operators.ordering import top_k_by_order
 from placelens.operators.summary import place_scoreboard
 from placelens.session import run_folder, work_root
 from placelens.sources.tables import read_table
@@ -118,3 +119,22 @@ def nearby_sentiment_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     places = _places(spark, data_dir)
     scores = place_scoreboard(read_table(spark, data_dir, "review_lake"))
     return SP.sentiment_comparison(places, SP.nearby_places(places, RADIUS_M), scores)
+
+
+def nearby_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Answers every ``nearby`` request with the ``k`` best-rated restaurants within
+    1,500 m of the place asked for.
+
+    Each place asked for is answered once, however many requests name it.
+    """
+    places = _places(spark, data_dir)
+    asked = (R.resolve_requests(read_table(spark, data_dir, "chat_requests"), places, ("nearby",))
+             .where("place_exists").select("request_id", F.col("place_id").alias("anchor_id")))
+    anchors = SP.points(places.join(asked.select(F.col("anchor_id").alias("place_id")).distinct(), "place_id"))
+    rated = (place_scoreboard(read_table(spark, data_dir, "review_lake")).where("rating_mean_score is not null")
+             .select("place_id", "rating_mean_score", "polarity_mean_score", "reviews_count"))
+    pairs = SP.nearby_places(places, RADIUS_M, anchors=anchors).where("anchor_id != place_id").join(rated, "place_id")
+    best = top_k_by_order(pairs, ["anchor_id"], [F.desc("rating_mean_score"), F.desc("reviews_count"), F.asc("place_id")], k)
+    return asked.join(best, "anchor_id").join(places.select("place_id", "name"), "place_id").select(
+        "request_id", F.col("rank").cast("int").alias("rank"), "place_id", "name", "distance_m",
+        "rating_mean_score", "polarity_mean_score", "reviews_count")

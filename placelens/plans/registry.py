@@ -61,6 +61,27 @@ def tracked_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         seconds_to_timestamp(F.col("epoch_time")).alias("time"), "rating", "text")
 
 
+def _printed_total(total) -> F.Column:
+    return F.when(total.isNull() | (total == 0), F.lit("False")).otherwise(total.cast("string"))
+
+
+def printed_direct(records: DataFrame) -> DataFrame:
+    """Typed review records printed as the direct producer prints them."""
+    return records.withColumns({
+        "types": _printed_list(F.col("types")), "user_ratings_total": _printed_total(F.col("user_ratings_total")),
+        **{f: F.when(F.col(f), F.lit("True")).otherwise(F.lit("False")) for f in FLAG_COLUMNS},
+        "time": F.unix_seconds("time")})
+
+
+def direct_messages(printed: DataFrame) -> DataFrame:
+    """One array-wrapped JSON message per printed record."""
+    body = F.struct(
+        "city", "place_id", "name", "types", "user_ratings_total",
+        F.struct(F.struct("lat", "lon").alias("location")).alias("geometry"),
+        *FLAG_COLUMNS, "time", "author_name", "author_url", "text", "rating")
+    return printed.select(F.to_json(F.array(body)).alias("value"))
+
+
 def _printed_list(types) -> F.Column:
     return F.when(F.size(types) > 0, F.concat(F.lit("['"), F.array_join(types, "', '"), F.lit("']"))).otherwise(
         F.lit("False"))
@@ -74,8 +95,7 @@ def direct_dialect_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "place", "place_id", "review_index",
         P.city_from_components(r["address_components"]).alias("city"), r["name"].alias("name"),
         _printed_list(r["types"]).alias("types"),
-        F.when(total.isNull() | (total == 0), F.lit("False")).otherwise(total.cast("string")).alias(
-            "user_ratings_total"),
+        _printed_total(total).alias("user_ratings_total"),
         r["geometry"]["location"]["lat"].alias("lat"), r["geometry"]["location"]["lng"].alias("lon"),
         *[F.when(r[f], F.lit("True")).otherwise(F.lit("False")).alias(f) for f in FLAG_COLUMNS],
         F.col("epoch_time").alias("time"), "author_name", "author_url",
@@ -96,11 +116,7 @@ def refresh_tracked_reviews(spark: SparkSession, data_dir: str, sink: TopicSink
     rows = spark.read.parquet(at)
     if sink is None:
         sink = TopicSink(f"{work_root(spark)}/topics/reviews")
-    body = F.struct(
-        "city", "place_id", "name", "types", "user_ratings_total",
-        F.struct(F.struct("lat", "lon").alias("location")).alias("geometry"),
-        *FLAG_COLUMNS, "time", "author_name", "author_url", "text", "rating")
-    publish(rows.select(F.to_json(F.array(body)).alias("value")), sink, run_id)
+    publish(direct_messages(rows), sink, run_id)
     return rows
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placelens.functions.sentiment import Lexicon, load_lexicon
 from placelens.operators import text_analysis as TA
+from placelens.operators.copies import copied_texts
 from placelens.sources.tables import read_table
 
 
@@ -44,6 +45,18 @@ def frequent_words_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return TA.frequent_words(_lake(spark, data_dir), 10)
 
 
+def place_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each place is known for: the ten words that most set its reviews apart from those
+    of other places."""
+    return TA.keywords(_lake(spark, data_dir), 10)
+
+
+def copied_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal or nearly equal texts posted by different reviewers, a sign of paid or automated
+    reviews."""
+    return copied_texts(_lake(spark, data_dir))
+
+
 def rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """A classifier of positive (4-5 star) reviews from text alone, trained on reviews before
     2023 and applied to 2023 reviews."""

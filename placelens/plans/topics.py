@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placelens.operators import messages as M
 from placelens.operators import serving as SV
+from placelens.session import run_folder
 from placelens.sources.tables import read_table
 
 
@@ -37,6 +38,27 @@ def to_search_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return SV.to_search_docs(decode_enriched_messages(spark, data_dir))
 
 
+def rebuild_search_index(spark: SparkSession, data_dir: str, index_format: str = "json",
+                         index_options: dict | None = None) -> DataFrame:
+    """Rebuilds the search index from the enriched topic: each review once, in its
+    latest version.  Returns the documents.
+
+    They are written as JSON lines, or sent through the connector
+    ``index_format`` with ``index_options``, which should name ``doc_id`` as the
+    document's id (``es.mapping.id`` for Elasticsearch).
+    """
+    parsed = M.with_parsed(M.distinct_messages(read_table(spark, data_dir, "enriched_messages")))
+    at = run_folder(spark, "search_index")
+    SV.latest_documents(M.decode_parsed(parsed, with_scores=True, extra=("timestamp",))).write.parquet(f"{at}/rows")
+    docs = spark.read.parquet(f"{at}/rows")
+    writer = SV.nest_documents(docs, keys=("doc_id",)).write.format(index_format)
+    if index_options is None:
+        writer.save(f"{at}/documents")
+    else:
+        writer.mode("append").options(**index_options).save()
+    return docs
+
+
 def conform_search_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search-index dump read with the index's declared field types and date formats."""
     return SV.conform_documents(read_table(spark, data_dir, "search_docs"))

@@ -8,12 +8,13 @@ into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = (
     "places", "place_responses", "tracked_places", "review_messages",
     "enriched_messages", "review_lake", "sentiment_lexicon", "search_docs",
-    "chat_requests",
+    "chat_requests", "lake_offsets",
 )
 
 
@@ -100,6 +101,22 @@ def read_place_details(spark: SparkSession, path: str, streaming: bool = False)
     return reader.schema(place_details_schema()).json(path)
 
 
+def damaged_details(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of landed responses that are not a whole JSON document of their format, as ``value``."""
+    mark = T.StructField("_damaged", T.StringType())
+    doc = F.from_json("value", T.StructType([*place_details_schema().fields, mark]),
+                      {"columnNameOfCorruptRecord": "_damaged"})
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    return lines.where(doc.isNull() | doc["_damaged"].isNotNull())
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """True when the folder ``path`` exists and holds anything."""
+    jvm = spark.sparkContext._jvm
+    inside = jvm.org.apache.hadoop.fs.Path(f"{path}/*")
+    return bool(inside.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(inside))
+
+
 def read_search_docs(spark: SparkSession, path: str) -> DataFrame:
     """Documents written by the serving job: the fields under ``data``."""
     from placelens.streaming.jobs import read_documents
