@@ -17,6 +17,9 @@ TABLES = (
     "chat_requests", "lake_offsets",
 )
 
+#: File bytes that a micro-batch reads, so that a long dump isn't one batch.
+BATCH_BYTES = 1 << 40
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where table ``name`` lives under ``data_dir``."""
@@ -44,7 +47,8 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
 def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams a Parquet dataset with the schema of what is there now.
 
-    A folder is watched for new files.  A single file is read through a
+    A folder is watched for new files, which come in micro-batches of at most
+    ``max_files_per_trigger`` files, or of about ``BATCH_BYTES``.  A single file is read through a
     one-file glob, because the streaming file source needs a folder as its
     base path.
     """
@@ -52,6 +56,8 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if _is_directory(spark, path):
         return reader.parquet(path)
     parent, base = path.rsplit("/", 1)

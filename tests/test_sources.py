@@ -6,6 +6,7 @@ import os
 
 from placelens.operators import flatten as FL
 from placelens.operators.lake import project
+from placelens.sources import tables
 from placelens.sources.tables import read_place_details, read_table, read_table_stream
 from placelens.sources.topics import TopicSource, read_topic
 
@@ -27,6 +28,17 @@ def test_topic_dump_as_batch_and_stream(spark, sf_mid):
     assert read_table_stream(spark, sf_mid, "review_lake").isStreaming
 
 
+def test_long_dumps_come_in_several_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES", 1)
+    folder = os.path.join(scratch, "dump")
+    spark.range(30).repartition(3).write.parquet(folder)
+    query = (tables.stream_parquet(spark, folder).writeStream.format("parquet").option("path", f"{scratch}/out")
+             .option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 30
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 3
+
+
 def test_project_ignores_missing_columns(spark, sf_mid):
     lake = read_table(spark, sf_mid, "review_lake")
     out = project(lake, drop=("geometry", "location"))
