@@ -103,6 +103,25 @@ def test_licenses(docs, empty, spark):
     assert licenses.scan(empty).count() == 0
 
 
+def test_short_notices_and_common_wordings(spark):
+    header = ("# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n"
+              "# the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = licenses.NOTICES["BSD-3-Clause"][-2]
+    wanted = {
+        "© 2020 A. All rights reserved.": "LicenseRef-All-Rights-Reserved", "all rights": None,
+        "It is licensed under the Apache License 2.0.": "Apache-2.0", "Shared under the MIT license": "MIT",
+        "SPDX-License-Identifier: MIT": "MIT", "Released under the ISC License": "ISC",
+        header.format("General Public License", 2): "GPL-2.0", header.format("General Public License", 3): "GPL-3.0",
+        header.format("Lesser General Public License", "2.1"): "LGPL-2.1",
+        header.format("Affero General Public License", 3): "AGPL-3.0",
+        bsd.replace("3. Neither", "Neither"): "BSD-3-Clause", licenses.NOTICES["BSD-2-Clause"][-2] + " the authors": "BSD-2-Clause"}
+    texts = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    got = sorted((r["doc_id"], r["license"], r["n_places"]) for r in licenses.scan(texts).collect())
+    assert got == [(i, name, 1) for i, name in enumerate(wanted.values()) if name]
+    own = licenses.scan(texts, {"own": ["All rights", "..."]}).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["license"], r["first_word"]) for r in own] == [(0, "own", 3), (1, "own", 0)]
+
+
 def test_placement(docs, empty):
     names = [f"n{i}" for i in range(10)]
     table, fewer = placement.lookup_table(names, 1009), placement.lookup_table(names[1:], 1009)
