@@ -4,12 +4,14 @@ Markup settles most of a page: what an ``article`` or ``main`` element holds is
 its text, and menus, headers, footers, sidebars, notices, adverts, forms and
 reader comments are not, wherever they stand.
 
-Pages without such an element keep the blocks that their host doesn't repeat.
+Pages without such an element keep the text that their host doesn't repeat.
 The words outside articles, of all pages of a host, form one stream whose
 suffixes are grouped by their first ``REPEATED`` words, as they would lie side
-by side in a suffix array.  A run of words found on several pages is
-boilerplate; what it covers goes and the unique runs stay.  Grouping spreads a
-large host over all tasks, where sorting its suffixes would take one.
+by side in a suffix array.  A run of so many words found on several pages is
+boilerplate, and neighbouring ones join to its full length.  Shorter runs may be
+ordinary phrases; they go only as whole blocks, alone or in a row, that several
+pages have.  Grouping spreads a large host over all tasks, where sorting its
+suffixes would take one.
 
 NULL and empty pages have an empty text.  Repeated rows are one page when the
 host's repeats are counted, as they show the same page twice.
@@ -26,11 +28,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelens.llm.words import runs, slices, words_of
+from placelens.llm.words import mix, runs, slices, spans, words_of
 from placelens.session import run_folder
 
 #: Words in a row that two pages of a host must share to count as boilerplate.
-REPEATED = 5
+REPEATED = 20
+#: The same for whole blocks.  A single heading or name may recur in the text of any page.
+REPEATED_BLOCKS = 5
 
 # Elements whose content is never text of the page.
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object", "canvas", "math"}
@@ -115,26 +119,38 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "row": part.column("row"), "host": part.column("host"), "page": part.column("page"),
             "text": pa.array(["\n".join(article) if found else None for article, _, _, found in rows], pa.string()),
             "open": pa.array([None if found else blocks for _, blocks, _, found in rows], pa.list_(pa.string())),
-            "outside": pa.array([" ".join([*blocks, *aside]) for _, blocks, aside, _ in rows], pa.string())})
+            "outside": pa.array(["\n".join([*blocks, *aside]) for _, blocks, aside, _ in rows], pa.string())})
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first words of every suffix, as one hash, and where it starts."""
+    """The first words of every suffix and the first blocks of every block's, as one hash, with their place and length."""
     for part in slices(batches):
         words = words_of(part.column("text"))
+        page = np.repeat(np.arange(len(part)), words.counts)
         heads = runs(words.hash, REPEATED)
-        page = np.repeat(np.arange(len(part)), words.counts)[:len(heads)]
-        ok = np.flatnonzero(np.arange(len(heads)) + REPEATED <= words.first[1:][page])
-        page = page[ok]
+        run = np.flatnonzero(np.arange(len(heads)) + REPEATED <= words.first[1:][page[:len(heads)]])
+        # Blocks are lines.  As many are taken as have the least number of words together.
+        opens = words.data[words.start - 1] == ord("\n")
+        opens[words.first[:-1][words.counts > 0]] = True
+        block = np.flatnonzero(opens)
+        bounds = np.append(block, len(opens))
+        ok = block + REPEATED_BLOCKS <= words.first[1:][page[block]]
+        block = block[ok]
+        end = bounds[np.searchsorted(bounds, block + REPEATED_BLOCKS)]
+        blocks = spans(np.where(opens, mix(~words.hash), words.hash), block, end)
+        at = np.concatenate([run, block])
+        page = page[at]
         yield pa.record_batch({"host": part.column("host").take(pa.array(page)), "page": part.column("page").take(pa.array(page)),
-                               "head": pa.array(heads[ok].view(np.int64)), "at": pa.array(ok - words.first[page])})
+                               "head": pa.array(np.concatenate([heads[run], blocks]).view(np.int64)),
+                               "at": pa.array(at - words.first[page]),
+                               "n": pa.array(np.concatenate([np.full(len(run), REPEATED), end - block]))})
 
 
 def _unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for blocks, starts in zip(batch.column("open").to_pylist(), batch.column("starts").to_pylist()):
-            gone = {i + j for i in starts or [] for j in range(REPEATED)}
+            gone = {i for s in starts or [] for i in range(s["at"], s["at"] + s["n"])}
             kept, at = [], 0
             for words in (re.findall(r"[^\x20\x09-\x0D]+", b) for b in blocks):
                 kept.append(" ".join(w for i, w in enumerate(words, at) if i not in gone))
@@ -155,11 +171,11 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
                     ).write.option("compression", "zstd").parquet(f"{at}/parsed")
     parsed = spark.read.parquet(f"{at}/parsed")
     heads = lambda df, text: df.select("host", "page", text.alias("text")).mapInArrow(
-        _suffixes, "host string, page long, head long, at long")
+        _suffixes, "host string, page long, head long, at long, n long")
     loose = parsed.where("open is not null")
     repeated = heads(parsed, F.col("outside")).groupBy("host", "head").agg(
         F.min("page").alias("a"), F.max("page").alias("b")).where("a != b").select("host", "head")
-    covered = heads(loose, F.array_join("open", " ")).join(repeated, ["host", "head"], "left_semi").groupBy("page").agg(
-        F.collect_set("at").alias("starts"))
+    covered = heads(loose, F.array_join("open", "\n")).join(repeated, ["host", "head"], "left_semi").groupBy("page").agg(
+        F.collect_set(F.struct("at", "n")).alias("starts"))
     cleaned = loose.join(covered, "page", "left").select("row", "open", "starts").mapInArrow(_unique, f"row {kind}, text string")
     return parsed.where("open is null").select("row", "text").unionByName(cleaned).select("row.*", "text")

@@ -123,6 +123,14 @@ def runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def spans(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash for the words from each ``start`` to before its ``end``."""
+    up, down = _Powers.of(len(hashes) + 1)
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[:len(hashes)], out=total[1:])
+    return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+
+
 def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """All word shingles: the text each belongs to, and its hash.
 

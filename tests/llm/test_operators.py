@@ -94,6 +94,16 @@ def test_page_text(spark):
                    5: "", 6: "", 7: "open", 8: "a < b & c &am"}
 
 
+def test_pages_without_an_article_keep_phrases_that_others_use(spark):
+    phrase, passage = "at the end of the day it", " ".join(sentence(5, 25))
+    page = lambda k: "".join(f"<div>{b}</div>" for b in (
+        "Home", "About us", "Sign in", f"Story {k} says {phrase} rains {k}", "Summary", f"More {k} of {k} and {k}",
+        f"Note {k} {passage} {k} ends", "Call us on any working day"))
+    rows = spark.createDataFrame([(k, f"https://a.example/{k}", page(k)) for k in range(3)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in pages.main_text(rows).collect()}
+    assert got == {k: f"Story {k} says {phrase} rains {k}\nSummary\nMore {k} of {k} and {k}\nNote {k} {k} ends" for k in range(3)}
+
+
 def test_licenses(docs, empty, spark):
     got = {(r["doc_id"], r["license"]) for r in licenses.scan(docs).collect()}
     assert got == {(16, "MIT")}
