@@ -14,8 +14,7 @@ Scoring rules:
 
 ``add_scores`` is one pass over each row's token array with the lexicon as a
 constant map, so the same expression scores a batch table or a stream without
-shuffling or keeping state.  ``scores_by_join`` applies the same rules with
-joins, for batch jobs whose lexicon is too large for a constant map.
+shuffling or keeping state.
 """
 
 from __future__ import annotations
