@@ -14,7 +14,7 @@ which has no pieces.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -252,8 +252,13 @@ def sample(pieces: Pieces, texts: pa.Array, seeds: np.ndarray) -> tuple[np.ndarr
     return out, begin[np.searchsorted(start, offsets)]
 
 
-def encode(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
-    """Per row: the key and ``pieces``, the ids of one sampled segmentation.
+def _schema(df: DataFrame, columns: Sequence[str]) -> str:
+    return "".join(f", `{c}` {df.schema[c].dataType.simpleString()}" for c in columns)
+
+
+def encode(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", seed: int = 0,
+           carry: Sequence[str] = ()) -> DataFrame:
+    """Per row: the key, ``pieces``, the ids of one sampled segmentation, and the columns ``carry``.
 
     ``model`` is the path of a SentencePiece model that every executor has.
     """
@@ -263,22 +268,26 @@ def encode(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text",
             seeds = part.column("seed").to_numpy().view(np.uint64)
             ids, offsets = sample(vocabulary, part.column("text"), seeds)
             yield pa.record_batch([part.column("key"), pa.ListArray.from_arrays(
-                pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))], [key, "pieces"])
+                pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())), *part.columns[3:]], [key, "pieces", *carry])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(docs[key].alias("key"), docs[text].alias("text"), F.xxhash64(docs[key], F.lit(seed)).alias("seed")).mapInArrow(
-        encoded, f"`{key}` {kind}, pieces array<int>")
+    return docs.select(docs[key].alias("key"), docs[text].alias("text"), F.xxhash64(docs[key], F.lit(seed)).alias("seed"),
+                       *(docs[c].alias(f"carried_{i}") for i, c in enumerate(carry))).mapInArrow(
+        encoded, f"`{key}` {kind}, pieces array<int>{_schema(docs, carry)}")
 
 
-def decode(encoded: DataFrame, model: str, key: str = "doc_id") -> DataFrame:
-    """Per row: the key and ``text``, exactly as it was encoded."""
+def decode(encoded: DataFrame, model: str, key: str = "doc_id", carry: Sequence[str] = ()) -> DataFrame:
+    """Per row: the key, ``text``, exactly as it was encoded, and the columns ``carry``."""
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _pieces(model)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 yield pa.record_batch([part.column(0), pa.array(
-                    [vocabulary.decode(ids or []) for ids in part.column(1).to_pylist()], pa.string())], [key, "text"])
+                    [vocabulary.decode(ids or []) for ids in part.column(1).to_pylist()], pa.string()),
+                    *part.columns[2:]], [key, "text", *carry])
 
     kind = encoded.schema[key].dataType.simpleString()
-    return encoded.select(encoded[key], encoded["pieces"]).mapInArrow(decoded, f"`{key}` {kind}, text string")
+    carried = (encoded[c].alias(f"carried_{i}") for i, c in enumerate(carry))
+    return encoded.select(encoded[key], encoded["pieces"], *carried).mapInArrow(
+        decoded, f"`{key}` {kind}, text string{_schema(encoded, carry)}")

@@ -10,8 +10,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from placelens.llm import (fingerprints, jaccard, licenses, mixing, pages, pieces, placement, quality, repeats,
-                           token_counts)
+from placelens.llm import (fingerprints, jaccard, licenses, mixing, pages, pieces, placement, quality, queries,
+                           repeats, token_counts)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, words int, key int"
 
@@ -63,6 +63,15 @@ def test_sampled_pieces_decode_to_the_text(docs, empty):
     assert pieces.encode(empty, model).count() == 0
 
 
+def test_every_document_is_decoded_and_compared(docs, spark, scratch):
+    model = tokenizer("piece_bpe_32k.model")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    got = queries.sampled_pieces(spark, scratch).collect()
+    assert len(got) == docs.count() and all(r["exact"] for r in got)
+    want = Counter((r["doc_id"], tuple(r["pieces"])) for r in pieces.encode(docs, model).collect())
+    assert Counter((r["doc_id"], tuple(r["pieces"])) for r in got) == want
+
+
 def test_token_counts_match_the_tokenizer_at_every_prefix(docs, empty):
     counter = token_counts.PrefixCounts(tokenizer("byte_bpe_50k.json"))
     found = token_counts.count(docs, tokenizer("byte_bpe_50k.json"), 64)
