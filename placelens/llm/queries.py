@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelens.llm import (fingerprints, jaccard, licenses, mixing, pages, pieces, placement, quality, repeats,
-                           token_counts)
+from placelens.llm import (fingerprints, jaccard, licenses, manifest, mixing, packing, pages, pieces, placement, quality,
+                           repeats, token_counts, whitening)
 from placelens.sources.tables import read_table
 
 #: The context length that texts are measured against.
@@ -87,3 +87,34 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeats.remove_repeats(_documents(spark, data_dir).select("doc_id", "text"))
     kept = F.array_join(quality.words(F.col("text")), " ")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document lies in training sequences of 2,048 tokens, with a checksum of each piece's ids."""
+    return packing.pack(_documents(spark, data_dir), tokenizer_file("word_bpe_49k.json")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four main directions of all embeddings, each scaled to variance one."""
+    x = whitening.rounded(read_table(spark, data_dir, "embeddings"))
+    w = whitening.fit_whitener(x)
+    share = F.element_at(F.array(*(F.lit(float(e)) for e in w.explained), F.lit(0.0)), F.col("component"))
+    return whitening.whiten(x, w).select(
+        "vec_id", "component", F.lit(w.n).cast("long").alias("n"), "deviation", "whitened", share.alias("explained"),
+        F.lit(w.error).alias("identity_error"))
+
+
+def checked_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the manifest, and whether it still leads to the root.
+
+    Half of the documents, by a checksum of their id, are checked as if their line feeds had been lost.
+    """
+    docs, columns = _documents(spark, data_dir), ["doc_id", "source", "lang", "n_chars", "text"]
+    lost = [F.replace("text", F.lit("\n"), F.lit("")) if c == "text" else F.col(c) for c in columns]
+    half = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    checked = manifest.climb(manifest.build(docs, columns, now=F.when(half, manifest.digest(lost))))
+    return checked.select(
+        F.col("entry.key").alias("doc_id"), "entry.leaf", "subroot", "root",
+        F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
