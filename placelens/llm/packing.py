@@ -14,7 +14,9 @@ other than the key and the text are not read, whatever their names.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ from placelens.session import run_folder
 #: Token ids remembered at a time; words beyond them are encoded again.
 REMEMBERED = 1 << 21
 _SLICE_BYTES = 1 << 20
+_TOGETHER = 500  # words encoded in one go
 
 
 class WordTokens:
@@ -39,15 +42,44 @@ class WordTokens:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
+        self._special, (self._between, self._mark) = list(special), next(iter(special.items()))
         self._forget()
 
     def _forget(self) -> None:
-        self._place: dict[int, int] = {}
+        self._keys, self._place = np.empty(0, np.uint64), np.empty(0, np.int64)  # in order of keys
         self._ids, self._start = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words side by side, and how many each has.
+
+        Encoding word by word costs more than the words themselves, so many go
+        together, with a special token between them.  A word that itself names
+        one goes alone.
+        """
+        together = "\n".join(words)
+        alone = [k for k, w in enumerate(words) if any(s in w for s in self._special)] if any(
+            s in together for s in self._special) else []
+        plain = words.copy()
+        for k in alone:
+            plain[k] = ""
+        joined = [self._between.join(["", *plain[k:k + _TOGETHER]]) for k in range(0, len(plain), _TOGETHER)]
+        found = self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
+        marks = np.flatnonzero(ids == self._mark)
+        size = np.diff(np.append(marks, len(ids))) - 1
+        ids = np.delete(ids, marks)
+        if alone:
+            parts = np.split(ids, np.cumsum(size)[:-1])
+            for k in alone:
+                parts[k] = np.array(self._tokenizer.encode(words[k], add_special_tokens=False).ids, np.uint32)
+            ids, size = np.concatenate(parts), np.array([len(part) for part in parts])
+        return ids, size
+
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and the offset of each text's first.
 
@@ -57,16 +89,18 @@ class WordTokens:
         keys, example, which = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self._ids) > REMEMBERED:
             self._forget()
-        keys = keys.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self._place]
-        if new:
-            at = example[new]
-            strings = [words.data[a:b].tobytes().decode() for a, b in zip(words.start[at].tolist(), words.end[at].tolist())]
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            self._place.update(zip((keys[k] for k in new), range(len(self._place), len(self._place) + len(new))))
-            self._ids = np.concatenate([self._ids, *(np.array(ids, np.uint32) for ids in found)])
-            self._start = np.append(self._start, self._start[-1] + np.cumsum([len(ids) for ids in found]))
-        place = np.array([self._place[k] for k in keys], np.int64)[which]
+        at = np.searchsorted(self._keys, keys)
+        known = np.zeros(len(keys), bool)
+        inside = at < len(self._keys)
+        known[inside] = self._keys[at[inside]] == keys[inside]
+        if not known.all():
+            new, raw = example[~known], words.data.tobytes()
+            ids, size = self._encode_words([raw[a:b].decode() for a, b in zip(words.start[new].tolist(), words.end[new].tolist())])
+            self._place = np.insert(self._place, at[~known], len(self._start) - 1 + np.arange(len(new)))
+            self._keys = np.insert(self._keys, at[~known], keys[~known])
+            self._ids = np.append(self._ids, ids)
+            self._start = np.append(self._start, self._start[-1] + np.cumsum(size))
+        place = self._place[np.searchsorted(self._keys, keys)][which]
         size = self._start[place + 1] - self._start[place]
         until = np.append(0, np.cumsum(size))
         ids = self._ids[np.repeat(self._start[place] - until[:-1], size) + np.arange(until[-1])]
