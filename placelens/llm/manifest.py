@@ -31,36 +31,44 @@ FOLD, LEVELS = 3, 4
 SPAN = FOLD ** LEVELS
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
+_WIDTH = 32  # bytes of a digest; a level is its digests side by side
+
 #: The levels above ``hashes``, up to one digest where the tree ends here.
 _LEVELS_ABOVE = f"""aggregate(sequence(1, {LEVELS}), array(hashes), (levels, k) ->
-    IF(total <= {SPAN} AND size(element_at(levels, -1)) = 1, levels, concat(levels, array(
-        transform(sequence(0, (size(element_at(levels, -1)) - 1) div {FOLD}), i ->
-            sha2(array_join(slice(element_at(levels, -1), {FOLD} * i + 1, {FOLD}), ''), 256))))))"""
+    IF(total <= {SPAN} AND length(element_at(levels, -1)) = {_WIDTH}, levels, concat(levels, array(unhex(array_join(
+        transform(sequence(0, (length(element_at(levels, -1)) - 1) div {FOLD * _WIDTH}), i ->
+            sha2(lower(hex(substring(element_at(levels, -1), {FOLD * _WIDTH} * i + 1, {FOLD * _WIDTH}))), 256)), ''))))))"""
+
+# Where the siblings before and after ``a.slot`` lie in ``level``.
+_BEFORE = f"substring(level, {_WIDTH} * (a.slot - a.slot % {FOLD}) + 1, {_WIDTH} * (a.slot % {FOLD}))"
+_AFTER = f"substring(level, {_WIDTH} * (a.slot + 1) + 1, {_WIDTH} * ({FOLD} - 1 - a.slot % {FOLD}))"
 
+#: Every step of a leaf is a row with the siblings passed in it; they are put together at the end.
 _CLIMB = f"""
-WITH RECURSIVE climb (entry, node, slot, folded, proof, subroot, top) AS (
-    SELECT entry, node, slot, now, CAST('' AS BINARY), CAST(NULL AS STRING), CAST(NULL AS STRING) FROM {{leaves}}
+WITH RECURSIVE climb (mark, entry, step, node, slot, folded, passed, top) AS (
+    SELECT mark, entry, 0, node, slot, now, X'', CAST(NULL AS BINARY) FROM {{leaves}}
     UNION ALL
-    SELECT entry, parent, parent_slot, way.folded, way.proof, IF(node.of_sources, subroot, top), top
+    SELECT mark, nullif(entry, entry), step + 1, parent, parent_slot, way.folded, way.passed, top
     FROM (
-        SELECT c.entry, c.node, n.parent, n.parent_slot, c.subroot, n.levels[size(n.levels) - 1][0] AS top,
+        SELECT c.mark, c.entry, c.step, n.parent, n.parent_slot, element_at(n.levels, -1) AS top,
             aggregate(slice(n.levels, 1, size(n.levels) - 1),
-                named_struct('slot', c.slot, 'folded', c.folded, 'proof', c.proof),
+                named_struct('slot', c.slot, 'folded', c.folded, 'passed', X''),
                 (a, level) -> named_struct(
                     'slot', CAST(a.slot div {FOLD} AS INT),
-                    'folded', sha2(concat(
-                        array_join(slice(level, a.slot - a.slot % {FOLD} + 1, a.slot % {FOLD}), ''), a.folded,
-                        array_join(slice(level, a.slot + 2, {FOLD} - 1 - a.slot % {FOLD}), '')), 256),
-                    'proof', concat(a.proof,
-                        unhex(array_join(slice(level, a.slot - a.slot % {FOLD} + 1, a.slot % {FOLD}), '')),
-                        unhex(array_join(slice(level, a.slot + 2, {FOLD} - 1 - a.slot % {FOLD}), ''))))) AS way
+                    'folded', unhex(sha2(lower(hex(concat({_BEFORE}, a.folded, {_AFTER}))), 256)),
+                    'passed', concat(a.passed, {_BEFORE}, {_AFTER}))) AS way
         FROM climb c JOIN {{nodes}} n ON c.node = n.node)
 )
-SELECT entry, subroot, top AS root, folded AS folded_root, proof FROM climb WHERE node IS NULL"""
+SELECT max(entry) AS entry,
+    lower(hex(max(top) FILTER (WHERE node.of_sources AND node.height = 0))) AS subroot,
+    lower(hex(max(top) FILTER (WHERE node IS NULL))) AS root,
+    lower(hex(max(folded) FILTER (WHERE node IS NULL))) AS folded_root,
+    aggregate(array_sort(collect_list(struct(step, passed))), X'', (a, x) -> concat(a, x.passed)) AS proof
+FROM climb GROUP BY mark"""
 
 
 class Manifest(NamedTuple):
-    """Stored tables: a row per leaf (``entry``, its ``node`` and ``slot`` there) and the node rows."""
+    """Stored tables: a row per leaf (``mark``, ``entry``, its ``node`` and ``slot`` there) and the node rows."""
 
     leaves: DataFrame
     nodes: DataFrame
@@ -102,14 +110,14 @@ def _grown(level: DataFrame, at: str) -> DataFrame:
     level = level.select("tree", "total", "pos", "hash")
     largest = level.agg(F.max("total")).first()[0] or 0
     while True:
-        hashes = F.transform(F.sort_array(F.collect_list(F.struct("pos", "hash"))), lambda x: x["hash"])
-        (level.groupBy("tree", "total", _node(height=height).alias("node")).agg(hashes.alias("hashes"))
+        ordered = F.transform(F.sort_array(F.collect_list(F.struct("pos", "hash"))), lambda x: F.hex(x["hash"]))
+        (level.groupBy("tree", "total", _node(height=height).alias("node")).agg(F.unhex(F.array_join(ordered, "")).alias("hashes"))
          .select("tree", "node", "total", F.expr(_LEVELS_ABOVE).alias("levels")).write.parquet(f"{at}/height={height}"))
         if largest <= SPAN:
             return spark.read.parquet(at).drop("height")
         level = spark.read.parquet(f"{at}/height={height}").where(F.col("total") > SPAN).select(
             "tree", F.expr(f"(total + {SPAN - 1}) div {SPAN}").alias("total"), F.col("node.at").alias("pos"),
-            F.element_at("levels", -1)[0].alias("hash"))
+            F.element_at("levels", -1).alias("hash"))
         largest, height = -(-largest // SPAN), height + 1
 
 
@@ -137,29 +145,29 @@ def build(docs: DataFrame, columns: Sequence[str], key: str = "doc_id", source:
     with later, by default the leaf itself.
     """
     at = run_folder(docs.sparkSession, "manifest")
-    leaf = digest([docs[c] for c in columns])
+    leaf = F.unhex(digest([docs[c] for c in columns]))
     tree = F.struct(F.lit(False).alias("of_sources"), docs[source].alias("source"))
-    docs.select(tree.alias("tree"), docs[key].alias("key"), leaf.alias("hash"), F.coalesce(now, leaf).alias("now")
-                if now is not None else leaf.alias("now"), F.monotonically_increasing_id().alias("mark")
+    docs.select(tree.alias("tree"), docs[key].alias("key"), leaf.alias("hash"),
+                (leaf if now is None else F.coalesce(F.unhex(now), leaf)).alias("now"), F.monotonically_increasing_id().alias("mark")
                 ).write.parquet(f"{at}/leaves")
     leaves = _placed(docs.sparkSession.read.parquet(f"{at}/leaves"), ["key", "hash", "mark"], f"{at}/sorted")
     nodes = _grown(leaves, f"{at}/nodes")
     whole = F.struct(F.lit(True).alias("of_sources"), F.lit(None).cast(docs.schema[source].dataType).alias("source"))
     subroots = nodes.where(F.col("total") <= SPAN).select(
-        whole.alias("tree"), F.col("node.source").alias("source"), F.element_at("levels", -1)[0].alias("hash"))
+        whole.alias("tree"), F.col("node.source").alias("source"), F.element_at("levels", -1).alias("hash"))
     sources = _placed(subroots, ["source"], f"{at}/sources")
     slot = F.expr(f"CAST(pos % {SPAN} AS INT)")
     tops = sources.select("source", _node().alias("parent"), slot.alias("parent_slot"))
     linked = _linked(nodes, tops).unionByName(_linked(_grown(sources, f"{at}/source_nodes"), None))
     linked.write.parquet(f"{at}/linked")
     entry = F.struct(F.col("key"), F.col("hash").alias("leaf"))
-    return Manifest(leaves.select(entry.alias("entry"), _node().alias("node"), slot.alias("slot"), "now"),
+    return Manifest(leaves.select("mark", entry.alias("entry"), _node().alias("node"), slot.alias("slot"), "now"),
                     docs.sparkSession.read.parquet(f"{at}/linked"))
 
 
 def climb(manifest: Manifest) -> DataFrame:
-    """Per leaf: ``entry``, ``subroot``, ``root``, ``folded_root`` (where its digest ``now`` arrives) and ``proof``
-    (its siblings' digests on the way, as bytes).
+    """Per leaf: ``entry``, ``subroot``, ``root``, ``folded_root`` (where its digest ``now`` arrives) and ``proof``,
+    its siblings' digests on the way.  Those in ``entry`` and ``proof`` are bytes.
 
     Spark's own limit on the rows of a recursive query is lifted while this one runs.
     """

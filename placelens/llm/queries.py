@@ -115,6 +115,6 @@ def checked_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     half = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
     checked = manifest.climb(manifest.build(docs, columns, now=F.when(half, manifest.digest(lost))))
     return checked.select(
-        F.col("entry.key").alias("doc_id"), "entry.leaf", "subroot", "root",
+        F.col("entry.key").alias("doc_id"), F.lower(F.hex("entry.leaf")).alias("leaf"), "subroot", "root",
         F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"))
