@@ -28,6 +28,7 @@ from placelens.llm.words import _Powers, mix, slices, text_buffer
 _SPACE = "▁"
 _SLOTS = 22  # bits of the table that finds pieces by hash
 _WHOLE = 1 << 30  # a node's shares add up to this
+_SLICE_BYTES = 1 << 19  # of text at a time; its lattice takes some hundred times as much memory
 
 
 def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -257,23 +258,29 @@ def _schema(df: DataFrame, columns: Sequence[str]) -> str:
 
 
 def encode(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", seed: int = 0,
-           carry: Sequence[str] = ()) -> DataFrame:
+           carry: Sequence[str] = (), checked: bool = False) -> DataFrame:
     """Per row: the key, ``pieces``, the ids of one sampled segmentation, and the columns ``carry``.
 
-    ``model`` is the path of a SentencePiece model that every executor has.
+    ``checked`` decodes the ids at once and adds ``exact``, whether they give
+    the very text.  ``model`` is the path of a SentencePiece model that every
+    executor has.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _pieces(model)
-        for part in slices(batches):
+        for part in slices(batches, most_bytes=_SLICE_BYTES):
             seeds = part.column("seed").to_numpy().view(np.uint64)
             ids, offsets = sample(vocabulary, part.column("text"), seeds)
+            exact = [pa.array([vocabulary.decode(ids[a:b].tolist()) == t.as_py() for a, b, t in zip(
+                offsets[:-1], offsets[1:], part.column("text"))], pa.bool_())] if checked else []
             yield pa.record_batch([part.column("key"), pa.ListArray.from_arrays(
-                pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())), *part.columns[3:]], [key, "pieces", *carry])
+                pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())), *exact, *part.columns[3:]], names)
+
+    names = [key, "pieces", *(["exact"] if checked else []), *carry]
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(docs[key].alias("key"), docs[text].alias("text"), F.xxhash64(docs[key], F.lit(seed)).alias("seed"),
                        *(docs[c].alias(f"carried_{i}") for i, c in enumerate(carry))).mapInArrow(
-        encoded, f"`{key}` {kind}, pieces array<int>{_schema(docs, carry)}")
+        encoded, f"`{key}` {kind}, pieces array<int>{', exact boolean' if checked else ''}{_schema(docs, carry)}")
 
 
 def decode(encoded: DataFrame, model: str, key: str = "doc_id", carry: Sequence[str] = ()) -> DataFrame:

@@ -30,12 +30,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sampled segmentation of every document into SentencePiece ids, and whether they decode to the very text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    docs = _documents(spark, data_dir).withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
-    encoded = pieces.encode(docs, model, carry=["digest"])
-    return pieces.decode(encoded, model, carry=["pieces", "digest"]).select(
-        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
-        (F.sha2("text", 256) == F.col("digest")).alias("exact"))
+    encoded = pieces.encode(_documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model"), checked=True)
+    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "exact")
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
