@@ -39,14 +39,14 @@ def with_parsed(messages: DataFrame) -> DataFrame:
     """Adds ``parsed`` (array of wire records or NULL) and ``reason`` (NULL when
     the message is accepted, else ``empty``, ``invalid_utf8`` or ``invalid_json``).
 
-    The payload is parsed once into a column of its own; the check for
-    non-object elements reads that column twice, which keeps the optimizer
-    from merging the two steps and parsing twice.
+    The payload is parsed once into a column of its own; the check that it is
+    one value reads that column several times, which keeps the optimizer from
+    merging the two steps and parsing twice.
     """
     v = F.col("value")
     ok_bytes = v.isNotNull() & W.valid_utf8(v)
     raw = messages.withColumn("_raw", F.when(ok_bytes, W.parse_json_payload(W.payload_text(v))))
-    parsed = raw.withColumn("parsed", W.objects_only(F.col("_raw"))).drop("_raw")
+    parsed = raw.withColumn("parsed", W.one_value(F.col("_raw"))).drop("_raw")
     reason = (F.when(v.isNull(), F.lit("empty"))
               .when(~W.valid_utf8(v), F.lit("invalid_utf8"))
               .when(F.col("parsed").isNull(), F.lit("invalid_json")))

@@ -37,6 +37,30 @@ def test_payload_shapes(spark):
     assert reasons == {5: "invalid_json", 6: "invalid_utf8", 7: "empty", 8: "invalid_json", 9: "invalid_json"}
 
 
+ONE = b'{"place_id": "a"}'
+
+
+@pytest.mark.parametrize("value", [
+    ONE + ONE, ONE + b"," + ONE, ONE + b" x}", ONE + b"]", ONE + b"],[" + ONE, b"[" + ONE + b"] []", b"[" + ONE + b"],[" + ONE + b"]",
+    b"[" + ONE + b"]]", b"", b"true", b'[[{"place_id": "a"}]]', b'[{"place_id": "a"}, null]', b"[" + ONE])
+def test_more_or_less_than_one_value_is_set_aside(spark, value):
+    """Made-up payloads that begin or end like a message but aren't one."""
+    df = _messages(spark, [value, ONE])
+    assert [r["offset"] for r in M.decode_messages(df).collect()] == [1]
+    assert [(r["offset"], r["value"]) for r in M.quarantine(df).collect()] == [(0, value)]
+
+
+def test_values_are_not_mistaken_for_their_text(spark):
+    fields = ("serves_beer", "time", "user_ratings_total", "rating")
+    cases = {b'"true"': (None,) * 4, b"true": (True, None, None, None), b'"False"': (False, None, None, None),
+             b"-5": (None, dt.datetime(1969, 12, 31, 23, 59, 55), -5, -5), b'"-5"': (None,) * 4,
+             b'"7"': (None, dt.datetime(1970, 1, 1, 0, 0, 7), 7, None), b"7.0": (None,) * 4, b"[7]": (None,) * 4,
+             b"99999999999999999999": (None,) * 4, b"null": (None,) * 4}
+    values = [b"{" + b",".join(b'"%s": %s' % (f.encode(), v) for f in fields) + b"}" for v in cases]
+    got = {r["offset"]: tuple(r[f] for f in fields) for r in M.decode_messages(_messages(spark, values)).collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
 def test_field_typing(spark):
     # Made-up records exercising both producer dialects.
     values = [

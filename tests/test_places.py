@@ -240,11 +240,11 @@ def test_connected_components_random_graph(spark):
 
 def test_blank_text_and_payload_helpers(spark):
     from placelens.functions.text import fill_blank_text, strip_newlines
-    from placelens.functions.wire import parse_payload
+    from placelens.functions.wire import one_value, parse_json_payload
     # Made-up texts: NULL, empty, a tab and a line feed, and two words split by a line feed.
     df = spark.createDataFrame([(None,), ("",), ("\t\n",), ("good\nfood",)], "t string")
     got = [tuple(r) for r in df.select(fill_blank_text("t"), strip_newlines("t")).collect()]
     assert got == [("NA", None), ("NA", ""), ("NA", "\t"), ("good\nfood", "goodfood")]
     p = spark.createDataFrame([('[{"name": "a"}]',), ('[{"name": "a"}, 3]',), ("{bad",)], "p string")
-    sizes = [r[0] for r in p.select(F.size(parse_payload("p"))).collect()]
+    sizes = [r[0] for r in p.select(F.size(one_value(parse_json_payload("p")))).collect()]
     assert sizes[0] == 1 and sizes[1] in (None, -1) and sizes[2] in (None, -1)
