@@ -8,7 +8,7 @@ written as a new snapshot folder, never over the one being read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelens.operators.flatten import successful
@@ -127,3 +127,46 @@ def registry_snapshot(applied: DataFrame, log: DataFrame) -> DataFrame:
     fresh = (applied.where(F.col("seq").isNull()).orderBy("write_order")
              .withColumn("seq", F.lit(top + 1) + F.monotonically_increasing_id()))
     return kept.unionByName(fresh).select("seq", "place", "place_id", "written_at", "source")
+
+
+#: Writes of one name are compared in blocks of so many, the most that one task sorts.
+WRITE_BLOCK = 1 << 20
+_DAY = 86_400_000_000
+
+
+def tracking_spans(log: DataFrame) -> DataFrame:
+    """When each write decided its name's place: from ``written_at`` until before ``until`` (NULL: still does).
+
+    A write with a greater ``seq`` takes over as soon as it is written, so a
+    span ends with the earliest of these.  Writes that never decided have none.
+    """
+    blocked = log.withColumn("block", F.expr(f"seq div {WRITE_BLOCK}"))
+    earliest = blocked.groupBy("place", "block").agg(F.min("written_at").alias("earliest"))
+
+    before = (Window.unboundedPreceding, -1)
+    later = F.min("earliest").over(Window.partitionBy("place").orderBy(F.desc("block")).rowsBetween(*before))
+    within = F.min("written_at").over(Window.partitionBy("place", "block").orderBy(F.desc("seq")).rowsBetween(*before))
+    return (blocked.withColumn("in_block", within)
+            .join(earliest.select("place", "block", later.alias("in_later")), ["place", "block"])
+            .select("place", "place_id", "written_at", F.least("in_block", "in_later").alias("until"))
+            .where(F.col("until").isNull() | (F.col("until") > F.col("written_at"))))
+
+
+def names_at_fetch(log: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per successful response: the names that tracked its place when it was fetched, or a row without one.
+
+    Short spans meet only fetches of the same days, so a name that is written
+    over and over doesn't meet every fetch of its places.  A name has few long
+    spans, at most one for each day.
+    """
+    fetches = successful(responses).select("response_id", "fetched_at", F.col("result.place_id").alias("place_id"))
+    spans = tracking_spans(log)
+    begin, end = F.unix_micros("written_at"), F.unix_micros("until")
+    short = F.coalesce(end - begin <= _DAY, F.lit(False))
+    held = (F.col("fetched_at") >= F.col("written_at")) & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))
+    days = F.sequence(F.floor(begin / _DAY), F.floor(end / _DAY))
+    by_day = spans.where(short).withColumn("day", F.explode(days))
+    names = (fetches.withColumn("day", F.floor(F.unix_micros("fetched_at") / _DAY)).join(by_day, ["place_id", "day"]).where(held)
+             .select("response_id", "place", "written_at")
+             .unionByName(fetches.join(spans.where(~short), "place_id").where(held).select("response_id", "place", "written_at")))
+    return fetches.join(names, "response_id", "left").select("response_id", "place", "fetched_at", "place_id", "written_at")

@@ -60,8 +60,17 @@ def place_summary(reviews: DataFrame, query: str) -> DataFrame:
 
 def place_scoreboard(reviews: DataFrame) -> DataFrame:
     """The summary measures of every place at once, each reviewer once per place."""
-    kept = first_by_order(reviews, ["place_id", "author_name"], author_order(False), SUMMARY_PAYLOAD)
-    return kept.groupBy("place_id").agg(
+    return scores(counted_rows(reviews))
+
+
+def counted_rows(reviews: DataFrame) -> DataFrame:
+    """The row of each reviewer that counts for a place.  Also a running aggregation over a stream."""
+    return first_by_order(reviews, ["place_id", "author_name"], author_order(False), SUMMARY_PAYLOAD)
+
+
+def scores(counted: DataFrame) -> DataFrame:
+    """Every place's measures over the rows that count."""
+    return counted.groupBy("place_id").agg(
         F.count(F.lit(1)).alias("reviewers"), F.count("rating").alias("reviews_count"),
         F.avg("rating").alias("rating_mean_score"), F.avg("polarity").alias("polarity_mean_score"))
 

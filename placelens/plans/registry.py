@@ -50,6 +50,12 @@ def refresh_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return RG.refresh_health(_current(spark, data_dir), read_table(spark, data_dir, "place_responses"))
 
 
+def registry_at_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each successful fetch, the typed names that tracked its place at that moment, or NULL if
+    none did: why the fetch was made."""
+    return RG.names_at_fetch(read_table(spark, data_dir, "tracked_places"), read_table(spark, data_dir, "place_responses"))
+
+
 def _tracked(spark: SparkSession, data_dir: str) -> DataFrame:
     return RG.tracked_reviews(_current(spark, data_dir), read_table(spark, data_dir, "place_responses"))
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelens.operators.overdue import overdue
+from placelens.operators.summary import SUMMARY_PAYLOAD, scores
 from placelens.plans.text import lexicon
 from placelens.session import run_folder
 from placelens.sources.tables import read_table_stream
@@ -93,3 +95,27 @@ def approx_distinct_reviews_stream(spark: SparkSession, data_dir: str) -> DataFr
     await_all([run.changelog(J.distinct_review_estimates(read_table_stream(spark, data_dir, "review_messages")),
                              "estimates")])
     return read_changelog(spark, run.out("estimates"), ["place_id"], ["reviews_estimate"])
+
+
+def live_place_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A running scoreboard of places over the raw topic: a reviewer's newer review replaces the
+    older one, as in the scoreboard of the lake."""
+    run = _run(spark, "live_place_scoreboard")
+    await_all([run.changelog(J.counted_row_updates(read_table_stream(spark, data_dir, "review_messages"),
+                                                   lexicon(spark, data_dir)), "counted")])
+    return scores(read_changelog(spark, run.out("counted"), ["place_id", "author_name"], SUMMARY_PAYLOAD))
+
+
+def overdue_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw review records whose enriched record came more than a day later, or never."""
+    run = _run(spark, "overdue_enrichment")
+    await_all([J.start_sightings(read_table_stream(spark, data_dir, table), run, table)
+               for table in ("review_messages", "enriched_messages")])
+    return overdue_records(spark, run)
+
+
+def overdue_records(spark: SparkSession, run: J.StreamRun) -> DataFrame:
+    """The same from the sightings that ``run`` has noted so far."""
+    raw = spark.read.parquet(run.out("review_messages")).dropDuplicates(["partition", "offset", "item"])
+    late = overdue(raw, spark.read.parquet(run.out("enriched_messages")), J.SIGHTING_KEY)
+    return late.select("partition", "offset", "item", "place_id", F.col("timestamp").alias("sent_at"), "status", "delay_hours")

@@ -32,29 +32,42 @@ def committed(spark, path: str) -> bool:
     return fs.exists(marker)
 
 
+def write_once(rows: DataFrame, target: str, fmt: str) -> bool:
+    """Writes ``rows`` to the folder ``target`` unless it holds a committed write.  Returns whether it wrote.
+
+    The folder appears in one step, once all its files are written: readers
+    see it whole or not at all, and a write that stops half way leaves nothing
+    to repeat.  Files of a stopped write that lie in the folder already are set
+    aside in a hidden one.
+    """
+    spark = rows.sparkSession
+    if committed(spark, target):
+        return False
+    parent = target.rstrip("/").rsplit("/", 1)[0]
+    own = uuid.uuid4().hex
+    rows.write.format(fmt).save(f"{parent}/_staged-{own}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    staged, final = path(f"{parent}/_staged-{own}"), path(target)
+    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(final):
+        fs.rename(final, path(f"{parent}/_stopped-{own}"))
+    if not fs.rename(staged, final):
+        raise RuntimeError(f"cannot write to {target}")
+    return True
+
+
 def publish(messages: DataFrame, sink: TopicSink, run_id: str) -> str | None:
     """Publishes the ``value`` column of ``messages`` once for ``run_id``.
 
     Returns the folder written, or None when the run had already published
-    (folder topics) or the sink is Kafka.  A folder appears in one step, once
-    all its files are written: readers see a run whole or not at all, and one
-    that stopped half way leaves nothing to repeat.
+    (folder topics) or the sink is Kafka.
     """
     values = messages.select("value")
     if sink.format == "kafka":
         values.write.format("kafka").options(**sink.options).save()
         return None
     target = f"{sink.path.rstrip('/')}/run={run_id}"
-    if committed(messages.sparkSession, target):
-        return None
-    staged = f"{sink.path.rstrip('/')}/_staged-{uuid.uuid4().hex}"
-    values.write.text(staged)
-    jvm = messages.sparkSession.sparkContext._jvm
-    source, final = jvm.org.apache.hadoop.fs.Path(staged), jvm.org.apache.hadoop.fs.Path(target)
-    fs = source.getFileSystem(messages.sparkSession.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(final) or not fs.rename(source, final):
-        raise RuntimeError(f"cannot publish to {target}: the folder is in the way")
-    return target
+    return target if write_once(values, target, "text") else None
 
 
 MESSAGE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp")

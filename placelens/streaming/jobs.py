@@ -24,9 +24,13 @@ from placelens.functions.sentiment import Lexicon, with_sentiment
 from placelens.functions.wire import FLAG_COLUMNS
 from placelens.operators import messages as M
 from placelens.operators import serving as SV
+from placelens.operators.summary import counted_rows
 from placelens.sources.topics import TopicSink
 from placelens.streaming.sinks import Output, start_changelog, start_fan_out, start_files, start_topic
 
+#: What an enriched record has in common with the raw one it was made from.
+SIGHTING_KEY = ("place_id", "author_name", "time")
+
 ENRICHED_COLUMNS = (*M.DECODED_COLUMNS, "polarity", "subjectivity")
 
 
@@ -217,6 +221,25 @@ def place_summary_updates(messages: DataFrame, lexicon: Lexicon,
     return totals, authors
 
 
+def counted_row_updates(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Running choice of the row that counts for each place and reviewer.
+
+    A newer review replaces the reviewer's row, an older one that arrives later
+    changes nothing, and neither does a copy, so copies need no state.
+    """
+    return counted_rows(scored_records(M.with_parsed(messages), lexicon).where(F.col("place_id").isNotNull()))
+
+
+def start_sightings(messages: DataFrame, run: StreamRun, name: str) -> StreamingQuery:
+    """Notes when each record of a topic was sent: its place, author and review time with the message's
+    coordinates and timestamp.
+
+    A watermark would drop messages that are later than it allows; these files keep them all.
+    """
+    records = M.decode_parsed(M.with_parsed(messages), extra=("timestamp",))
+    return run.files(records.select(*SIGHTING_KEY, "partition", "offset", "item", "timestamp"), "parquet", name)
+
+
 def unique_review_updates(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Running first sighting, sightings and first rating of each review identity."""
     records = M.decode_parsed(parsed_messages(messages, dedupe), extra=("timestamp",))

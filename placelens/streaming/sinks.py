@@ -3,7 +3,7 @@
 Append-only outputs use Spark's file sinks, whose commit log gives
 exactly-once output across restarts.  Running aggregates are emitted in
 update mode as a changelog: each micro-batch writes its updated rows to a
-folder named after the batch id, committed whole by the file commit protocol.
+folder named after the batch id, which appears once all its files are written.
 A batch run again after a failure finds its folder committed and writes
 nothing, so no output is repeated or removed; the current value of a key is
 its row from the latest batch.
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from placelens.operators.ordering import first_by_order
-from placelens.sources.topics import TopicSink, committed
+from placelens.sources.topics import TopicSink, write_once
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -51,9 +51,7 @@ def start_changelog(agg: DataFrame, path: str, checkpoint: str, name: str,
     """Runs an aggregation in update mode, writing each batch's updated rows to
     ``path/batch=<id>``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{path}/batch={batch_id}"
-        if not committed(batch.sparkSession, target):
-            batch.write.mode("append").parquet(target)
+        write_once(batch, f"{path}/batch={batch_id}", "parquet")
 
     w = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).queryName(name))
@@ -87,11 +85,10 @@ def start_fan_out(df: DataFrame, outputs: dict[str, Output], root: str, checkpoi
         batch.persist()
         try:
             for sink, out in outputs.items():
-                target = f"{root}/{sink}/batch={batch_id}"
                 if out.options is not None:
                     out.shape(batch).write.mode("append").format(out.format).options(**out.options).save()
-                elif not committed(batch.sparkSession, target):
-                    out.shape(batch).write.mode("append").format(out.format).save(target)
+                else:
+                    write_once(out.shape(batch), f"{root}/{sink}/batch={batch_id}", out.format)
         finally:
             batch.unpersist()
 

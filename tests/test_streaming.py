@@ -252,3 +252,75 @@ def test_outputs_through_connectors(spark, sf_small, scratch):
     documents = spark.read.parquet(index)
     assert documents.select("id").distinct().count() == documents.count() > 0
     assert documents.count() == J.read_documents(spark, run.out("documents")).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_live_scoreboard_equals_that_of_the_decoded_topic(spark, scale):
+    from placelens.operators.summary import place_scoreboard
+    from tests.conftest import data_root
+    data = f"{data_root()}/{scale}"
+    records = add_scores(TP.decode_review_messages(spark, data), TX.lexicon(spark, data), columns=("polarity", "subjectivity"))
+    want = place_scoreboard(records.where("place_id is not null"))
+    got = ST.live_place_scoreboard(spark, data).select(*want.columns)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], places=9)
+
+
+def test_newer_reviews_replace_older_ones_across_a_restart(spark, sf_small, scratch):
+    """Reviews made up for the test: one reviewer writes again, and an older review arrives last."""
+    from placelens.operators.summary import SUMMARY_PAYLOAD, scores
+    def send(part, *reviews):
+        values = [f'{{"place_id": "p", "author_name": "a", "time": {t}, "rating": {r}}}'.encode() for t, r in reviews]
+        spark.createDataFrame([(None, v, "reviews", part, i, None) for i, v in enumerate(values)], MESSAGES).write.parquet(f"{scratch}/topic/p={part}")
+        run = J.StreamRun(f"{scratch}/out")
+        await_all([run.changelog(J.counted_row_updates(_stream(spark, MESSAGES, f"{scratch}/topic/*"), TX.lexicon(spark, sf_small)), "counted")])
+        board = scores(read_changelog(spark, run.out("counted"), ["place_id", "author_name"], SUMMARY_PAYLOAD)).first()
+        return board["reviewers"], board["reviews_count"], board["rating_mean_score"]
+    assert send(1, (100, 2), (50, 5)) == (1, 1, 2.0)
+    assert send(2, (200, 4), (200, 4)) == (1, 1, 4.0)
+    assert send(3, (150, 1)) == (1, 1, 4.0)
+
+
+MESSAGES = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_overdue_records(spark, scale):
+    from bisect import bisect_left
+    from collections import defaultdict
+    from tests.conftest import data_root
+    data = f"{data_root()}/{scale}"
+    sent = read_table(spark, data, "review_messages").select("partition", "offset", "timestamp").distinct()
+    done = read_table(spark, data, "enriched_messages").select("partition", "offset", "timestamp").distinct()
+    answers = defaultdict(list)
+    for r in TP.decode_enriched_messages(spark, data).join(done, ["partition", "offset"]).collect():
+        answers[r["place_id"], r["author_name"], r["time"]].append(r["timestamp"])
+    want = []
+    for r in TP.decode_review_messages(spark, data).join(sent, ["partition", "offset"]).collect():
+        times = sorted(answers[r["place_id"], r["author_name"], r["time"]])
+        k = bisect_left(times, r["timestamp"])
+        hours = (times[k] - r["timestamp"]).total_seconds() / 3600 if k < len(times) else None
+        if hours is None or hours > 24:
+            want.append((r["partition"], r["offset"], r["item"], r["place_id"], r["timestamp"], "missing" if hours is None else "late", hours))
+    got = [tuple(r) for r in ST.overdue_enrichment(spark, data).collect()]
+    assert {w[5] for w in want} == {"missing", "late"} or scale == "odd"
+    assert_same_rows(got, want, places=9)
+
+
+def test_overdue_records_come_once_after_a_restart(spark, sf_mid, scratch):
+    first, second, schema = _split_topic(spark, sf_mid, "review_messages")
+    run = J.StreamRun(f"{scratch}/out")
+    for part, rows in enumerate((second, first)):
+        rows.write.parquet(f"{scratch}/topic/p={part}")
+        await_all([J.start_sightings(_stream(spark, schema, f"{scratch}/topic/*"), run, "review_messages"),
+                   J.start_sightings(_stream(spark, schema, f"{sf_mid}/enriched_messages.parque[t]"), run, "enriched_messages")])
+    got = ST.overdue_records(spark, run)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in ST.overdue_enrichment(spark, sf_mid).collect()])
+
+
+def test_a_stopped_write_leaves_nothing_behind(spark, scratch):
+    from placelens.sources.topics import write_once
+    rows = spark.createDataFrame([(i,) for i in range(5)], "n int")
+    rows.limit(3).write.parquet(f"{scratch}/out/batch=0")
+    os.remove(f"{scratch}/out/batch=0/_SUCCESS")
+    assert write_once(rows, f"{scratch}/out/batch=0", "parquet") and not write_once(rows, f"{scratch}/out/batch=0", "parquet")
+    assert spark.read.parquet(f"{scratch}/out").select("n").orderBy("n").collect() == rows.collect()
