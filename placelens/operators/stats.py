@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placelens.session import run_folder
+
 
 def pearson(x: str, y: str) -> Column:
     """Population Pearson correlation over rows where both are non-null; NULL
@@ -82,3 +84,48 @@ def lower_median(values: DataFrame, key: str, value: str, bucket_width: float =
     inside = inside.withColumn("cum", F.sum("c").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
     return inside.where((F.col("cum") >= F.col("need")) & (F.col("cum") - F.col("c") < F.col("need"))).select(
         key, F.col("v").alias(value))
+
+
+def _rows_below(counts: DataFrame) -> DataFrame:
+    """Adds ``below``: the rows with a smaller ``value`` in the same group ``g``, for one row per group and value.
+
+    Values are dealt over tasks by range.  A running sum within each task and
+    one over the tasks' totals give the whole, so no group is sorted in one task.
+    """
+    spark, at = counts.sparkSession, run_folder(counts.sparkSession, "ranks")
+    counts.repartitionByRange("g", "value").withColumn("part", F.spark_partition_id()).write.parquet(at)
+    rows = spark.read.parquet(at)
+    earlier = (Window.unboundedPreceding, -1)
+    parts = rows.groupBy("g", "part").agg(F.sum("n").alias("rows")).select(
+        "g", "part", F.sum("rows").over(Window.partitionBy("g").orderBy("part").rowsBetween(*earlier)).alias("before"))
+    within = F.sum("n").over(Window.partitionBy("g", "part").orderBy("value").rowsBetween(*earlier))
+    return rows.withColumn("within", within).join(parts, ["g", "part"]).select(
+        "g", "value", "n", (F.coalesce("within", F.lit(0)) + F.coalesce("before", F.lit(0))).alias("below"))
+
+
+def rank_correlation(reviews: DataFrame) -> DataFrame:
+    """How far stars and stored polarity agree by order alone, for the whole lake (level 0) and each city (level 1).
+
+    Equal values share the mean of their ranks.  ``r_rank`` is NULL for a
+    single row and where either measure is constant.
+    """
+    whole = F.struct(F.lit(0).alias("level"), F.lit(None).cast("string").alias("city"))
+    groups = F.array(whole, F.struct(F.lit(1).alias("level"), F.col("city").alias("city")))
+    rated = (reviews.where("rating is not null and polarity is not null").groupBy("city", "rating", "polarity")
+             .agg(F.count(F.lit(1)).alias("n")).select(F.explode(groups).alias("g"), "rating", "polarity", "n")
+             .groupBy("g", "rating", "polarity").agg(F.sum("n").alias("n")))
+
+    def ranks(measure: str) -> DataFrame:
+        below = _rows_below(rated.groupBy("g", F.col(measure).alias("value")).agg(F.sum("n").alias("n")))
+        return below.select("g", F.col("value").alias(measure), (F.col("below") + (F.col("n") + 1) / 2).alias(f"{measure}_rank"))
+
+    totals = rated.groupBy("g").agg(F.sum("n").alias("total"))
+    x, y = (F.col(c) - (F.col("total") + 1) / 2 for c in ("rating_rank", "polarity_rank"))
+    found = (rated.join(ranks("rating"), ["g", "rating"]).join(ranks("polarity"), ["g", "polarity"]).join(totals, "g")
+             .groupBy("g.level", "g.city").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * x * y).alias("xy"), F.sum(F.col("n") * x * x).alias("xx"),
+        F.sum(F.col("n") * y * y).alias("yy")))
+    always = reviews.sparkSession.range(1).select(F.lit(0).alias("level"))
+    return found.join(always, "level", "full").select(
+        "level", "city", F.coalesce("n", F.lit(0)).alias("n"),
+        F.when((F.col("xx") > 0) & (F.col("yy") > 0), F.col("xy") / F.sqrt(F.col("xx") * F.col("yy"))).alias("r_rank"))

@@ -145,6 +145,12 @@ def rating_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFram
     return S.rating_sentiment_correlation(_lake(spark, data_dir))
 
 
+def rating_sentiment_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether reviews with more stars are also the more positive ones, by order alone: for the whole
+    lake and each city."""
+    return S.rank_correlation(_lake(spark, data_dir))
+
+
 def rating_on_sentiment_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: the least-squares line predicting rating from stored polarity, with its r
     squared."""

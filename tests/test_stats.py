@@ -109,3 +109,17 @@ def test_sample_bounds_hold_in_every_place(spark):
             assert abs(got.get(p, 0) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1, (p, n, got.get(p, 0))
         total = sum(got.values())
         assert abs(total - 0.01 * len(rows)) <= 4 * math.sqrt(0.0099 * len(rows)) + 1
+
+
+def test_rank_correlation_of_few_rows(spark):
+    from placelens.operators.stats import rank_correlation
+    schema = "city string, rating int, polarity double"
+
+    def found(rows):
+        return {(r["level"], r["city"]): (r["n"], r["r_rank"] and round(r["r_rank"], 9)) for r in rank_correlation(
+            spark.createDataFrame(rows, schema)).collect()}
+    assert found([]) == {(0, None): (0, None)}
+    rising = [("a", k, k ** 3 / 100) for k in range(1, 6)]
+    assert found([*rising, ("b", 3, -1.0), ("b", None, 1.0)])[1, "a"] == (5, 1.0)
+    assert found([(None, 1, 0.5), (None, 1, 0.1)]) == {(0, None): (2, None), (1, None): (2, None)}
+    assert found([("a", k, -p) for _, k, p in rising])[0, None] == (5, -1.0)
