@@ -2,7 +2,8 @@
 
 Markup settles most of a page: what an ``article`` or ``main`` element holds is
 its text, and menus, headers, footers, sidebars, notices, adverts, forms and
-reader comments are not, wherever they stand.
+reader comments are not, wherever they stand.  A comment or a teaser may be an
+``article`` itself; its names, or those of the elements around it, tell.
 
 Pages without such an element keep the text that their host doesn't repeat.
 The words outside articles, of all pages of a host, form one stream whose
@@ -20,7 +21,10 @@ host's repeats are counted, as they show the same page twice.
 from __future__ import annotations
 
 import re
+import sys
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import numpy as np
@@ -39,77 +43,158 @@ REPEATED_BLOCKS = 5
 # Elements whose content is never text of the page.
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object", "canvas", "math"}
 _ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
+# Elements that hold the text of a page.
+_MAIN = {"article", "main"}
 # Elements within a line of text; all others begin a block of their own.
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
            "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub",
            "sup", "time", "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-# Words in class, id and role that name what isn't part of the text.
-_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs",
-          "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu",
-          "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notification", "pagination", "popup", "promo",
-          "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+# Blocks that hold lines of text, not other blocks.
+_LINES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "blockquote", "caption", "figcaption"}
+# Elements that end where the next one like it begins.
+_IN_ROWS = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+# What a menu that was never closed can't hold.
+_AFTER_MENU = {"p", "h1", "div", "section", "table"}
+
+# Words in class, id and role that name adverts and the like on any element ...
+_ADVERTS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "breadcrumb", "breadcrumbs", "consent", "cookie",
+            "cookies", "newsletter", "pagination", "promo", "share", "sharing", "sponsor", "sponsored", "subscribe"}
+# ... and those that name parts beside the text only on elements that hold others: a paragraph "social" may be about that.
+_TEASERS = {"comment", "comments", "teaser", "teasers"}
+_BESIDE = {"complementary", "disqus", "related", "sidebar"}
+_PARTS = {"alert", "banner", "contentinfo", "footer", "menu", "modal", "nav", "navbar", "navigation", "notice", "notification",
+          "popup", "social", "widget"}
+# A name with one of these says something about the element's surroundings or subject, as in "has-sidebar".
+_ABOUT = {"has", "no", "with", "without", "category", "tag"}
+
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
-_NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_NAMED = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.I)
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in _ASIDE or (tag == "header" and not in_article):
+@dataclass
+class _Tag:
+    """A tag with the place of its markup.  For one that opens an element: the number of the tag that ends the
+    element, whether that tag is its own, and which main elements lie inside."""
+
+    start: int
+    stop: int
+    name: str
+    attributes: str
+    closes: bool
+    end: int
+    closed: bool = False
+    holds: frozenset = frozenset()
+
+
+def _tags(html: str) -> list[_Tag]:
+    tags, at = [], 0
+    while m := _TAG.search(html, at):
+        at, name, closes = m.end(), (m[2] or "").lower(), m[1] == "/"
+        if name in _RAW and not closes:
+            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
+            at, name = end.end() if end else len(html), ""
+        tags.append(_Tag(m.start(), at, name, m[3] or "", closes, sys.maxsize))
+    return tags
+
+
+def _match(tags: list[_Tag]) -> None:
+    """Finds where each element ends.
+
+    One that is never closed ends with the element around it.  Only their own tags close articles, so a stray closing
+    tag inside one doesn't cut it short.
+    """
+    path: list[_Tag] = []
+    counts = [Counter()]  # open elements by name, within each open article
+
+    def end(at: int, closed: bool = False) -> None:
+        tag = path.pop()
+        if tag.name in _MAIN:
+            counts.pop()
+        counts[-1][tag.name] -= 1
+        tag.end, tag.closed = at, closed
+        if path:
+            path[-1].holds |= tag.holds | ({tag.name} & _MAIN)
+
+    for i, tag in enumerate(tags):
+        if not tag.name or tag.name in _VOID or tag.name in ("html", "body"):
+            continue
+        if not tag.closes:
+            if path and path[-1].name in _IN_ROWS and (path[-1].name == tag.name or (path[-1].name == "p" and tag.name not in _INLINE)):
+                end(i)
+            path.append(tag)
+            counts[-1][tag.name] += 1
+            if tag.name in _MAIN:
+                counts.append(Counter())
+        elif counts[-1][tag.name] or (tag.name in _MAIN and any(c[tag.name] for c in counts)):
+            while path[-1].name != tag.name:
+                end(i)
+            end(i, True)
+    while path:
+        end(sys.maxsize)
+
+
+def _is_aside(tag: _Tag, in_article: bool) -> bool:
+    if "main" in tag.holds:
+        return False
+    # Some pages lie in one form as a whole.
+    if tag.name in _ASIDE and not (tag.name == "form" and tag.holds) or (tag.name == "header" and not in_article):
         return True
-    if not attributes or tag in ("html", "body", "main", "article"):
+    if not tag.attributes or tag.name in ("html", "body", "main"):
         return False
-    names = {n for value in _NAMED.findall(attributes) for n in re.split(r"[^a-z0-9]+", value.lower())}
-    return bool(names & _NAMES) or bool(_HIDDEN.search(re.sub(r"""=\s*("[^"]*"|'[^']*')""", "=", attributes)))
+    named = {word for value in _NAMED.findall(tag.attributes) for name in value.lower().strip("\"'").split()
+             if not _ABOUT & set(words := re.split(r"[^a-z0-9]+", name)) for word in words}
+    if tag.name in _INLINE or tag.name in _LINES:
+        beside = _ADVERTS
+    elif tag.name == "article":
+        beside = _ADVERTS | _TEASERS
+    else:
+        beside = _ADVERTS | _TEASERS | _BESIDE | (set() if tag.holds else _PARTS)
+    return bool(named & beside) or bool(_HIDDEN.search(re.sub(r"""=\s*("[^"]*"|'[^']*')""", "=", tag.attributes)))
 
 
 def split_page(html: str) -> tuple[list[str], list[str], list[str], bool]:
     """Blocks of text in articles, elsewhere, and in what isn't text; and whether the page has an article."""
     blocks: dict[str, list[str]] = {"article": [], "open": [], "aside": []}
     line: list[str] = []
-    depth, found, skip, skip_depth, at = 0, False, "", 0, 0
-
-    def zone() -> str:
-        return "aside" if skip else "article" if depth else "open"
+    articles: list[_Tag] = []
+    aside, found, at = None, False, 0
 
     def close() -> None:
         text = " ".join(unescape("".join(line)).split())
         if text:
-            blocks[zone()].append(text)
+            blocks["aside" if aside else "article" if articles else "open"].append(text)
         line.clear()
 
-    while True:
-        m = _TAG.search(html, at)
-        line.append(html[at:m.start() if m else len(html)])
-        if not m:
-            close()
-            return blocks["article"], blocks["open"], blocks["aside"], found
-        at, tag, ends = m.end(), (m[2] or "").lower(), m[1] == "/"
-        if not tag:
-            continue
-        if tag in _RAW and not ends:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+    tags = _tags(html)
+    _match(tags)
+    for i, tag in enumerate(tags):
+        line.append(html[at:tag.start])
+        at = tag.stop
+        if not tag.name:
             continue
-        if tag == "br":
+        if tag.name == "br":
             line.append(" ")
-        elif tag not in _INLINE or (not ends and not skip and _is_aside(tag, m[3], depth > 0)) or tag == skip:
+        elif tag.name not in _INLINE:
             close()
-        if tag in _VOID:
+        if aside and (aside.end <= i or (not aside.closed and not tag.closes and (
+                (tag.name in _MAIN and not articles) or (aside.name in ("nav", "menu") and tag.name in _AFTER_MENU)))):
+            close()
+            aside = None
+        while articles and articles[-1].end <= i:
+            articles.pop()
+        if aside or tag.closes or tag.name in _VOID:
             continue
-        if skip:
-            if tag == skip:
-                skip_depth += -1 if ends else 1
-            # An element left open ends where the article begins.
-            if skip_depth == 0 or (tag in ("article", "main") and not ends and not depth):
-                skip = ""
-            if tag == skip or skip or tag not in ("article", "main") or ends:
-                continue
-        if tag in ("article", "main"):
-            depth = max(0, depth - 1) if ends else depth + 1
+        if _is_aside(tag, bool(articles)):
+            close()
+            aside = tag
+        elif tag.name in _MAIN:
+            articles.append(tag)
             found = True
-        elif not ends and _is_aside(tag, m[3], depth > 0):
-            skip, skip_depth = tag, 1
+    line.append(html[at:])
+    close()
+    return blocks["article"], blocks["open"], blocks["aside"], found
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -103,6 +103,26 @@ def test_page_text(spark):
                    5: "", 6: "", 7: "open", 8: "a < b & c &am"}
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<article>Story<p>More<article class='comment'>First!</article>End</article>", "Story\nMore\nEnd"),
+    ("<article>Story</article><section class='comments'><article>First!</article></section>", "Story"),
+    ("<article>Story</article><aside><article>Teaser</article></aside>", "Story"),
+    ("<div class='related'><article>Teaser</article></div><main>Story</main>", "Story"),
+    ("<article><p class='social'>Social history</p><p class='ad'>Buy<p>End</article>", "Social history\nEnd"),
+    ("<article><code>x <span class='hl-comment'># note</span></code></article>", "x # note"),
+    ("<header><nav>Home</header><div>Story</div>", "Story"),
+    ("<body><nav><a>Home</a><div><p>Story</div></body>", "Story"),
+    ("<nav>Home<article>Story</article>", "Story"),
+    ("<div><article><p>Story</div><p>More</article></div>", "Story\nMore"),
+    ("<div class='site has-sidebar'><p>Story</p><div class='sidebar'>Links</div></div>", "Story"),
+    ("<form><div class='widget'><article class='post category-social'>Story</article></div>Send</form>", "Story"),
+    ("<article>Story</main></section></article></article><footer>End", "Story"),
+])
+def test_what_counts_as_an_article(html, text):
+    article, loose, _, found = pages.split_page(html)
+    assert "\n".join(article if found else loose) == text
+
+
 def test_pages_without_an_article_keep_phrases_that_others_use(spark):
     phrase, passage = "at the end of the day it", " ".join(sentence(5, 25))
     page = lambda k: "".join(f"<div>{b}</div>" for b in (
