@@ -73,8 +73,13 @@ def tracked_reviews(current: DataFrame, responses: DataFrame) -> DataFrame:
     """Reviews of each current name's place from its latest successful response;
     an id under two names gives its reviews twice.  Carries the response's
     ``result`` for flattening."""
-    latest = latest_ok_response(responses, ["result"])
-    joined = current.select("place", "place_id").join(latest, "place_id")
+    return reviews_by_name(current, latest_ok_response(responses, ["result"]))
+
+
+def reviews_by_name(current: DataFrame, results: DataFrame) -> DataFrame:
+    """Reviews in each given response, once for each current name of its place.  ``results`` has response_id,
+    place_id and result, as a table or a stream."""
+    joined = results.join(current.select("place", "place_id"), "place_id")
     exploded = joined.select(
         "place", "place_id", "response_id", "result",
         F.posexplode("result.reviews").alias("review_index", "review"))

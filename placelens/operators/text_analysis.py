@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelens.functions.sentiment import Lexicon, add_scores, polarity_score
+from placelens.functions.sentiment import Lexicon, add_scores, polarity_score, sentiment_totals
 from placelens.functions.text import tokens
 from placelens.operators.ordering import top_k_by_order
 from placelens.session import run_folder
@@ -25,6 +25,31 @@ def score_texts(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     return add_scores(reviews.where(F.col("text").isNotNull()).select("text").distinct(), lexicon)
 
 
+#: What reviewers write about a restaurant.
+ASPECTS = ("food", "service", "staff", "price", "atmosphere")
+
+
+def aspects(reviews: DataFrame, lexicon: Lexicon, names=ASPECTS) -> DataFrame:
+    """How positively the sentences of a place's reviews that name an aspect speak of it.
+
+    Each sentence is scored on its own, inside the review's row: only sums are shuffled after repeated rows are dropped.
+    """
+    wanted = F.array(*[F.lit(a) for a in names])
+    texts = reviews.where("text is not null").select("place_id", "author_name", "time", "text").distinct()
+    spoken = F.filter(F.transform(F.regexp_extract_all("text", F.lit("[^.!?]+"), 0), tokens), lambda t: F.arrays_overlap(t, wanted))
+    scored = F.transform(spoken, lambda t: F.struct(
+        F.array_intersect(wanted, t).alias("aspects"),
+        sentiment_totals(t, lexicon, lambda s: F.when(s["n"] > 0, s["p"] / s["n"])).alias("polarity")))
+    by_aspect = texts.select("place_id", scored.alias("sentences")).select("place_id", "sentences", F.explode(wanted).alias("aspect"))
+    polarities = F.transform(F.filter("sentences", lambda s: s["polarity"].isNotNull() & F.array_contains(s["aspects"], F.col("aspect"))),
+                             lambda s: s["polarity"])
+    per_review = by_aspect.select("place_id", "aspect", F.size(polarities).alias("n"),
+                                  F.aggregate(polarities, F.lit(0.0), lambda total, p: total + p).alias("p"))
+    return per_review.groupBy("place_id", "aspect").agg(
+        F.count_if(F.col("n") > 0).alias("reviews"), F.sum("n").alias("sentences"), (F.sum("p") / F.nullif(F.sum("n"), F.lit(0))).alias("polarity_mean")
+    ).where("reviews > 0")
+
+
 def word_scores(lexicon: DataFrame) -> DataFrame:
     """Each word's merged senses; intensifiers carry their mean intensity, and
     their polarity and subjectivity come from non-intensity rows only."""

@@ -14,7 +14,8 @@ from placelens.operators import messages as M
 from placelens.operators import resolve as R
 from placelens.operators import spatial as SP
 from placelens.plans.catalog import PAGE_SIZE, RADIUS_M
-from placelens.plans.registry import add_tracked_places, direct_messages, printed_direct
+from placelens.operators.dialect import direct_messages, printed_direct
+from placelens.plans.registry import add_tracked_places
 from placelens.session import run_folder, work_root
 from placelens.sources.tables import read_table
 from placelens.sources.topics import TopicSink, publish

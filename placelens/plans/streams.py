@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.operators.overdue import overdue
+from placelens.operators.registry import current_registry
 from placelens.operators.summary import SUMMARY_PAYLOAD, scores
 from placelens.plans.text import lexicon
 from placelens.session import run_folder
-from placelens.sources.tables import read_table_stream
+from placelens.sources.tables import read_table, read_table_stream
 from placelens.streaming import jobs as J
 from placelens.streaming.sinks import await_all, read_changelog
 
@@ -33,6 +34,15 @@ def enrich_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(run.out("lake")).select(*J.ENRICHED_COLUMNS)
 
 
+def refresh_as_responses_land(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the landed responses and publishes the reviews of tracked places in the direct dialect; returns the
+    rows published."""
+    run = _run(spark, "refresh_as_responses_land")
+    await_all(J.start_refresh(read_table_stream(spark, data_dir, "place_responses"),
+                              current_registry(read_table(spark, data_dir, "tracked_places")), run))
+    return spark.read.parquet(run.out("reviews"))
+
+
 def serve_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the enriched topic into search documents, with rejects and malformed messages
     kept aside; returns the documents written."""

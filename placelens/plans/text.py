@@ -51,6 +51,12 @@ def place_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return TA.keywords(_lake(spark, data_dir), 10)
 
 
+def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reviewers like and dislike about each place: its food, service, staff, price and
+    atmosphere."""
+    return TA.aspects(_lake(spark, data_dir), lexicon(spark, data_dir))
+
+
 def copied_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal or nearly equal texts posted by different reviewers, a sign of paid or automated
     reviews."""

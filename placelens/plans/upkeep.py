@@ -11,6 +11,7 @@ from placelens.functions.sentiment import with_sentiment
 from placelens.operators import flatten as FL
 from placelens.operators import lineage as LN
 from placelens.operators import messages as M
+from placelens.operators.layout import file_areas, write_by_area
 from placelens.plans.text import lexicon
 from placelens.session import run_folder, work_root
 from placelens.sources.tables import damaged_details, has_files, read_place_details, read_table
@@ -76,3 +77,11 @@ def rescore_lake(spark: SparkSession, data_dir: str, sink: TopicSink | None = No
     publish(enriched_payload(records), sink or TopicSink(f"{work_root(spark)}/topics/enriched"),
             run_id or f"rescore-{uuid.uuid4().hex}")
     return rows
+
+
+def lake_layout_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrites the lake as a new snapshot in which lookups by area, place or name read few files; returns the
+    rows and bounds of each file."""
+    target = run_folder(spark, "lake_by_area")
+    write_by_area(read_table(spark, data_dir, "review_lake"), target)
+    return file_areas(spark.read.parquet(target))

@@ -1,9 +1,10 @@
 """Publishing messages to a topic.
 
 A topic is either a folder of JSON-lines text files (one message per line) or
-a Kafka topic.  Batch publishing is made safe to repeat: a run's messages go
-to a folder of their own, committed whole by Spark's file commit protocol,
-and a run that finds its folder already committed publishes nothing again.
+a topic behind a connector, such as Kafka.  Publishing is safe to repeat.  In a
+folder, a run's messages appear whole, and a run that finds them there publishes
+nothing again.  A broker may hold part of a stopped run's messages; the next
+attempt asks it which ones, and sends the others.
 """
 
 from __future__ import annotations
@@ -14,10 +15,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placelens.session import work_root
+
 
 @dataclass(frozen=True)
 class TopicSink:
-    """Where messages go: ``format`` is ``text`` (a folder) or ``kafka``."""
+    """Where messages go: ``format`` is ``text`` (a folder) or a connector such as ``kafka`` with its ``options``.
+
+    With a connector, ``path`` is a shared folder that notes which runs were sent, by default one under the work root.
+    """
 
     path: str
     format: str = "text"
@@ -56,16 +62,60 @@ def write_once(rows: DataFrame, target: str, fmt: str) -> bool:
     return True
 
 
+#: The header that tells messages of a broker apart.
+MESSAGE_ID = "message-id"
+
+# Clocks of producers and of the cluster may differ by so much.
+_CLOCK_SLACK_MS = 3_600_000
+
+
+def _sent_since(spark, sink: TopicSink, since_ms: int) -> DataFrame:
+    """Ids of the messages that a topic behind a connector has received since then."""
+    options = dict(sink.options)
+    if sink.format == "kafka":
+        options |= {"subscribe": options["topic"], "includeHeaders": "true", "startingTimestamp": str(since_ms - _CLOCK_SLACK_MS),
+                    "startingOffsetsByTimestampStrategy": "latest"}
+    received = spark.read.format(sink.format).options(**options).load()
+    return received.select(F.explode("headers").alias("h")).where(F.col("h.key") == MESSAGE_ID).select(
+        F.col("h.value").cast("string").alias("id"))
+
+
+def _send_once(values: DataFrame, sink: TopicSink, run_id: str) -> str | None:
+    """Sends a run's messages through a connector, each once over all attempts.
+
+    The first attempt writes the messages down with an id each, so that a later one has the same.  A task that Spark
+    itself runs again may repeat some of its messages; these have equal ids, by which readers can drop them.
+    """
+    spark = values.sparkSession
+    root = sink.path.rstrip("/") or f"{work_root(spark)}/sent/{sink.options.get('topic', sink.format)}"
+    done, noted = f"{root}/run={run_id}/sent", f"{root}/run={run_id}/messages"
+    if committed(spark, done):
+        return None
+    first = write_once(values.select("value", F.expr("uuid()").alias("id")), noted, "parquet")
+    messages = spark.read.parquet(noted)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(noted).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not first:
+        since = fs.getFileStatus(path(f"{noted}/_SUCCESS")).getModificationTime()
+        messages = messages.join(_sent_since(spark, sink, since), "id", "left_anti")
+    header = F.struct(F.lit(MESSAGE_ID).alias("key"), F.col("id").cast("binary").alias("value"))
+    messages.select("value", F.array(header).alias("headers")).write.format(sink.format).options(**sink.options).mode("append").save()
+    write_once(spark.range(0), done, "parquet")
+    if first:
+        fs.delete(path(noted), True)
+    return done
+
+
 def publish(messages: DataFrame, sink: TopicSink, run_id: str) -> str | None:
     """Publishes the ``value`` column of ``messages`` once for ``run_id``.
 
-    Returns the folder written, or None when the run had already published
-    (folder topics) or the sink is Kafka.
+    Returns the folder that holds the messages or, behind a connector, notes
+    that they were sent; None when the run had already published.  A stopped
+    run must have ended before it is started again.
     """
     values = messages.select("value")
-    if sink.format == "kafka":
-        values.write.format("kafka").options(**sink.options).save()
-        return None
+    if sink.format != "text":
+        return _send_once(values, sink, run_id)
     target = f"{sink.path.rstrip('/')}/run={run_id}"
     return target if write_once(values, target, "text") else None
 

@@ -24,6 +24,9 @@ from placelens.functions.sentiment import Lexicon, with_sentiment
 from placelens.functions.wire import FLAG_COLUMNS
 from placelens.operators import messages as M
 from placelens.operators import serving as SV
+from placelens.operators.dialect import direct_messages, printed_reviews
+from placelens.operators.flatten import successful
+from placelens.operators.registry import reviews_by_name
 from placelens.operators.summary import counted_rows
 from placelens.sources.topics import TopicSink
 from placelens.streaming.sinks import Output, start_changelog, start_fan_out, start_files, start_topic
@@ -137,6 +140,22 @@ def _await_first_commit(spark: SparkSession, query: StreamingQuery, path: str, u
     folder.getFileSystem(conf).mkdirs(folder)
 
 
+def start_refresh(responses: DataFrame, current: DataFrame, run: StreamRun, topic: TopicSink | None = None) -> list[StreamingQuery]:
+    """Publish the reviews of every landing response of a tracked place, once for each of the place's names.
+
+    The checkpoints remember which responses were read, so a later run goes
+    through new ones only.  Rows go to ``reviews``; the raw topic, by default
+    a folder beside it, is fed from its committed files.
+    """
+    landed = successful(responses).select("response_id", F.col("result.place_id").alias("place_id"), "result")
+    rows = printed_reviews(reviews_by_name(current, landed))
+    reviews = run.files(rows, "parquet", "reviews")
+    spark = responses.sparkSession
+    _await_first_commit(spark, reviews, run.out("reviews"), run.available_now)
+    committed = spark.readStream.schema(rows.schema).parquet(run.out("reviews"))
+    return [reviews, run.topic(direct_messages(committed), topic or TopicSink(run.out("review_topic")), "review_topic")]
+
+
 def start_serve(messages: DataFrame, run: StreamRun, dedupe: bool = True, index_format: str | None = None,
                 index_options: dict | None = None) -> list[StreamingQuery]:
     """Turn the enriched topic into search documents (JSON lines, the record

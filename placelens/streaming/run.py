@@ -18,6 +18,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from placelens.functions.sentiment import load_lexicon
+from placelens.operators.registry import current_registry
+from placelens.sources.tables import stream_parquet
 from placelens.sources.topics import TopicSink, TopicSource, read_topic
 from placelens.streaming import jobs as J
 
@@ -36,6 +38,14 @@ def enrich(spark: SparkSession, source: TopicSource, lexicon_path: str, out_root
     return J.start_enrich(messages, lexicon, _run(out_root, interval), dedupe=_has_copies(source), topic=topic)
 
 
+def refresh(spark: SparkSession, responses_path: str, registry_path: str, out_root: str, interval: str | None = None,
+            topic: TopicSink | None = None) -> list[StreamingQuery]:
+    """Publish the reviews of tracked places from the responses that landed since the last run with this ``out_root``.
+    The registry is the write log's state when the run starts."""
+    current = current_registry(spark.read.parquet(registry_path))
+    return J.start_refresh(stream_parquet(spark, responses_path), current, _run(out_root, interval), topic)
+
+
 def serve(spark: SparkSession, source: TopicSource, out_root: str, interval: str | None = None,
           max_per_trigger: int | None = None, index_format: str | None = None,
           index_options: dict | None = None) -> list[StreamingQuery]:

@@ -12,13 +12,13 @@ its row from the latest batch.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from placelens.operators.ordering import first_by_order
-from placelens.sources.topics import TopicSink, write_once
+from placelens.sources.topics import TopicSink, publish, write_once
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -38,10 +38,11 @@ def start_files(df: DataFrame, fmt: str, path: str, checkpoint: str, name: str,
 def start_topic(df: DataFrame, sink: TopicSink, checkpoint: str, name: str,
                 available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Appends the ``value`` column of a stream to a topic: a text folder, or a
-    connector such as ``kafka``, which may receive a stopped batch again."""
+    connector such as ``kafka``, which receives the rest of a stopped batch."""
     if sink.format == "text":
         return start_files(df, "text", sink.path, checkpoint, name, available_now, interval)
-    w = (df.writeStream.format(sink.format).options(**sink.options).outputMode("append")
+    noted = replace(sink, path=f"{checkpoint}/sent")  # goes with the checkpoint that numbers the batches
+    w = (df.writeStream.outputMode("append").foreachBatch(lambda batch, batch_id: publish(batch, noted, str(batch_id)) and None)
          .option("checkpointLocation", checkpoint).queryName(name))
     return _trigger(w, available_now, interval).start()
 
