@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placelens.functions.time import utc_date
 from placelens.operators.flatten import explode_reviews, successful
 from placelens.operators.ordering import first_by_order
 from placelens.operators.stats import lower_median
@@ -49,6 +50,18 @@ def first_sightings(responses: DataFrame) -> DataFrame:
         F.col("first.fetched_at").alias("fetched_at"), F.col("first.producer").alias("producer"))
 
 
+def news_digest(follows: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per chat, place and day: the reviews first seen that day and written since the chat began to follow the place.
+
+    ``follows`` has chat_id, place_id and since.  A review counts once, as its first sighting rates it.
+    """
+    first = first_by_order(explode_reviews(responses), ["place_id", "author_name", "time"],
+                           [("fetched_at", True), ("response_id", True), ("review_index", True)], ["fetched_at", "rating"])
+    news = follows.join(first, "place_id").where(F.col("time") * 1_000_000 > F.unix_micros("since"))
+    return news.groupBy("chat_id", "place_id", utc_date("fetched_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("rating_mean"))
+
+
 def publication_lag(responses: DataFrame) -> DataFrame:
     """Per producer: new reviews, and the lower median and maximum of the hours
     from writing a review to landing it."""

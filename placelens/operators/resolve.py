@@ -48,6 +48,13 @@ def resolve(queries: DataFrame, places: DataFrame) -> DataFrame:
     return first_by_order(cand, ["query"], order, ["place_id"])
 
 
+def followed_places(requests: DataFrame, places: DataFrame) -> DataFrame:
+    """The places each chat has added, with the time of the first request."""
+    added = resolve_requests(requests, places, ("add",)).where("place_exists")
+    return added.join(requests.select("request_id", "chat_id"), "request_id").groupBy("chat_id", "place_id").agg(
+        F.min("sent_at").alias("since"))
+
+
 def resolve_requests(requests: DataFrame, places: DataFrame, commands=("add", "nearby")) -> DataFrame:
     """Each chat request of the given commands with its resolved place."""
     req = requests.where(F.col("command").isin(*commands)).select(

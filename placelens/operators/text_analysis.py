@@ -50,6 +50,35 @@ def aspects(reviews: DataFrame, lexicon: Lexicon, names=ASPECTS) -> DataFrame:
     ).where("reviews > 0")
 
 
+def learned_polarity(reviews: DataFrame, lexicon: Lexicon, least_texts: int = 20) -> DataFrame:
+    """Polarity of every common word, learned from the lexicon words of the texts that use it.
+
+    A text passes the mean polarity of its other lexicon words on to each of its words, so no word learns from its own
+    entry, and words never meet in pairs.  Reviewers praise more than they blame, so a word's score is its mean over
+    texts less that of the average word.  A word that never stands with others from the lexicon scores 0.
+    """
+    texts = reviews.where("text is not null and text != 'NA'").select("text").distinct()
+    words = texts.select(F.array_distinct(tokens("text")).alias("tokens"))
+    entries = words.select("tokens", lexicon.lookup(F.col("tokens")).alias("entries"))
+    known = F.filter("entries", lambda e: e.isNotNull() & e["i"].isNull())
+    told = entries.select(F.size(known).alias("n"), F.aggregate(known, F.lit(0.0), lambda total, e: total + e["p"]).alias("p"),
+                          F.explode(F.arrays_zip("tokens", "entries")).alias("word"))
+    entry = F.col("word.entries")
+    own = entry.isNotNull() & entry["i"].isNull()
+    others = F.col("n") - own.cast("int")
+    mean = F.when(others > 0, (F.col("p") - F.when(own, entry["p"]).otherwise(0.0)) / others)
+    scored = told.groupBy(F.col("word.tokens").alias("token")).agg(
+        F.count(F.lit(1)).alias("texts"), F.bool_or(own).alias("in_lexicon"), F.avg(mean).alias("mean"),
+        F.bool_or(F.coalesce(entry["i"].isNotNull(), F.lit(False))).alias("intensifier"),
+    ).where((F.col("texts") >= least_texts) & ~F.col("intensifier"))
+    at = run_folder(reviews.sparkSession, "word_polarity")
+    scored.write.parquet(at)
+    scored = reviews.sparkSession.read.parquet(at)
+    usual = scored.agg(F.avg("mean")).first()[0] or 0.0
+    polarity = F.greatest(F.least(F.col("mean") - usual, F.lit(1.0)), F.lit(-1.0))
+    return scored.select("token", "texts", "in_lexicon", F.when(F.col("mean").isNull(), 0.0).otherwise(polarity).alias("polarity"))
+
+
 def word_scores(lexicon: DataFrame) -> DataFrame:
     """Each word's merged senses; intensifiers carry their mean intensity, and
     their polarity and subjectivity come from non-intensity rows only."""

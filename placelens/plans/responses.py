@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placelens.operators import flatten as FL
 from placelens.operators import history as H
+from placelens.operators.resolve import followed_places
 from placelens.operators import messages as M
 from placelens.session import run_folder
 from placelens.sources.tables import read_table
@@ -73,3 +74,9 @@ def upsert_place_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     target = run_folder(spark, "catalog_snapshots")
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def new_review_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily notice for every chat: the new reviews of the places it added."""
+    follows = followed_places(read_table(spark, data_dir, "chat_requests"), read_table(spark, data_dir, "places"))
+    return H.news_digest(follows, _responses(spark, data_dir))

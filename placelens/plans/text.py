@@ -57,6 +57,12 @@ def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return TA.aspects(_lake(spark, data_dir), lexicon(spark, data_dir))
 
 
+def learned_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores the words that the sentiment lexicon lacks, learned from the reviews that use them;
+    lexicon words are scored too, each without its own entry, to show how well that works."""
+    return TA.learned_polarity(_lake(spark, data_dir), lexicon(spark, data_dir))
+
+
 def copied_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal or nearly equal texts posted by different reviewers, a sign of paid or automated
     reviews."""
