@@ -13,12 +13,15 @@ from placelens.operators import history as H
 from placelens.operators import messages as M
 from placelens.operators import resolve as R
 from placelens.operators import spatial as SP
-from placelens.plans.catalog import PAGE_SIZE, RADIUS_M
 from placelens.operators.dialect import direct_messages, printed_direct
+from placelens.plans.catalog import PAGE_SIZE, RADIUS_M
 from placelens.plans.registry import add_tracked_places
+from placelens.plans.text import lexicon
 from placelens.session import run_folder, work_root
 from placelens.sources.tables import read_table
-from placelens.sources.topics import TopicSink, publish
+from placelens.sources.topics import TopicSink, TopicSource, publish, read_topic
+from placelens.streaming import jobs as J
+from placelens.streaming.sinks import await_all
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +56,19 @@ def onboard_added_places(spark: SparkSession, data_dir: str, sink: TopicSink | N
         M.encode_records(rows.where("profile = 'nearby'")))
     publish(messages, sink or TopicSink(f"{work_root(spark)}/topics/reviews"), run_id or f"onboard-{uuid.uuid4().hex}")
     return rows
+
+
+def index_added_places(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Add requests in, search documents out: onboards the places, scores their reviews into the lake and the enriched
+    topic, and serves these as documents, which are returned.
+
+    Everything lies under ``out_root``.  A stopped run started again with the same folder goes on where it stopped.
+    """
+    root = out_root or run_folder(spark, "index_added_places")
+    raw = f"{root}/raw_topic"
+    onboard_added_places(spark, data_dir, TopicSink(raw), "added")
+    stages = [J.StreamRun(f"{root}/{stage}") for stage in ("enriched", "served")]
+    await_all(J.start_enrich(read_topic(spark, TopicSource(raw, "text"), streaming=True), lexicon(spark, data_dir), stages[0], dedupe=False))
+    enriched = TopicSource(stages[0].out("enriched_topic"), "text")
+    await_all(J.start_serve(read_topic(spark, enriched, streaming=True), stages[1], dedupe=False))
+    return J.read_documents(spark, stages[1].out("documents")).drop("partition", "offset", "item")

@@ -10,9 +10,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from placelens.functions.sentiment import with_sentiment
+from placelens.operators.messages import decode_messages
+from placelens.operators.serving import to_search_docs, with_reject_reason
 from placelens.plans import catalog, lake, onboarding, text, topics, upkeep
 from placelens.sources.tables import damaged_details, read_table
-from placelens.sources.topics import TopicSink
+from placelens.sources.topics import TopicSink, TopicSource, read_topic
 from tests import pyref
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
@@ -115,6 +118,19 @@ def test_onboarding_publishes_the_place_and_its_surroundings(spark, sf_mid, scra
     assert sum(isinstance(m[0]["types"], str) for m in sent) == sum(r["profile"] == "direct" for r in rows)
 
 
+@SCALES
+def test_added_places_are_indexed_once(spark, scale, scratch):
+    data, out = f"{data_root()}/{scale}", os.path.join(scratch, "run")
+    got = onboarding.index_added_places(spark, data, out)
+    raw = read_topic(spark, TopicSource(os.path.join(out, "raw_topic"), "text"))
+    want = to_search_docs(with_reject_reason(with_sentiment(decode_messages(raw), text.lexicon(spark, data))))
+    assert got.columns == want.columns[3:]
+    want = [tuple(r)[3:] for r in want.collect()]
+    assert want
+    assert_same_rows([tuple(r) for r in got.collect()], want)
+    assert onboarding.index_added_places(spark, data, out).count() == len(want)
+
+
 def test_damaged_landed_documents_are_set_aside(spark, sf_small, scratch):
     # Made-up responses: one whole, one cut off, one line of text.
     review = {"author_name": "A", "text": "lovely", "time": 1600000000, "rating": 5}
