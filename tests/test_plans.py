@@ -37,4 +37,4 @@ def test_payload_parsed_once(spark, sf_small):
     from placelens.plans import topics as TP
     for job in (TP.decode_review_messages, TP.decode_enriched_messages, TP.to_search_docs):
         plan = _plan(job(spark, sf_small))
-        assert plan.count("from_json(ArrayType(StructType(StructField(city") == 1, job.__name__
+        assert plan.count("from_json(ArrayType(ArrayType(StructType(StructField(city") == 1, job.__name__
