@@ -28,9 +28,9 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 
 def start_files(df: DataFrame, fmt: str, path: str, checkpoint: str, name: str,
-                available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+                available_now: bool = True, interval: str | None = None, **options: str) -> StreamingQuery:
     """Appends a stream to a folder of ``fmt`` files (parquet, json, text)."""
-    w = (df.writeStream.format(fmt).outputMode("append").option("path", path)
+    w = (df.writeStream.format(fmt).outputMode("append").options(**options).option("path", path)
          .option("checkpointLocation", checkpoint).queryName(name))
     return _trigger(w, available_now, interval).start()
 
@@ -38,9 +38,13 @@ def start_files(df: DataFrame, fmt: str, path: str, checkpoint: str, name: str,
 def start_topic(df: DataFrame, sink: TopicSink, checkpoint: str, name: str,
                 available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Appends the ``value`` column of a stream to a topic: a text folder, or a
-    connector such as ``kafka``, which receives the rest of a stopped batch."""
+    connector such as ``kafka``, which receives the rest of a stopped batch.
+
+    The files of a folder are compressed: messages repeat their field names and
+    often whole reviews, and take many times the space of the table they are from.
+    """
     if sink.format == "text":
-        return start_files(df, "text", sink.path, checkpoint, name, available_now, interval)
+        return start_files(df, "text", sink.path, checkpoint, name, available_now, interval, compression="gzip")
     noted = replace(sink, path=f"{checkpoint}/sent")  # goes with the checkpoint that numbers the batches
     w = (df.writeStream.outputMode("append").foreachBatch(lambda batch, batch_id: publish(batch, noted, str(batch_id)) and None)
          .option("checkpointLocation", checkpoint).queryName(name))

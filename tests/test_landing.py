@@ -64,6 +64,21 @@ def test_refresh_publishes_each_landing_response_once(spark, sf_mid, scratch, co
     assert 0 < counts[0] == counts[1] < counts[2] == counts[3] == len(want)
 
 
+def test_messages_of_a_place_with_many_names_take_little_space(spark, sf_small, scratch):
+    """One place under 200 made-up names: the topic holds each of its reviews 200 times."""
+    landing, registry, out = (os.path.join(scratch, n) for n in ("landing", "registry", "out"))
+    responses = read_table(spark, sf_small, "place_responses").where("status = 'OK' and size(result.reviews) > 0").limit(1)
+    responses.write.parquet(landing)
+    place_id = responses.first()["result"]["place_id"]
+    spark.range(200).select(F.col("id").alias("seq"), F.concat(F.lit("name "), "id").alias("place"),
+                            F.lit(place_id).alias("place_id")).write.parquet(registry)
+    await_all(R.refresh(spark, landing, registry, out))
+    messages = [r["value"] for r in spark.read.text(f"{out}/review_topic").collect()]
+    assert len(messages) == spark.read.parquet(f"{out}/reviews").count() >= 200
+    taken = sum(f.stat().st_size for f in os.scandir(f"{out}/review_topic") if f.is_file())
+    assert taken < sum(map(len, messages)) / 5
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_aspects_match_python(spark, scale):
     data = f"{data_root()}/{scale}"
