@@ -45,8 +45,10 @@ def nearest_names(queries: DataFrame, places: DataFrame) -> DataFrame:
     names = first_by_order(places.where(F.col("name").isNotNull()).select(spelt, "place_id", "user_ratings_total"), ["spelt"],
                            [("user_ratings_total", False), ("place_id", True)], ["place_id", "user_ratings_total"])
     typed = queries.select("query", F.lower("query").alias("typed")).distinct()
+    # Names have some hundred forms each, which Spark's size estimate leaves out: joined by merging, they
+    # are never gathered in one process.
     met = (typed.select("query", "typed", F.explode(shortened(F.col("typed"))).alias("form"))
-           .join(names.select("*", F.explode(shortened(F.col("spelt"))).alias("form")), "form"))
+           .join(names.select("*", F.explode(shortened(F.col("spelt"))).alias("form")).hint("merge"), "form"))
     near = met.withColumn("edits", F.levenshtein("typed", "spelt", MOST_EDITS)).where("edits >= 0")
     return first_by_order(near, ["query"], [("edits", True), ("user_ratings_total", False), ("place_id", True)],
                           ["place_id", "edits"])

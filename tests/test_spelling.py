@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from placelens.operators.spelling import resolve_misspelt
+from placelens.operators.spelling import nearest_names, resolve_misspelt
 
 PLACES = """place_id string, name string, user_ratings_total int,
             address_components array<struct<long_name string, short_name string, types array<string>>>"""
@@ -32,3 +32,9 @@ def test_no_query_is_compared_with_every_name(spark, places):
     asked = spark.createDataFrame([(1, "Olve Tree")], "request_id long, query string")
     plan = resolve_misspelt(asked, places)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_forms_of_names_are_not_gathered_in_one_process(spark, places):
+    asked = spark.createDataFrame([("Olve Tree",)], "query string")
+    plan = nearest_names(asked, places)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [form" in plan and "BroadcastHashJoin [form" not in plan
