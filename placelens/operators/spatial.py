@@ -71,13 +71,15 @@ def radius_pairs(anchors: DataFrame, targets: DataFrame, radius_m: float = 1500.
     slices = F.ceil(F.count(F.lit(1)) / ANCHORS_PER_SLICE).cast("int")
     crowded = a.groupBy("cube").agg(slices.alias("slices")).where("slices > 1")
     a = a.join(crowded, "cube", "left").withColumn(
-        "slice", F.pmod(F.xxhash64("anchor_id"), F.coalesce("slices", F.lit(1))).cast("int")).drop("slices")
+        "slice", F.pmod(F.xxhash64("anchor_id", "alat", "alng"), F.coalesce("slices", F.lit(1))).cast("int")).drop("slices")
     t = t.join(crowded, "cube", "left").withColumn(
         "slice", F.explode(F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1))).drop("slices")
     # A fixed number of partitions: adaptive execution would merge slices, which are
     # small in bytes however many pairs they make.
     a = a.repartition(int(a.sparkSession.conf.get("spark.sql.shuffle.partitions")), "cube", "slice")
-    return (a.join(t, ["cube", "slice"]).withColumn("distance_m", d).where(F.col("distance_m") <= radius_m)
+    # Spark's size estimate leaves out that each target is there 27 times or more: joined
+    # by merging, they are never gathered in one process.
+    return (a.join(t.hint("merge"), ["cube", "slice"]).withColumn("distance_m", d).where(F.col("distance_m") <= radius_m)
             .select("anchor_id", "place_id", "distance_m"))
 
 

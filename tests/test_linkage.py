@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from placelens.operators.linkage import learned_matches, same_places
+import re
+
+from placelens.operators.linkage import compared, learned_matches, same_places
 
 SCHEMA = "place_id string, name string, types array<string>, geometry struct<location struct<lat double, lng double>>"
 
@@ -27,3 +29,9 @@ def test_second_listings_among_neighbours(spark):
     want = {(f"a{i}", f"b{i}") for i in range(0, 160, 4)}
     assert len(got & want) >= 0.9 * len(want) and len(got & want) >= 0.9 * len(got)
     assert same_places(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_surroundings_of_listings_are_not_gathered_in_one_process(spark):
+    listings = spark.createDataFrame([("a", "Bar", None, ((0.0, 0.0),)), ("b", "Bar", None, ((0.0, 0.0),))], SCHEMA)
+    plan = compared(listings)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[[^\]]*slice", plan) and not re.search(r"BroadcastHashJoin \[[^\]]*slice", plan)
