@@ -5,20 +5,22 @@ among the tokens of its name and of its city.  Candidates are ranked by an
 exact (case-insensitive, trimmed) name match, then by more ratings, then by
 place id.
 
-Matching every query against every place would be a nested loop.  Instead
-each query meets places on one of its tokens, the one that occurs in the
-fewest places (an inverted-index lookup by the shortest posting list), and
-the remaining tokens are checked on those candidates only.
+Matching every query against every place would be a nested loop.  Instead a
+query that is a place's name finds the best place of that name.  Another one
+meets places on a pair of its tokens: the best place that has a pair is found
+once for all queries, and answers those of one or two tokens.  A longer query
+looks through the places that have its rarest pair.  Places with one common word
+are many in a large catalog, those with a pair of words far fewer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelens.functions.places import format_address
 from placelens.functions.text import query_text, strip_outer_space, tokens
-from placelens.operators.ordering import first_by_order
+from placelens.operators.ordering import first_by_order, sort_key
 
 
 def place_tokens(places: DataFrame) -> DataFrame:
@@ -31,21 +33,34 @@ def place_tokens(places: DataFrame) -> DataFrame:
 
 def resolve(queries: DataFrame, places: DataFrame) -> DataFrame:
     """Per distinct ``query``: the best candidate's ``place_id`` (absent when none)."""
+    order, first = [("user_ratings_total", False), ("place_id", True)], ["place_id"]
+    asked = queries.select("query", F.lower("query").alias("spelt")).distinct()
+    names = first_by_order(places.select(F.lower(strip_outer_space("name")).alias("spelt"), "place_id", "user_ratings_total"),
+                           ["spelt"], order, first)
     # Outer explodes with a filter on the generated token: a filter on the
     # token arrays themselves would be pushed below and tokenize again.
-    pt = place_tokens(places)
-    posting = (pt.select("place_id", "name", "user_ratings_total", "ptoks", F.explode_outer("ptoks").alias("token"))
-               .where(F.col("token").isNotNull()))
-    freq = posting.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    q = queries.select("query").distinct().withColumn("qtoks", F.array_distinct(tokens("query")))
-    qt = q.select("query", "qtoks", F.explode_outer("qtoks").alias("token")).where(F.col("token").isNotNull())
-    rare = first_by_order(qt.join(freq, "token", "left").withColumn("df", F.coalesce("df", F.lit(0))),
-                          ["query"], [("df", True), ("token", True)], ["token", "df", "qtoks"])
-    cand = (rare.where(F.col("df") > 0).join(posting, "token")
+    q = asked.join(names, "spelt", "left").withColumn("qtoks", F.array_distinct(tokens("query")))
+    qp = (q.select("query", "place_id", "qtoks", F.explode_outer(_pairs("qtoks")).alias("pair"))
+          .where(F.col("pair").isNotNull()))
+    exact = qp.where(F.col("place_id").isNotNull()).select("query", "place_id").distinct()
+    posting = place_tokens(places).select("place_id", "user_ratings_total", "ptoks", F.explode(
+        F.array_union("ptoks", _pairs("ptoks"))).alias("pair"))
+    held = posting.groupBy("pair").agg(F.count(F.lit(1)).alias("df"), F.min(sort_key(order)).alias("best"))
+    counted = qp.where(F.col("place_id").isNull()).drop("place_id").join(held.hint("merge"), "pair", "left")
+    rare = first_by_order(counted.withColumn("df", F.coalesce("df", F.lit(0))), ["query"], [("df", True), ("pair", True)],
+                          ["pair", "df", "qtoks", "best"]).where(F.col("df") > 0)
+    short = rare.where(F.size("qtoks") <= 2).select("query", F.col("best.v1").alias("place_id"))
+    cand = (rare.where(F.size("qtoks") > 2).select("query", "pair", "qtoks").join(posting.hint("merge"), "pair")
             .where(F.size(F.array_except("qtoks", "ptoks")) == 0))
-    exact = F.lower(strip_outer_space("name")) == F.lower(F.col("query"))
-    order = [(~exact, True), ("user_ratings_total", False), ("place_id", True)]
-    return first_by_order(cand, ["query"], order, ["place_id"])
+    return exact.unionByName(short).unionByName(first_by_order(cand, ["query"], order, first))
+
+
+def _pairs(toks: str) -> Column:
+    """Every two of the distinct tokens ``toks`` as one string; a single token as it is."""
+    t = F.array_sort(toks)
+    two = F.flatten(F.transform(t, lambda a, i: F.transform(
+        F.slice(t, i + 2, F.size(t)), lambda b: F.concat_ws(" ", a, b))))
+    return F.when(F.size(t) == 1, t).otherwise(two)
 
 
 def followed_places(requests: DataFrame, places: DataFrame) -> DataFrame:
