@@ -181,11 +181,20 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def clusters(places: DataFrame, radius_m: float = 1500.0) -> DataFrame:
-    """Neighbourhoods: components of places linked within ``radius_m``."""
-    pts = points(places)
-    pairs = radius_pairs(pts, pts, radius_m)
+    """Neighbourhoods: components of places linked within ``radius_m``.
+
+    Places in one cube of a third of the radius are all linked, so the least id
+    of each cube stands for them: a city centre gives a link for each two of its
+    cubes that have one, not for each two of its places.
+    """
+    pts = points(places).withColumn("cube", _cube(F.col("lat"), F.col("lng"), radius_m / 3))
+    hubs = pts.groupBy("cube").agg(F.min("id").alias("hub"))
+    held = pts.join(hubs, "cube").select("id", "hub", "lat", "lng")
+    by_hub = held.select(F.col("hub").alias("id"), "lat", "lng")
+    links = radius_pairs(by_hub, by_hub, radius_m).where("anchor_id < place_id").select(
+        F.col("anchor_id").alias("src"), F.col("place_id").alias("dst")).distinct()
     comp = connected_components(places.select(F.col("place_id").alias("id")),
-                                pairs.select(F.col("anchor_id").alias("src"), F.col("place_id").alias("dst")))
+                                links.unionByName(held.select(F.col("hub").alias("src"), F.col("id").alias("dst"))))
     sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "label").select(
         F.col("id").alias("place_id"), F.col("label").alias("cluster_id"), "cluster_size")
