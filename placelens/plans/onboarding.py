@@ -26,8 +26,10 @@ from placelens.streaming.sinks import await_all
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     places = read_table(spark, data_dir, "places")
-    asked = (R.resolve_requests(read_table(spark, data_dir, "chat_requests"), places, ("add",))
-             .where("place_exists").select("request_id", F.col("place_id").alias("anchor_id")))
+    at = run_folder(spark, "onboarded_places")  # both feeds and the search around the places read it
+    (R.resolve_requests(read_table(spark, data_dir, "chat_requests"), places, ("add",))
+     .where("place_exists").select("request_id", F.col("place_id").alias("anchor_id")).write.parquet(at))
+    asked = spark.read.parquet(at)
     anchors = SP.points(places.join(asked.select(F.col("anchor_id").alias("place_id")).distinct(), "place_id"))
     page = SP.top_nearby(SP.nearby_places(places, RADIUS_M, anchors=anchors), PAGE_SIZE)
     latest = H.latest_ok_response(read_table(spark, data_dir, "place_responses"), ["status", "producer", "result"])

@@ -92,8 +92,10 @@ def add_tracked_places(spark: SparkSession, data_dir: str) -> DataFrame:
     to it again changes no name's place id.
     """
     log = read_table(spark, data_dir, "tracked_places")
-    resolved = R.resolve_requests(read_table(spark, data_dir, "chat_requests"),
-                                  read_table(spark, data_dir, "places"), ("add",))
+    at = run_folder(spark, "resolved_places")  # both writes below read it
+    R.resolve_requests(read_table(spark, data_dir, "chat_requests"),
+                       read_table(spark, data_dir, "places"), ("add",)).write.parquet(at)
+    resolved = spark.read.parquet(at)
     writes = resolved.where("place_exists").select(
         F.col("query").alias("place"), "place_id", F.col("sent_at").alias("written_at"),
         F.struct(F.unix_micros("sent_at").alias("a"), F.col("request_id").alias("b")).alias("write_order"))
