@@ -53,13 +53,27 @@ def first_sightings(responses: DataFrame) -> DataFrame:
 def news_digest(follows: DataFrame, responses: DataFrame) -> DataFrame:
     """Per chat, place and day: the reviews first seen that day and written since the chat began to follow the place.
 
-    ``follows`` has chat_id, place_id and since.  A review counts once, as its first sighting rates it.
+    ``follows`` has chat_id, place_id and since, one row per chat and place.  A review counts once, as its first
+    sighting rates it.
+
+    Joining followers with reviews would make the product of both for a popular place.  Instead a follower meets each
+    day's latest review, which tells whether the day has news for them.  Running totals over the day's reviews, from
+    the latest back to the start of following, then give the numbers.
     """
     first = first_by_order(explode_reviews(responses), ["place_id", "author_name", "time"],
                            [("fetched_at", True), ("response_id", True), ("review_index", True)], ["fetched_at", "rating"])
-    news = follows.join(first, "place_id").where(F.col("time") * 1_000_000 > F.unix_micros("since"))
-    return news.groupBy("chat_id", "place_id", utc_date("fetched_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("rating_mean"))
+    seen = first.where(F.col("time").isNotNull()).select(
+        "place_id", utc_date("fetched_at").alias("day"), F.col("time").alias("at"), "rating")
+    days = seen.groupBy("place_id", "day").agg(F.max("at").alias("latest"))
+    since = F.unix_seconds("since")
+    readers = follows.join(days, "place_id").where(F.col("latest") > since).select(
+        "place_id", "day", since.alias("at"), "chat_id", F.lit(True).alias("reader"))
+    # A review written in the very second that the following began is no news: readers come before it.
+    later = Window.partitionBy("place_id", "day").orderBy(F.desc("at"), F.desc("reader")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    both = readers.unionByName(seen.withColumn("reader", F.lit(False)), allowMissingColumns=True)
+    return (both.withColumns({"reviews": F.count_if(~F.col("reader")).over(later), "rating_mean": F.avg("rating").over(later)})
+            .where("reader").select("chat_id", "place_id", "day", "reviews", "rating_mean"))
 
 
 def publication_lag(responses: DataFrame) -> DataFrame:
