@@ -69,6 +69,16 @@ def decode_parsed(parsed: DataFrame, with_scores: bool = False, extra=()) -> Dat
     return rows.select(*extra, "partition", "offset", F.col("item").cast("int").alias("item"), *cols)
 
 
+def rejected(parsed: DataFrame) -> DataFrame:
+    """Messages that ``with_parsed`` gave a reason, with their original bytes.
+
+    The filter is on a generated column, as in ``decode_parsed``.  On ``reason``
+    itself it would be pushed below the parse and repeat it several times.
+    """
+    return (parsed.select("partition", "offset", "timestamp", "value", F.explode(F.array("reason")).alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
 def decode_messages(messages: DataFrame, with_scores: bool = False) -> DataFrame:
     """Decodes a topic dump into typed review records (see module docs)."""
     return decode_parsed(with_parsed(distinct_messages(messages)), with_scores)
@@ -76,8 +86,7 @@ def decode_messages(messages: DataFrame, with_scores: bool = False) -> DataFrame
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages that cannot be decoded, with their original bytes and a reason."""
-    return (with_parsed(distinct_messages(messages)).where(F.col("reason").isNotNull())
-            .select("partition", "offset", "timestamp", "value", "reason"))
+    return rejected(with_parsed(distinct_messages(messages)))
 
 
 def encode_records(records: DataFrame, wrap_array: bool = True, keys=(), extra_fields=()) -> DataFrame:

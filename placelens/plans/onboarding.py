@@ -11,11 +11,10 @@ from placelens.functions.wire import FLAG_COLUMNS
 from placelens.operators import flatten as FL
 from placelens.operators import history as H
 from placelens.operators import messages as M
-from placelens.operators import resolve as R
 from placelens.operators import spatial as SP
 from placelens.operators.dialect import direct_messages, printed_direct
 from placelens.plans.catalog import PAGE_SIZE, RADIUS_M
-from placelens.plans.registry import add_tracked_places
+from placelens.plans.registry import add_tracked_places, resolved_adds
 from placelens.plans.text import lexicon
 from placelens.session import run_folder, work_root
 from placelens.sources.tables import read_table
@@ -24,12 +23,9 @@ from placelens.streaming import jobs as J
 from placelens.streaming.sinks import await_all
 
 
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _rows(spark: SparkSession, data_dir: str, resolved: DataFrame) -> DataFrame:
     places = read_table(spark, data_dir, "places")
-    at = run_folder(spark, "onboarded_places")  # both feeds and the search around the places read it
-    (R.resolve_requests(read_table(spark, data_dir, "chat_requests"), places, ("add",))
-     .where("place_exists").select("request_id", F.col("place_id").alias("anchor_id")).write.parquet(at))
-    asked = spark.read.parquet(at)
+    asked = resolved.where("place_exists").select("request_id", F.col("place_id").alias("anchor_id"))
     anchors = SP.points(places.join(asked.select(F.col("anchor_id").alias("place_id")).distinct(), "place_id"))
     page = SP.top_nearby(SP.nearby_places(places, RADIUS_M, anchors=anchors), PAGE_SIZE)
     latest = H.latest_ok_response(read_table(spark, data_dir, "place_responses"), ["status", "producer", "result"])
@@ -50,9 +46,10 @@ def onboard_added_places(spark: SparkSession, data_dir: str, sink: TopicSink | N
     Messages have the dialect of their profile.  Returns the published rows.  To
     restart a stopped run without publishing twice, pass the same ``run_id``.
     """
-    add_tracked_places(spark, data_dir)
+    resolved = resolved_adds(spark, data_dir)
+    add_tracked_places(spark, data_dir, resolved)
     at = run_folder(spark, "onboarded_reviews")
-    _rows(spark, data_dir).write.parquet(at)
+    _rows(spark, data_dir, resolved).write.parquet(at)
     rows = spark.read.parquet(at)
     messages = direct_messages(printed_direct(rows.where("profile = 'direct'"))).unionByName(
         M.encode_records(rows.where("profile = 'nearby'")))

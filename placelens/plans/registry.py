@@ -83,19 +83,25 @@ def refresh_tracked_reviews(spark: SparkSession, data_dir: str, sink: TopicSink
     return rows
 
 
-def add_tracked_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolved_adds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``add`` request with its place, resolved once and kept for all steps of a run."""
+    at = run_folder(spark, "resolved_places")
+    R.resolve_requests(read_table(spark, data_dir, "chat_requests"),
+                       read_table(spark, data_dir, "places"), ("add",)).write.parquet(at)
+    return spark.read.parquet(at)
+
+
+def add_tracked_places(spark: SparkSession, data_dir: str, resolved: DataFrame | None = None) -> DataFrame:
     """Resolves each ``add`` request, applies the resolved ones after the log,
     writes the new registry as a new snapshot, and returns it.
 
     The snapshot holds seq, place, place_id, written_at and source, so it can
     be read back as the write log of the next run; applying the same requests
-    to it again changes no name's place id.
+    to it again changes no name's place id.  A run that has its ``resolved_adds``
+    already passes them.
     """
     log = read_table(spark, data_dir, "tracked_places")
-    at = run_folder(spark, "resolved_places")  # both writes below read it
-    R.resolve_requests(read_table(spark, data_dir, "chat_requests"),
-                       read_table(spark, data_dir, "places"), ("add",)).write.parquet(at)
-    resolved = spark.read.parquet(at)
+    resolved = resolved_adds(spark, data_dir) if resolved is None else resolved
     writes = resolved.where("place_exists").select(
         F.col("query").alias("place"), "place_id", F.col("sent_at").alias("written_at"),
         F.struct(F.unix_micros("sent_at").alias("a"), F.col("request_id").alias("b")).alias("write_order"))

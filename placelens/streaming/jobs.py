@@ -106,8 +106,7 @@ def start_enrich(messages: DataFrame, lexicon: Lexicon, run: StreamRun,
     """
     parsed = parsed_messages(messages, dedupe)
     records = scored_records(parsed, lexicon).select(*ENRICHED_COLUMNS)
-    malformed = parsed.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "timestamp", "value", "reason")
+    malformed = M.rejected(parsed)
     lake = run.files(records, "parquet", "lake")
     quarantine = run.files(malformed, "parquet", "quarantine")
     spark = messages.sparkSession
@@ -168,8 +167,7 @@ def start_serve(messages: DataFrame, run: StreamRun, dedupe: bool = True, index_
     parsed = parsed_messages(messages, dedupe)
     decoded = (SV.with_reject_reason(M.decode_parsed(parsed, with_scores=True))
                .withColumn("kind", F.lit("record")))
-    bad = parsed.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "timestamp", "value", "reason", F.lit("malformed").alias("kind"))
+    bad = M.rejected(parsed).withColumn("kind", F.lit("malformed"))
     rows = decoded.unionByName(bad, allowMissingColumns=True)
 
     def rec(b: DataFrame) -> DataFrame:
@@ -284,7 +282,7 @@ def reject_count_updates(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     parsed = parsed_messages(messages, dedupe)
     decoded = SV.with_reject_reason(M.decode_parsed(parsed, with_scores=True))
     reasons = decoded.where(F.col("reject_reason").isNotNull()).select(F.col("reject_reason").alias("reason"))
-    bad = parsed.where(F.col("reason").isNotNull()).select(F.lit("malformed").alias("reason"))
+    bad = M.rejected(parsed).select(F.lit("malformed").alias("reason"))
     return reasons.unionByName(bad).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
 
 

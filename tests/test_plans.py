@@ -38,3 +38,8 @@ def test_payload_parsed_once(spark, sf_small):
     for job in (TP.decode_review_messages, TP.decode_enriched_messages, TP.to_search_docs):
         plan = _plan(job(spark, sf_small))
         assert plan.count("from_json(ArrayType(ArrayType(StructType(StructField(city") == 1, job.__name__
+
+
+def test_rejected_payload_parsed_once(spark, sf_small):
+    plan = _plan(topics.quarantine_malformed_messages(spark, sf_small))
+    assert plan.count("from_json(ArrayType(ArrayType(StructType(StructField(city") == 1

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from placelens.functions.sentiment import with_sentiment
+from placelens.operators import resolve as R
 from placelens.operators.messages import decode_messages
 from placelens.operators.serving import to_search_docs, with_reject_reason
 from placelens.plans import catalog, lake, onboarding, text, topics, upkeep
@@ -118,6 +119,18 @@ def test_onboarding_publishes_the_place_and_its_surroundings(spark, sf_mid, scra
     assert sum(isinstance(m[0]["types"], str) for m in sent) == sum(r["profile"] == "direct" for r in rows)
 
 
+def test_onboarding_resolves_its_requests_once(spark, sf_small, scratch, monkeypatch):
+    resolved, resolve = [], R.resolve_requests
+
+    def counted(*args):
+        resolved.append(args)
+        return resolve(*args)
+
+    monkeypatch.setattr(R, "resolve_requests", counted)
+    onboarding.onboard_added_places(spark, sf_small, TopicSink(os.path.join(scratch, "reviews")), "a1")
+    assert len(resolved) == 1
+
+
 @SCALES
 def test_added_places_are_indexed_once(spark, scale, scratch):
     data, out = f"{data_root()}/{scale}", os.path.join(scratch, "run")
