@@ -145,9 +145,14 @@ def start_refresh(responses: DataFrame, current: DataFrame, run: StreamRun, topi
     The checkpoints remember which responses were read, so a later run goes
     through new ones only.  Rows go to ``reviews``; the raw topic, by default
     a folder beside it, is fed from its committed files.
+
+    A popular place has many responses and many names.  Its names stay in a
+    list until each review is printed, so that is done once for all of them.
     """
     landed = successful(responses).select("response_id", F.col("result.place_id").alias("place_id"), "result")
-    rows = printed_reviews(reviews_by_name(current, landed))
+    names = current.groupBy("place_id").agg(F.collect_list(F.struct("place")).alias("place"))  # structs keep a NULL name
+    printed = printed_reviews(reviews_by_name(names, landed))
+    rows = printed.select("response_id", F.inline("place"), *[c for c in printed.columns if c not in ("response_id", "place")])
     reviews = run.files(rows, "parquet", "reviews")
     spark = responses.sparkSession
     _await_first_commit(spark, reviews, run.out("reviews"), run.available_now)

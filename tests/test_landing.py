@@ -79,6 +79,26 @@ def test_messages_of_a_place_with_many_names_take_little_space(spark, sf_small,
     assert taken < sum(map(len, messages)) / 5
 
 
+def test_reviews_are_printed_once_for_all_names_of_a_place(spark, sf_small, scratch, capsys):
+    """Three made-up names of one place, one of them NULL, and one name without a place."""
+    landing, registry, out = (os.path.join(scratch, n) for n in ("landing", "registry", "out"))
+    response = read_table(spark, sf_small, "place_responses").where("status = 'OK' and size(result.reviews) > 0").limit(1)
+    response.write.parquet(landing)
+    landed = spark.read.parquet(landing).first()
+    place_id, reviews = landed["result"]["place_id"], landed["result"]["reviews"]
+    spark.createDataFrame([(1, "a", place_id), (2, "b", place_id), (3, None, place_id), (4, "c", None)],
+                          "seq long, place string, place_id string").write.parquet(registry)
+    queries = R.refresh(spark, landing, registry, out)
+    await_all(queries)
+    got = spark.read.parquet(f"{out}/reviews").select("response_id", "place", "place_id", "review_index", "author_name")
+    assert_same_rows([tuple(r) for r in got.collect()], [
+        (landed["response_id"], place, place_id, i, r["author_name"]) for place in ("a", "b", None) for i, r in enumerate(reviews)])
+    queries[0].explain()
+    plan = capsys.readouterr().out
+    # A plan lists later steps first: names are dealt out after the reviews.
+    assert -1 < plan.find("Generate inline(place") < plan.find("Generate posexplode(")
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_aspects_match_python(spark, scale):
     data = f"{data_root()}/{scale}"
