rating_sentiment_rank_correlation: join sums over slices instead of reviews

Symptom: It shuffled 54 MB for a table of 31 MB.
Evidence: The counts by city, rating and polarity were made three times, each shuffled twice, and then joined with the ranks of every single polarity.
Fix: The counts are made once and dealt over slices of the polarities. Each slice ranks its own rows and passes on sums for each city and rating; only these are joined with what lies below them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 298 -> 262 s, shuffle 0.52 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 147 -> 137 MB; at 6 GB of input CPU 684 -> 392 s, shuffle 2.77 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.39 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 302 -> 137 MB; with hot keys, at 1 GB of input CPU 291 -> 249 s, shuffle 0.52 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.07 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 147 -> 137 MB.

@@ -103,29 +103,55 @@ def _rows_below(counts: DataFrame) -> DataFrame:
         "g", "value", "n", (F.coalesce("within", F.lit(0)) + F.coalesce("before", F.lit(0))).alias("below"))
 
 
-def rank_correlation(reviews: DataFrame) -> DataFrame:
-    """How far stars and stored polarity agree by order alone, for the whole lake (level 0) and each city (level 1).
+def _slice_sums(reviews: DataFrame) -> DataFrame:
+    """Sums over the rows of each group ``g``, slice of the polarities and rating: their number ``n``, and ``off`` and
+    ``off_squared`` of how far each row's rank by polarity is from the middle rank of its group's rows in the slice.
 
-    Equal values share the mean of their ranks.  ``r_rank`` is NULL for a
-    single row and where either measure is constant.
+    Only a slice is sorted in one task, and what leaves it are these few sums.
     """
     whole = F.struct(F.lit(0).alias("level"), F.lit(None).cast("string").alias("city"))
     groups = F.array(whole, F.struct(F.lit(1).alias("level"), F.col("city").alias("city")))
-    rated = (reviews.where("rating is not null and polarity is not null").groupBy("city", "rating", "polarity")
-             .agg(F.count(F.lit(1)).alias("n")).select(F.explode(groups).alias("g"), "rating", "polarity", "n")
-             .groupBy("g", "rating", "polarity").agg(F.sum("n").alias("n")))
+    spark, at = reviews.sparkSession, run_folder(reviews.sparkSession, "ranks")
+    (reviews.where("rating is not null and polarity is not null").groupBy("city", "rating", "polarity")
+     .agg(F.count(F.lit(1)).alias("n")).write.parquet(at))
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))  # given, so that small ones aren't merged before they are sorted
+    sliced = spark.read.parquet(at).repartitionByRange(slices, "polarity").withColumn("slice", F.spark_partition_id())
+    by_group = sliced.repartition(slices, "slice").select(F.explode(groups).alias("g"), "slice", "rating", "polarity", "n")
+
+    def rows_until(order: Column) -> Column:  # with all that are equal
+        in_order = Window.partitionBy("slice", "g").orderBy(order)
+        return F.sum("n").over(in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+
+    # The middle rank has as many rows on either side.
+    off = (rows_until(F.asc("polarity")) - rows_until(F.desc("polarity"))) / 2
+    return by_group.withColumn("off", off).groupBy("slice", "g", "rating").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("off")).alias("off"),
+        F.sum(F.col("n") * F.col("off") * F.col("off")).alias("off_squared"))
 
-    def ranks(measure: str) -> DataFrame:
-        below = _rows_below(rated.groupBy("g", F.col(measure).alias("value")).agg(F.sum("n").alias("n")))
-        return below.select("g", F.col("value").alias(measure), (F.col("below") + (F.col("n") + 1) / 2).alias(f"{measure}_rank"))
 
-    totals = rated.groupBy("g").agg(F.sum("n").alias("total"))
-    x, y = (F.col(c) - (F.col("total") + 1) / 2 for c in ("rating_rank", "polarity_rank"))
-    found = (rated.join(ranks("rating"), ["g", "rating"]).join(ranks("polarity"), ["g", "polarity"]).join(totals, "g")
+def rank_correlation(reviews: DataFrame) -> DataFrame:
+    """How far stars and stored polarity agree by order alone, for the whole lake (level 0) and each city (level 1).
+
+    Equal values share the mean of their ranks.  ``r_rank`` is NULL for a
+    single row and where either measure is constant.
+    """
+    spark, at = reviews.sparkSession, run_folder(reviews.sparkSession, "ranks")
+    _slice_sums(reviews).write.parquet(at)
+    sums = spark.read.parquet(at)
+
+    def middle_ranks(key: str) -> DataFrame:
+        below = _rows_below(sums.groupBy("g", F.col(key).alias("value")).agg(F.sum("n").alias("n")))
+        return below.select("g", F.col("value").alias(key), (F.col("below") + (F.col("n") + 1) / 2).alias(f"{key}_rank"))
+
+    totals = sums.groupBy("g").agg(F.sum("n").alias("total"))
+    # Ranks are counted from the group's middle.  A row's rank by polarity is its slice's middle rank and what it is off that.
+    x, y = (F.col(c) - (F.col("total") + 1) / 2 for c in ("rating_rank", "slice_rank"))
+    n, off = F.col("n"), F.col("off")
+    found = (sums.join(middle_ranks("rating"), ["g", "rating"]).join(middle_ranks("slice"), ["g", "slice"]).join(totals, "g")
              .groupBy("g.level", "g.city").agg(
-        F.sum("n").alias("n"), F.sum(F.col("n") * x * y).alias("xy"), F.sum(F.col("n") * x * x).alias("xx"),
-        F.sum(F.col("n") * y * y).alias("yy")))
-    always = reviews.sparkSession.range(1).select(F.lit(0).alias("level"))
+        F.sum("n").alias("n"), F.sum(x * (n * y + off)).alias("xy"), F.sum(n * x * x).alias("xx"),
+        F.sum(n * y * y + 2 * y * off + F.col("off_squared")).alias("yy")))
+    always = spark.range(1).select(F.lit(0).alias("level"))
     return found.join(always, "level", "full").select(
         "level", "city", F.coalesce("n", F.lit(0)).alias("n"),
         F.when((F.col("xx") > 0) & (F.col("yy") > 0), F.col("xy") / F.sqrt(F.col("xx") * F.col("yy"))).alias("r_rank"))

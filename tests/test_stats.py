@@ -123,3 +123,28 @@ def test_rank_correlation_of_few_rows(spark):
     assert found([*rising, ("b", 3, -1.0), ("b", None, 1.0)])[1, "a"] == (5, 1.0)
     assert found([(None, 1, 0.5), (None, 1, 0.1)]) == {(0, None): (2, None), (1, None): (2, None)}
     assert found([("a", k, -p) for _, k, p in rising])[0, None] == (5, -1.0)
+
+
+def test_rank_correlation_joins_sums_not_reviews(spark):
+    """Made-up reviews with many polarities, some equal, one not a number, in two cities and in none."""
+    from statistics import correlation
+
+    from placelens.operators.stats import rank_correlation
+    rng = random.Random(4)
+    rows = [(rng.choice(["a", "b", None]), rng.choice([1, 2, 4, 5, 5]), rng.choice([0.0, -0.0, rng.uniform(-1, 1)]))
+            for _ in range(3000)] + [("a", 3, math.nan), ("a", None, 0.1), ("b", 2, None)]
+    found = rank_correlation(spark.createDataFrame(rows, "city string, rating int, polarity double"))
+
+    def ranks(values):
+        at = {}
+        for k, v in enumerate(sorted(values), 1):
+            at.setdefault(v, []).append(k)
+        return [sum(at[v]) / len(at[v]) for v in values]
+    want = {}
+    for key in [(0, None), (1, "a"), (1, "b"), (1, None)]:
+        # Spark sorts what is not a number behind all numbers.
+        own = [(r, math.inf if math.isnan(p) else p) for c, r, p in rows if r and p is not None and (key[0] == 0 or c == key[1])]
+        want[key] = (len(own), pytest.approx(correlation(*map(ranks, zip(*own)))))
+    assert {(r["level"], r["city"]): (r["n"], r["r_rank"]) for r in found.collect()} == want
+    # At most one row for each group, rating and slice, and what is below each; there are over 700 polarities.
+    assert 0 < spark.read.parquet(*found.inputFiles()).count() <= 4 * 5 * 8 + 4 * 5 + 4 * 8
