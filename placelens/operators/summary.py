@@ -17,13 +17,15 @@ from placelens.operators.ordering import first_by_order
 GRAM = 3
 
 
-def author_order(with_place: bool = True) -> list:
+def author_order(with_place: bool = True, with_text: bool = True) -> list:
     """The reviewer's row that counts: newest first, then place id, then higher
     rating, higher polarity, and text; NULLs last in each.  Within one place
-    the place id is fixed, so ``with_place=False`` drops it."""
+    the place id is fixed, so ``with_place=False`` drops it.  The text decides
+    only between equal ratings and polarities; where no more than these is
+    wanted, ``with_text=False`` drops it."""
     place = [("place_id", True)] if with_place else []
-    return [(F.unix_micros(F.col("time")), False), *place, ("rating", False),
-            ("polarity", False), ("text", True)]
+    text = [("text", True)] if with_text else []
+    return [(F.unix_micros(F.col("time")), False), *place, ("rating", False), ("polarity", False), *text]
 
 
 SUMMARY_PAYLOAD = ("rating", "polarity")
@@ -115,15 +117,16 @@ def summary_report(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     Each distinct query is answered once.  Lake rows are first reduced to one
     candidate per (name, reviewer), which is the row the per-query
     deduplication would pick among them, so the fan-out from names to queries
-    carries reviewers, not sightings.
+    carries reviewers, not sightings.  Texts stay behind: rows that only the
+    text puts in order have the same rating and polarity.
     """
+    order = author_order(with_text=False)
     req = requests.where(F.col("command") == "review").select(
         "request_id", query_text("text").alias("query"))
     best = first_by_order(reviews.where(F.col("name").isNotNull()), ["name", "author_name"],
-                          author_order(), ("place_id", "time", "rating", "polarity", "text"))
+                          order, ("place_id", "time", *SUMMARY_PAYLOAD))
     pairs = match_queries_to_names(req, best.select("name"))
-    per_query = first_by_order(pairs.join(best, "name"), ["query", "author_name"],
-                               author_order(), SUMMARY_PAYLOAD)
+    per_query = first_by_order(pairs.join(best, "name"), ["query", "author_name"], order, SUMMARY_PAYLOAD)
     measures = per_query.groupBy("query").agg(*summary_measures())
     out = req.join(measures, "query", "left").select(
         "request_id", "query", "rating_mean_score",

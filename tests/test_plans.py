@@ -33,6 +33,11 @@ def test_flagship_pushes_filter_and_prunes_columns(spark, sf_small):
     assert "geometry" not in scan and "author_url" not in scan
 
 
+def test_summary_report_leaves_review_texts_behind(spark, sf_small):
+    scans = [line for line in _plan(lake.summary_report(spark, sf_small)).split("\n") if "FileScan" in line and "author_name" in line]
+    assert scans and not any("text#" in line for line in scans)
+
+
 def test_payload_parsed_once(spark, sf_small):
     from placelens.plans import topics as TP
     for job in (TP.decode_review_messages, TP.decode_enriched_messages, TP.to_search_docs):
