rating_sentiment_rank_correlation: sort each slice of polarities once

Symptom: Over 4.5 million reviews the task that ranks a slice took 118 MB of memory.
Evidence: It sorted its rows upwards and then downwards, to count those on either side of each row.
Fix: One order gives the rows up to each polarity, those equal to it and all of the slice, and from these the same distance from the middle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 298 -> 262 s, shuffle 0.52 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 147 -> 137 MB; at 6 GB of input CPU 684 -> 392 s, shuffle 2.77 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.39 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 302 -> 137 MB; with hot keys, at 1 GB of input CPU 291 -> 249 s, shuffle 0.52 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.07 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 147 -> 137 MB.

@@ -118,12 +118,13 @@ def _slice_sums(reviews: DataFrame) -> DataFrame:
     sliced = spark.read.parquet(at).repartitionByRange(slices, "polarity").withColumn("slice", F.spark_partition_id())
     by_group = sliced.repartition(slices, "slice").select(F.explode(groups).alias("g"), "slice", "rating", "polarity", "n")
 
-    def rows_until(order: Column) -> Column:  # with all that are equal
-        in_order = Window.partitionBy("slice", "g").orderBy(order)
-        return F.sum("n").over(in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    first, here, last = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
+    in_order = Window.partitionBy("slice", "g").orderBy("polarity")
 
-    # The middle rank has as many rows on either side.
-    off = (rows_until(F.asc("polarity")) - rows_until(F.desc("polarity"))) / 2
+    def rows(start: int, end: int) -> Column:  # equal polarities count as one place in the order
+        return F.sum("n").over(in_order.rangeBetween(start, end))
+
+    off = rows(first, here) - (rows(here, here) + rows(first, last)) / 2
     return by_group.withColumn("off", off).groupBy("slice", "g", "rating").agg(
         F.sum("n").alias("n"), F.sum(F.col("n") * F.col("off")).alias("off"),
         F.sum(F.col("n") * F.col("off") * F.col("off")).alias("off_squared"))
